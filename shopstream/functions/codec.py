@@ -66,7 +66,7 @@ class JsonFields:
         return "$." + ".".join(f"['{p}']" if not p.isidentifier() else p for p in name.split("."))
 
     def kind(self, name: str) -> Column:
-        return F.schema_of_variant(F.variant_get(self.var, self._path(name)))
+        return F.schema_of_variant(F.try_variant_get(self.var, self._path(name), "variant"))
 
     def keys(self) -> Column:
         return F.json_object_keys(self.text)
@@ -82,11 +82,15 @@ class JsonFields:
         """A JSON integer or a string of digits; missing or null gives 0."""
         kind = self.kind(name)
         text = F.try_variant_get(self.var, self._path(name), "string")
-        is_num = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.startswith("DECIMAL(")
+        is_int = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+        is_frac = kind.startswith("DECIMAL(") | kind.isin("DOUBLE", "FLOAT")
         is_text = (kind == "STRING") & text.rlike(INTEGER_TEXT)
+        # Fractional numbers are truncated towards zero, as Java int binding does.
+        frac = F.try_variant_get(self.var, self._path(name), "double")
         value = F.when(kind.isNull() | (kind == "VOID"), F.lit(0).cast(spark_type)) \
-                 .when(is_num | is_text, F.trim(text).try_cast(spark_type))
-        ok = kind.isNull() | (kind == "VOID") | ((is_num | is_text) & value.isNotNull())
+                 .when(is_int | is_text, F.trim(text).try_cast(spark_type)) \
+                 .when(is_frac & frac.between(-9.2e18, 9.2e18), frac.try_cast(spark_type))
+        ok = kind.isNull() | (kind == "VOID") | ((is_int | is_text | is_frac) & value.isNotNull())
         return value, ok
 
     def double(self, name: str) -> tuple[Column, Column]:
