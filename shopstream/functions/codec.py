@@ -8,7 +8,7 @@ no duplicate keys) and reads every field by its JSON type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
@@ -52,28 +52,60 @@ class JsonFields:
     ``obj_ok`` is true when the text is exactly one JSON object (white space
     around it allowed).  Field readers return ``(value, ok)`` pairs where
     ``ok`` is false when the field holds something its type cannot take.
+
+    ``JsonFields.prepared`` parses the text once into a variant column and
+    reads each field's JSON type and text once into columns, so long
+    validation expressions stay small enough for generated code.
     """
 
-    def __init__(self, text: Column):
+    def __init__(self, text: Column, var: Column | None = None, obj: Column | None = None,
+                 kinds: dict[str, Column] | None = None, texts: dict[str, Column] | None = None):
         self.text = text
-        self.var = F.try_parse_json(text)
+        self.var = var if var is not None else F.try_parse_json(text)
+        self._kinds = kinds or {}
+        self._texts = texts or {}
         trimmed = F.trim(text)
-        self.obj_ok = F.coalesce(
-            F.startswith(F.schema_of_variant(self.var), F.lit("OBJECT"))
-            & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+        top = obj if obj is not None else F.schema_of_variant(self.var)
+        self.obj_ok = F.coalesce(F.startswith(top, F.lit("OBJECT"))
+                                 & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+
+    @classmethod
+    def prepared(cls, df: DataFrame, text: str, paths: list[str]) -> tuple[DataFrame, "JsonFields"]:
+        var = F.try_parse_json(F.col(text))
+        df = df.withColumn("_jv", var)
+        probe = cls(F.col(text), F.col("_jv"))
+        extra = {"_jo": F.schema_of_variant(F.col("_jv"))}
+        for i, p in enumerate(paths):
+            extra[f"_jk{i}"] = probe.kind(p)
+            extra[f"_jt{i}"] = F.try_variant_get(F.col("_jv"), probe._path(p), "string")
+        df = df.withColumns(extra)
+        return df, cls(F.col(text), F.col("_jv"), F.col("_jo"),
+                       {p: F.col(f"_jk{i}") for i, p in enumerate(paths)},
+                       {p: F.col(f"_jt{i}") for i, p in enumerate(paths)})
+
+    @staticmethod
+    def helper_columns(df: DataFrame) -> list[str]:
+        return [c for c in df.columns if c in ("_jv", "_jo") or c.startswith(("_jk", "_jt"))]
 
     def _path(self, name: str) -> str:
         return "$." + ".".join(f"['{p}']" if not p.isidentifier() else p for p in name.split("."))
 
     def kind(self, name: str) -> Column:
+        if name in self._kinds:
+            return self._kinds[name]
         return F.schema_of_variant(F.try_variant_get(self.var, self._path(name), "variant"))
 
+    def _text(self, name: str) -> Column:
+        if name in self._texts:
+            return self._texts[name]
+        return F.try_variant_get(self.var, self._path(name), "string")
+
     def keys(self) -> Column:
         return F.json_object_keys(self.text)
 
     def string(self, name: str) -> tuple[Column, Column]:
         """Strings as written; numbers and booleans as their text; null if missing."""
-        v = F.try_variant_get(self.var, self._path(name), "string")
+        v = self._text(name)
         kind = self.kind(name)
         ok = kind.isNull() | ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
         return v, ok
@@ -81,7 +113,7 @@ class JsonFields:
     def integer(self, name: str, spark_type: str = "int") -> tuple[Column, Column]:
         """A JSON integer or a string of digits; missing or null gives 0."""
         kind = self.kind(name)
-        text = F.try_variant_get(self.var, self._path(name), "string")
+        text = self._text(name)
         is_int = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
         is_frac = kind.startswith("DECIMAL(") | kind.isin("DOUBLE", "FLOAT")
         is_text = (kind == "STRING") & text.rlike(INTEGER_TEXT)
@@ -102,7 +134,7 @@ class JsonFields:
     def timestamp(self, name: str) -> tuple[Column, Column]:
         """Wire time text read as UTC; null if missing; other text is invalid."""
         kind = self.kind(name)
-        text = F.try_variant_get(self.var, self._path(name), "string")
+        text = self._text(name)
         value = F.try_to_timestamp(text, F.lit(WIRE_TIME_FORMAT))
         ok = kind.isNull() | (kind == "VOID") | \
             ((kind == "STRING") & text.rlike(WIRE_TIME_PATTERN) & value.isNotNull())

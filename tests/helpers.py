@@ -43,12 +43,12 @@ def norm(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
-        return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
+        return tuple(sorted(((norm(k), norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     return v
 
 
