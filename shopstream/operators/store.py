@@ -1,0 +1,56 @@
+"""A stored upsert table kept current by merging changelog increments.
+
+Each merge unions the stored rows with the increment, keeps the greatest
+``seq`` per key (tombstones included, so a deletion is not undone by an
+older row arriving later) and writes the result as a new version folder.
+Readers use the newest complete version and drop tombstoned keys.
+Re-merging an increment yields the same table, so retries are safe.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopstream.operators.tables import latest_per_key
+
+VERSION_PREFIX = "version="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def versions(spark: SparkSession, store_dir: str) -> list[int]:
+    fs, root, jvm = _fs(spark, store_dir)
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[len(VERSION_PREFIX):]))
+    return sorted(out)
+
+
+def read_stored(spark: SparkSession, store_dir: str, include_tombstones: bool = False,
+                tombstone: str = "is_tombstone") -> DataFrame | None:
+    vs = versions(spark, store_dir)
+    if not vs:
+        return None
+    df = spark.read.parquet(f"{store_dir.rstrip('/')}/{VERSION_PREFIX}{vs[-1]}")
+    return df if include_tombstones else df.where(~F.coalesce(F.col(tombstone), F.lit(False)))
+
+
+def merge_increment(spark: SparkSession, store_dir: str, increment: DataFrame, keys: list[str],
+                    order_col: str = "seq", tombstone: str = "is_tombstone") -> int:
+    """Merge one changelog increment; returns the new version number."""
+    current = read_stored(spark, store_dir, include_tombstones=True)
+    rows = increment if current is None else current.unionByName(increment.select(*current.columns))
+    merged = latest_per_key(rows, keys, order_col, tombstone, keep_tombstones=True)
+    vs = versions(spark, store_dir)
+    n = (vs[-1] + 1) if vs else 1
+    merged.write.mode("overwrite").parquet(f"{store_dir.rstrip('/')}/{VERSION_PREFIX}{n}")
+    return n
