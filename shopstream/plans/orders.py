@@ -249,3 +249,10 @@ SELECT seq, encode(key) AS key,
        unhex(lpad(hex(((amount % 4294967296) + 4294967296) % 4294967296), 8, '0')) AS value
 FROM f WHERE amount BETWEEN -2147483648 AND 2147483647
 """
+
+ROUTED_WITH_FRAUD_SQL = ORDER_ROUTE_BY_LOCATION_SQL + f"""
+UNION ALL
+SELECT 'fraud' AS output, seq, key, NULL::VARCHAR, NULL::TIMESTAMPTZ, NULL::VARCHAR, NULL::VARCHAR,
+       amount AS total_item_amount, NULL::INTEGER, NULL::INTEGER, NULL::VARCHAR
+FROM ({FRAUD_AMOUNTS_SQL})
+"""
