@@ -95,7 +95,7 @@ class JsonFields:
             return self._kinds[name]
         return F.schema_of_variant(F.try_variant_get(self.var, self._path(name), "variant"))
 
-    def _text(self, name: str) -> Column:
+    def text_of(self, name: str) -> Column:
         if name in self._texts:
             return self._texts[name]
         return F.try_variant_get(self.var, self._path(name), "string")
@@ -105,7 +105,7 @@ class JsonFields:
 
     def string(self, name: str) -> tuple[Column, Column]:
         """Strings as written; numbers and booleans as their text; null if missing."""
-        v = self._text(name)
+        v = self.text_of(name)
         kind = self.kind(name)
         ok = kind.isNull() | ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
         return v, ok
@@ -113,7 +113,7 @@ class JsonFields:
     def integer(self, name: str, spark_type: str = "int") -> tuple[Column, Column]:
         """A JSON integer or a string of digits; missing or null gives 0."""
         kind = self.kind(name)
-        text = self._text(name)
+        text = self.text_of(name)
         is_int = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
         is_frac = kind.startswith("DECIMAL(") | kind.isin("DOUBLE", "FLOAT")
         is_text = (kind == "STRING") & text.rlike(INTEGER_TEXT)
@@ -134,7 +134,7 @@ class JsonFields:
     def timestamp(self, name: str) -> tuple[Column, Column]:
         """Wire time text read as UTC; null if missing; other text is invalid."""
         kind = self.kind(name)
-        text = self._text(name)
+        text = self.text_of(name)
         value = F.try_to_timestamp(text, F.lit(WIRE_TIME_FORMAT))
         ok = kind.isNull() | (kind == "VOID") | \
             ((kind == "STRING") & text.rlike(WIRE_TIME_PATTERN) & value.isNotNull())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.codec import JsonFields, first_failure, to_wire_json
+from shopstream.operators.rows import evaluate_once
 from shopstream.sources.tables import read_table
 from shopstream.sources.topics import write_topic
 
@@ -47,8 +48,7 @@ def decode_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         cols.append(v.alias(col))
         checks.append((f"bad {name}", ok))
     d = parsed.select("seq", "key", "value", *cols, first_failure(checks).alias("reason"))
-    arr = F.array(F.struct(*[F.col(c) for c in d.columns]))
-    d = d.select(F.inline(arr))
+    d = evaluate_once(d, d.columns)
     typed = d.where(F.col("reason").isNull()).select("seq", "key", *[c for _, c, _ in ORDER_FIELDS])
     rejects = d.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
     return typed, rejects
