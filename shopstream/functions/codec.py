@@ -148,6 +148,8 @@ class JsonFields:
 def first_failure(checks: list[tuple[str, Column]]) -> Column:
     """Reason text of the first failing check, or null when all pass."""
     expr = None
+    if not checks:
+        return F.lit(None).cast("string")
     for reason, ok in reversed(checks):
         expr = F.when(~F.coalesce(ok, F.lit(False)), F.lit(reason)).otherwise(
             expr if expr is not None else F.lit(None).cast("string"))

@@ -71,3 +71,10 @@ SELECT seq, online_order_number AS key,
                         'totalAmount', total_amount, 'username', username) AS VARCHAR) AS value
 FROM online_orders
 """
+
+
+def run_decode_orders(raw: DataFrame, out_dir: str) -> None:
+    """Decode wire order records; typed rows and rejects (raw value and reason) go to two folders."""
+    typed, rejects = decode_orders(raw)
+    write_topic(typed, out_dir, "order-typed")
+    write_topic(rejects, out_dir, "order-rejects")

@@ -172,9 +172,28 @@ def run_order_mask(spark: SparkSession, tables_dir: str, out_dir: str, print_row
     print_labelled(masked, "masked", print_rows)
 
 
-def run_order_routing(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Routing, rewards, storage and fraud outputs in one pass, one folder per output."""
-    write_routed(routed_with_fraud(order_mask(spark, tables_dir)), out_dir, "orders-routed")
+def audited(routed: DataFrame, name: str = "fraud-audit"):
+    """Tap the routed rows with counters for the fraud output; rows pass unchanged.
+
+    Returns ``(rows, observation)``; after an action on ``rows``,
+    ``observation.get`` holds the number and total amount of fraud rows.
+    """
+    from pyspark.sql import Observation
+    obs = Observation(name)
+    fraud = F.col("output") == "fraud"
+    rows = routed.observe(obs, F.count(F.when(fraud, F.lit(1))).alias("fraud_orders"),
+                          F.sum(F.when(fraud, F.col("total_item_amount"))).alias("fraud_amount"))
+    return rows, obs
+
+
+def run_order_routing(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
+    """Routing, rewards, storage and fraud outputs in one pass, one folder per output;
+    the fraud alert table is written beside them.  Returns the fraud audit counters."""
+    masked = order_mask(spark, tables_dir)
+    rows, obs = audited(routed_with_fraud(masked))
+    write_routed(rows, out_dir, "orders-routed")
+    write_topic(fraud_alerts(masked), out_dir, "fraud-alerts")
+    return obs.get
 
 
 def run_fraud_export(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
