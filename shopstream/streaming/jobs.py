@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopstream.functions.numeric import round_half_up_1, signed_quantity
-from shopstream.operators.histogram import _walk
+from shopstream.operators.histogram import _walk_batch
+from shopstream.operators.running import RANGE
 from shopstream.operators.windows import event_time
 from shopstream.plans import feedback, ingest, orders, preferences, tiers, votes
 from shopstream.streaming.sinks import batch_folder_writer, start
@@ -131,15 +132,13 @@ HIST_OUT = "seq long, key_ string, carry_0 string, total long, n long, values ar
 
 
 def _histogram_state(key, chunks, state):
-    rows = pd.concat(list(chunks), ignore_index=True)
-    if state.exists:
-        vals, cnts = state.get
-        offsets = pd.DataFrame({"off_values": [list(vals)], "off_counts": [list(cnts)]})
-    else:
-        offsets = pd.DataFrame({"off_values": [], "off_counts": []})
-    out = _walk(rows, offsets)
-    last = out.iloc[out["seq"].idxmax()]
-    state.update((list(map(int, last["values"])), list(map(int, last["counts"]))))
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq").reset_index(drop=True)
+    rows[RANGE] = 0
+    rows["off_values"] = None
+    rows["off_counts"] = None
+    carry = (rows["key_"].iat[0], 0, *state.get) if state.exists else None
+    out, last = _walk_batch(rows, carry)
+    state.update((list(map(int, last[2])), list(map(int, last[3]))))
     yield out
 
 

@@ -48,3 +48,13 @@ def test_rating_examples(spark):
     neg = spark.createDataFrame([(1, "k", "L", -1), (2, "k", "L", -1), (3, "k", "L", -1), (4, "k", "L", -2)],
                                 "seq long, record_key string, location string, rating int")
     assert ratings.average_ratings(neg).orderBy("seq").collect()[-1].average_rating == -1.2
+
+
+def test_histogram_across_small_arrow_batches(spark, odd_dir):
+    """Groups that straddle Arrow batches carry their histogram into the next batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        fb = ratings.read_ratings(spark, odd_dir)
+        assert_same(ratings.rating_histograms(fb, rows_per_range=50), duck(odd_dir), ratings.RATING_HISTOGRAM_SQL)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
