@@ -106,8 +106,9 @@ def start_offer_lookup(purchases: DataFrame, users_dir: str, out_dir: str, check
 # ---- stream-stream join ----
 
 def start_order_payment_outer(order_stream: DataFrame, payment_stream: DataFrame, out_dir: str,
-                              checkpoint: str, lateness: str = "8 hours", trigger=None):
-    """Outer interval join; unmatched rows are emitted once the watermark passes their hour."""
+                              checkpoint: str, lateness: str = "8 hours", trigger=None, how: str = "full_outer"):
+    """Order-payment interval join (``how``: full_outer, left_outer or inner); unmatched
+    rows are emitted once the watermark passes their hour, and never withdrawn."""
     o = (order_stream.where(F.col("online_order_number").isNotNull())
          .select(F.col("seq").alias("order_seq"), F.col("online_order_number").alias("ok"), "online_order_number",
                  "order_date_time", "total_amount", "username",
@@ -119,11 +120,11 @@ def start_order_payment_outer(order_stream: DataFrame, payment_stream: DataFrame
                  event_time(F.col("payment_date_time"), F.col("record_ts")).alias("p_ts"))
          .withWatermark("p_ts", lateness))
     cond = F.expr("ok = pk AND p_ts >= o_ts - INTERVAL 1 HOUR AND p_ts <= o_ts + INTERVAL 1 HOUR")
-    joined = o.join(p, cond, "full_outer").select(
+    joined = o.join(p, cond, how).select(
         "order_seq", "payment_seq", F.coalesce("ok", "pk").alias("key"), "online_order_number", "order_date_time",
         "payment_date_time", "payment_method", "payment_number",
         F.coalesce(F.col("total_amount"), F.lit(0)).alias("total_amount"), "username")
-    return start(joined, "order_payment_outer", checkpoint, batch_folder_writer(out_dir), "append", trigger)
+    return start(joined, f"order_payment_{how}", checkpoint, batch_folder_writer(out_dir), "append", trigger)
 
 
 # ---- keyed state in pandas ----
