@@ -30,3 +30,13 @@ def test_inventory_job(spark, tables_dir):
     out = tempfile.mkdtemp(prefix="jobs-")
     inventory.run_inventory(spark, tables_dir, out, print_rows=1)
     assert spark.read.parquet(f"{out}/inventory-hopping").count() == inventory.inventory_hopping(spark, tables_dir).count()
+
+
+def test_ingest_job(spark, tables_dir):
+    from shopstream.plans import ingest
+    out = tempfile.mkdtemp(prefix="jobs-")
+    ingest.run_ingest(spark, tables_dir, out)
+    written = spark.read.parquet(f"{out}/ingest-topics")
+    assert written.count() == ingest.topic_messages(ingest.read_requests(spark, tables_dir)).count()
+    assert spark.read.parquet(f"{out}/request-quarantine").count() == \
+        ingest.request_quarantine(spark, tables_dir).count()
