@@ -50,3 +50,8 @@ def test_purchase_amount_forms(spark):
     ok, rejects = purchases.decode_purchases(purchases.merge_purchases(df))
     assert sorted((r.offset, r.purchase_amount) for r in ok.collect()) == [(0, 42), (2, 0)]
     assert sorted(r.offset for r in rejects.collect()) == [1, 3]
+
+
+def test_numeric_codes_keep_their_text(spark):
+    ok, _ = promotions.upper_typed(_promos(spark, ['{"promotionCode":1.50}', '{"promotionCode": 12}']))
+    assert [r.promotion_code for r in ok.orderBy("offset").collect()] == ["1.50", "12"]
