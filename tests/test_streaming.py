@@ -93,3 +93,42 @@ def test_purchases_stream_drops_copies_across_increments(spark):
     _run(start, feed, out, ckpt)
     got = sorted((r.topic, r.offset) for r in read_batches(spark, out).collect())
     assert got == [("customer-purchase-mobile", 7), ("customer-purchase-web", 7)]
+
+
+def test_windowed_stream_equals_batch_when_nothing_is_late(spark):
+    from shopstream.plans import inventory
+    schema = ("seq long, record_ts timestamp, record_key string, item string, location string, quantity long, "
+              "type string, transaction_time timestamp")
+    feed = Feed(spark, schema)
+    t0 = dt.datetime(2026, 3, 2, 9, 0)
+    rows = [(i, t0 + dt.timedelta(minutes=7 * i), "i", "i" if i % 2 else "j", "L", i + 1,
+             "ADD" if i % 3 else "LOST", None) for i in range(30)]
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    start = lambda s, o, c: jobs.start_inventory_windows(s, o, c, slide="20 minutes", trigger=NOW)
+    feed.add(rows[:15])
+    _run(start, feed, out, ckpt)
+    feed.add(rows[15:])
+    _run(start, feed, out, ckpt)
+    streamed = sorted((r.item, r.window_start, r.net_quantity) for r in
+                      latest_update(read_batches(spark, out), ["item", "window_start"], ["batch"]).collect())
+    batch_in = spark.createDataFrame(rows, schema)
+    batch = sorted((r.item, r.window_start, r.net_quantity) for r in inventory.window_totals(
+        inventory.windowed(inventory.signed_moves(batch_in), "1 hour", "20 minutes")).collect())
+    assert streamed == batch
+
+
+def test_ingest_stream_publishes_a_replayed_request_once(spark):
+    feed = Feed(spark, "request_id string, received_at timestamp, endpoint string, body string")
+    t = dt.datetime(2026, 3, 2, 10)
+    # Made-up requests for the test; r1 is replayed in the second increment.
+    r1 = ("r1", t, "inventory.add", '{"item":"a","quantity":3}')
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    start = lambda s, o, c: jobs.start_ingest(s, o, c, trigger=NOW)
+    feed.add([r1, ("r2", t, "vote.color", '{"username":"u","color":"red"}')])
+    _run(start, feed, out, ckpt)
+    feed.add([r1, ("r3", t + dt.timedelta(seconds=1), "order.online", '{"totalAmount":"x"}')])
+    _run(start, feed, out, ckpt)
+    got = read_batches(spark, out)
+    msgs = sorted((r.request_id, r.topic) for r in got.where("kind = 'message'").collect())
+    assert msgs == [("r1", "inventory"), ("r2", "web-vote-color")]
+    assert [r.request_id for r in got.where("kind = 'reject'").collect()] == ["r3"]
