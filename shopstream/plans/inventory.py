@@ -51,8 +51,11 @@ def windowed(signed: DataFrame, size: str = HOUR, slide: str | None = None, **ra
     return split_late(signed, "event_ts", size, slide, **ranges)
 
 
-def window_totals(pairs: DataFrame) -> DataFrame:
-    return (pairs.where(~F.col("is_late")).groupBy("item", "window_start", "window_end")
+def window_totals(pairs: DataFrame, late: str = "drop") -> DataFrame:
+    """Net quantity per (item, window).  ``late="drop"`` leaves out rows that arrived
+    after their window closed (zero grace); ``late="keep"`` counts every row."""
+    kept = pairs.where(~F.col("is_late")) if late == "drop" else pairs
+    return (kept.groupBy("item", "window_start", "window_end")
             .agg(F.sum("signed_quantity").alias("net_quantity")))
 
 

@@ -60,3 +60,12 @@ def test_signed_types_and_hopping_windows(spark):
     starts = sorted({r.window_start.strftime("%H:%M") for r in
                      inventory.windowed(inventory.signed_moves(df), "1 hour", "20 minutes").collect()})
     assert starts == ["09:20", "09:40", "10:00"]
+
+
+def test_keep_late_rows_counts_three_times_for_hopping(spark, odd_dir):
+    """With late rows kept, hopping totals sum to three times the tumbling totals."""
+    signed = inventory.signed_moves(inventory.read_moves(spark, odd_dir))
+    hop = inventory.window_totals(inventory.windowed(signed, "1 hour", "20 minutes"), late="keep")
+    tum = inventory.window_totals(inventory.windowed(signed), late="keep")
+    total = lambda df: df.agg({"net_quantity": "sum"}).first()[0]
+    assert total(hop) == 3 * total(tum) == 3 * total(inventory.net_totals(signed))
