@@ -154,3 +154,9 @@ def first_failure(checks: list[tuple[str, Column]]) -> Column:
         expr = F.when(~F.coalesce(ok, F.lit(False)), F.lit(reason)).otherwise(
             expr if expr is not None else F.lit(None).cast("string"))
     return expr
+
+
+def fail_on(reason: Column, what: str = "record") -> Column:
+    """Raise a task error for the first row with a reason (for jobs that must stop on bad input)."""
+    return F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit(f"undecodable {what}: "), reason))) \
+        .otherwise(reason)

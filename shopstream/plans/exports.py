@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.functions.codec import JsonFields, first_failure, to_wire_json
+from shopstream.functions.codec import JsonFields, fail_on, first_failure, to_wire_json
 from shopstream.operators.rows import evaluate_once
 from shopstream.sources.tables import read_table
 from shopstream.sources.topics import write_topic
@@ -30,11 +30,12 @@ def encode_orders(orders: DataFrame) -> DataFrame:
                          to_wire_json({j: F.col(c) for j, c, _ in ORDER_FIELDS}).alias("value"))
 
 
-def decode_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_orders(raw: DataFrame, on_error: str = "reject") -> tuple[DataFrame, DataFrame]:
     """(typed orders, rejects) from wire JSON records with ``seq``, ``key``, ``value``.
 
     Missing price or quantity decode as 0; unknown fields are ignored; values
     that are not one JSON object, or fields of the wrong type, are rejects.
+    ``on_error="fail"`` stops the job at the first undecodable record instead.
     """
     parsed, j = JsonFields.prepared(raw, "value", [f[0] for f in ORDER_FIELDS])
     cols, checks = [], [("not one JSON object", j.obj_ok)]
@@ -47,7 +48,10 @@ def decode_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
             v, ok = j.timestamp(name)
         cols.append(v.alias(col))
         checks.append((f"bad {name}", ok))
-    d = parsed.select("seq", "key", "value", *cols, first_failure(checks).alias("reason"))
+    reason = first_failure(checks)
+    if on_error == "fail":
+        reason = fail_on(reason, "order")
+    d = parsed.select("seq", "key", "value", *cols, reason.alias("reason"))
     d = evaluate_once(d, d.columns)
     typed = d.where(F.col("reason").isNull()).select("seq", "key", *[c for _, c, _ in ORDER_FIELDS])
     rejects = d.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")

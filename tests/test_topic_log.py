@@ -55,3 +55,14 @@ def test_purchase_amount_forms(spark):
 def test_numeric_codes_keep_their_text(spark):
     ok, _ = promotions.upper_typed(_promos(spark, ['{"promotionCode":1.50}', '{"promotionCode": 12}']))
     assert [r.promotion_code for r in ok.orderBy("offset").collect()] == ["1.50", "12"]
+
+
+def test_decode_can_fail_fast(spark):
+    import pytest as _pytest
+
+    from shopstream.plans import exports
+    raw = spark.createDataFrame([(1, "k", "not json")], "seq long, key string, value string")
+    typed, rejects = exports.decode_orders(raw)
+    assert typed.count() == 0 and rejects.first().reason == "not one JSON object"
+    with _pytest.raises(Exception):
+        exports.decode_orders(raw, on_error="fail")[0].collect()
