@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from shopstream.functions.numeric import round_half_up_1, signed_quantity
 from shopstream.operators.histogram import _walk_batch
 from shopstream.operators.running import RANGE
+from shopstream.operators.store import read_stored, versions
 from shopstream.operators.windows import event_time
 from shopstream.plans import feedback, ingest, orders, preferences, tiers, votes
 from shopstream.streaming.sinks import batch_folder_writer, start
@@ -93,9 +94,17 @@ def start_ingest(requests: DataFrame, out_dir: str, checkpoint: str, lateness: s
 
 def start_offer_lookup(purchases: DataFrame, users_dir: str, out_dir: str, checkpoint: str,
                        kind: str = "premium", trigger=None):
-    """Purchases looked up against the user table, reloaded whole for every increment."""
+    """Purchases looked up against the user table, reloaded whole for every increment.
+
+    ``users_dir`` is either a folder of user changelog rows or a stored upsert
+    table kept by ``operators.store.merge_increment``; for a store the newest
+    version (one row per user) is read, so each increment scans the snapshot,
+    not the whole changelog.
+    """
     def offers(batch, _):
-        users = batch.sparkSession.read.parquet(users_dir)
+        spark = batch.sparkSession
+        users = read_stored(spark, users_dir, include_tombstones=True) if versions(spark, users_dir) \
+            else spark.read.parquet(users_dir)
         if kind == "premium":
             return tiers.premium_global(batch, users.where(F.col("topic") == tiers.PREMIUM_USER))
         return tiers.subscription_global(batch, users.where(F.col("topic") == tiers.SUBSCRIPTION_USER))

@@ -132,3 +132,20 @@ def test_ingest_stream_publishes_a_replayed_request_once(spark):
     msgs = sorted((r.request_id, r.topic) for r in got.where("kind = 'message'").collect())
     assert msgs == [("r1", "inventory"), ("r2", "web-vote-color")]
     assert [r.request_id for r in got.where("kind = 'reject'").collect()] == ["r3"]
+
+
+def test_offer_lookup_reads_the_newest_store_version(spark):
+    from shopstream.operators.store import merge_increment
+    users = spark.createDataFrame(
+        [(1, "premium-user", "a", False, "gold", None), (2, "premium-user", "b", False, "silver", None)],
+        "seq long, topic string, username string, is_tombstone boolean, level string, duration string")
+    store = tempfile.mkdtemp(prefix="store-")
+    merge_increment(spark, store, users, ["topic", "username"])
+    merge_increment(spark, store, spark.createDataFrame(
+        [(5, "premium-user", "b", False, "Diamond", None)], users.schema), ["topic", "username"])
+    feed = Feed(spark, "seq long, purchase_number string, username string")
+    feed.add([(10, "P1", "a"), (11, "P2", "b"), (12, "P3", "c")])
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    _run(lambda s, o, c: jobs.start_offer_lookup(s, store, o, c, "premium", NOW), feed, out, ckpt)
+    got = sorted((r.username, r.level) for r in read_batches(spark, out).collect())
+    assert got == [("a", "gold"), ("b", "Diamond")]
