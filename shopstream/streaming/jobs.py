@@ -68,13 +68,25 @@ def start_purchases_all(log: DataFrame, out_dir: str, checkpoint: str, lateness:
 
 # ---- per-batch multi-output jobs ----
 
-def start_order_routing(order_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None):
+def start_order_routing(order_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None,
+                        alerts_dir: str | None = None):
     """Masking, routing, rewards, storage and fraud from one read of each increment,
-    written in one job per increment (all outputs or none)."""
-    def routed(batch, _):
-        return orders.routed_with_fraud(orders.mask_orders(batch))
-    return start(order_stream, "order_routing", checkpoint,
-                 batch_folder_writer(out_dir, partition_by="output", transform=routed), "append", trigger)
+    written in one job per increment (all outputs or none).  The fraud alert table
+    (masked suspect orders) goes to ``alerts_dir``, also one folder per increment."""
+    routed_writer = batch_folder_writer(out_dir, partition_by="output",
+                                        transform=lambda b, _: orders.routed_with_fraud(orders.mask_orders(b)),
+                                        persist=False)
+    alert_writer = batch_folder_writer(alerts_dir or f"{out_dir.rstrip('/')}-fraud-alerts",
+                                       transform=lambda b, _: orders.fraud_alerts(orders.mask_orders(b)), persist=False)
+
+    def write(batch, batch_id):
+        batch = batch.persist()
+        try:
+            routed_writer(batch, batch_id)
+            alert_writer(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return start(order_stream, "order_routing", checkpoint, write, "append", trigger)
 
 
 def start_ingest(requests: DataFrame, out_dir: str, checkpoint: str, lateness: str = "1 day", trigger=None):

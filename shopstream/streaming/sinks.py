@@ -9,16 +9,17 @@ BATCH = "batch"
 COMMIT_INTERVAL = "3 seconds"
 
 
-def batch_folder_writer(out_dir: str, partition_by: str | None = None, transform=None):
+def batch_folder_writer(out_dir: str, partition_by: str | None = None, transform=None, persist: bool = True):
     """foreachBatch function writing each micro-batch to ``out_dir/batch=<id>``.
 
     ``transform(df, batch_id)`` may turn the micro-batch into the rows to
     write; the batch is persisted while it is transformed so the input is
-    read once for every output.
+    read once for every output (``persist=False`` when the caller already
+    holds it persisted for several writers).
     """
     def write(df: DataFrame, batch_id: int) -> None:
         path = f"{out_dir.rstrip('/')}/{BATCH}={batch_id:012d}"
-        if transform is not None:
+        if transform is not None and persist:
             df = df.persist()
             try:
                 out = transform(df, batch_id)
@@ -27,6 +28,8 @@ def batch_folder_writer(out_dir: str, partition_by: str | None = None, transform
             finally:
                 df.unpersist()
         else:
+            if transform is not None:
+                df = transform(df, batch_id)
             writer = df.write.mode("overwrite")
             (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     return write
