@@ -287,3 +287,50 @@ def start_active_jobs(posts: DataFrame, order_stream: DataFrame, payment_stream:
         "subscription_offer": start_offer_lookup(subscription_purchases, users_dir, f"{r}/subscription-offer",
                                                  f"{c}/subscription_offer", "subscription", trigger),
     }
+
+
+# ---- as-of offers from one tagged log ----
+
+def _asof_state(kind: str, keep_missing: bool):
+    def fold(key, chunks, state):
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq")
+        seen, tomb, value = (state.get if state.exists else (False, False, None))
+        out = []
+        for seq, side, number, level, duration, is_tomb in zip(
+                rows["seq"], rows["side"], rows["number"], rows["level"], rows["duration"], rows["is_tombstone"]):
+            if side == "user":
+                seen, tomb = True, bool(is_tomb)
+                value = (level if kind == "premium" else duration)
+                value = value if isinstance(value, str) else None
+                continue
+            if kind == "premium":
+                present = seen and not tomb and (
+                    (value is None and keep_missing) or (value is not None and value.lower() in tiers.PREMIUM_TIERS))
+                if present or keep_missing:
+                    out.append((int(seq), key[0], value if present else "Free", number))
+            elif seen and not tomb:
+                out.append((int(seq), key[0], value, number))
+        state.update((seen, tomb, value))
+        yield pd.DataFrame(out, columns=["seq", "username", "value", "number"])
+    return fold
+
+
+def start_asof_offers(tagged: DataFrame, out_dir: str, checkpoint: str, kind: str = "premium",
+                      keep_missing: bool = False, trigger=None):
+    """Offers from one log of user changes and purchases (column ``side`` is ``user`` or
+    ``purchase``), each purchase seeing its user as they stood just before it.
+
+    ``kind`` premium: gold or diamond users get their level (``keep_missing``: every
+    purchase, with ``Free`` for absent or lower-tier users and a null level kept);
+    ``kind`` subscription: present users give their duration.  The user's latest row
+    is the only state per key.
+    """
+    rows = tagged.where(F.col("username").isNotNull()).select(
+        "seq", "side", "username", F.col("number"), "level", "duration", "is_tombstone")
+    offers = rows.groupBy("username").applyInPandasWithState(
+        _asof_state(kind, keep_missing), "seq long, username string, value string, number string",
+        "seen boolean, tomb boolean, value string", "append", GroupStateTimeout.NoTimeout)
+    value_name, number_name = ("level", "purchase_number") if kind == "premium" else ("duration",
+                                                                                     "subscription_number")
+    out = offers.select("seq", "username", F.col("value").alias(value_name), F.col("number").alias(number_name))
+    return start(out, f"{kind}_asof_offers", checkpoint, batch_folder_writer(out_dir), "append", trigger)
