@@ -24,7 +24,7 @@ from shopstream.operators.histogram import _walk_batch
 from shopstream.operators.running import RANGE
 from shopstream.operators.store import read_stored, versions
 from shopstream.operators.windows import event_time
-from shopstream.plans import feedback, ingest, orders, preferences, tiers, votes
+from shopstream.plans import feedback, ingest, orders, preferences, promotions, tiers, votes
 from shopstream.streaming.sinks import batch_folder_writer, start
 
 
@@ -334,3 +334,26 @@ def start_asof_offers(tagged: DataFrame, out_dir: str, checkpoint: str, kind: st
                                                                                      "subscription_number")
     out = offers.select("seq", "username", F.col("value").alias(value_name), F.col("number").alias(number_name))
     return start(out, f"{kind}_asof_offers", checkpoint, batch_folder_writer(out_dir), "append", trigger)
+
+
+def start_inventory_gross(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None):
+    """Gross quantity per item (type ignored), maintained continuously."""
+    gross = (moves.where(F.col("item").isNotNull()).groupBy("item")
+             .agg(F.sum(F.col("quantity").cast("long")).alias("total_quantity")))
+    return start(gross, "inventory_gross", checkpoint, batch_folder_writer(out_dir), "update", trigger)
+
+
+def start_promotions(log: DataFrame, out_dir: str, checkpoint: str, strict: bool = False,
+                     lateness: str = "1 hour", trigger=None):
+    """Promotion codes upper-cased and re-encoded continuously; replayed copies of a record
+    are dropped across increments and undecodable records go to rejects beside them."""
+    unique = (log.where(F.col("topic") == "promotion").withWatermark("record_ts", lateness)
+              .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+
+    def rewrite(batch, _):
+        ok, rejects = promotions.upper_typed(batch, strict)
+        return (ok.withColumn("reason", F.lit(None).cast("string")).withColumn("kind", F.lit("promotion"))
+                .unionByName(rejects.withColumn("promotion_code", F.lit(None).cast("string"))
+                             .withColumn("kind", F.lit("reject"))))
+    return start(unique, "promotions", checkpoint,
+                 batch_folder_writer(out_dir, partition_by="kind", transform=rewrite), "append", trigger)

@@ -149,3 +149,18 @@ def test_offer_lookup_reads_the_newest_store_version(spark):
     _run(lambda s, o, c: jobs.start_offer_lookup(s, store, o, c, "premium", NOW), feed, out, ckpt)
     got = sorted((r.username, r.level) for r in read_batches(spark, out).collect())
     assert got == [("a", "gold"), ("b", "Diamond")]
+
+
+def test_asof_offers_see_the_user_as_of_each_purchase(spark):
+    feed = Feed(spark, "seq long, side string, username string, number string, level string, "
+                       "duration string, is_tombstone boolean")
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    start = lambda s, o, c: jobs.start_asof_offers(s, o, c, "premium", True, NOW)
+    feed.add([(1, "purchase", "a", "P1", None, None, None), (2, "user", "a", None, "gold", None, False)])
+    _run(start, feed, out, ckpt)
+    feed.add([(3, "purchase", "a", "P2", None, None, None), (4, "user", "a", None, "silver", None, False),
+              (5, "purchase", "a", "P3", None, None, None), (6, "user", "a", None, None, None, False),
+              (7, "purchase", "a", "P4", None, None, None)])
+    _run(start, feed, out, ckpt)
+    got = sorted((r.seq, r.level) for r in read_batches(spark, out).collect())
+    assert got == [(1, "Free"), (3, "gold"), (5, "Free"), (7, None)]
