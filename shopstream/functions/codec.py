@@ -64,7 +64,7 @@ class JsonFields:
         self.var = var if var is not None else F.try_parse_json(text)
         self._kinds = kinds or {}
         self._texts = texts or {}
-        trimmed = F.trim(text)
+        trimmed = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
         top = obj if obj is not None else F.schema_of_variant(self.var)
         self.obj_ok = F.coalesce(F.startswith(top, F.lit("OBJECT"))
                                  & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))

@@ -28,9 +28,11 @@ def _promos(spark, values):
 def test_lenient_rules(spark):
     values = ['{"promotionCode":"a"}', "{}", "not json", '{"promotionCode":"x","extra":1}',
               "{'promotionCode':'a'}", '[{"promotionCode":"a"}]', "", None, '{"promotionCode":null}',
-              ' {"promotionCode":12} ', '{"promotionCode":"a"} x', '{"PromotionCode":"a"}']
+              ' {"promotionCode":12} ', '{"promotionCode":"a"} x', '{"PromotionCode":"a"}',
+              '\n\t{"promotionCode":"b"}\r\n']
     got = [r.value for r in promotions.upper_lenient(_promos(spark, values)).orderBy("offset").collect()]
-    assert got == ['{"promotionCode":"A"}', "", "", "", "", "", "", "", "", '{"promotionCode":"12"}', "", ""]
+    assert got == ['{"promotionCode":"A"}', "", "", "", "", "", "", "", "", '{"promotionCode":"12"}', "", "",
+                   '{"promotionCode":"B"}']
 
 
 def test_typed_and_strict(spark):
