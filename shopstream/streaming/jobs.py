@@ -357,3 +357,83 @@ def start_promotions(log: DataFrame, out_dir: str, checkpoint: str, strict: bool
                              .withColumn("kind", F.lit("reject"))))
     return start(unique, "promotions", checkpoint,
                  batch_folder_writer(out_dir, partition_by="kind", transform=rewrite), "append", trigger)
+
+
+# ---- eager order-payment join from one tagged log ----
+
+EAGER_OUT = ("order_seq long, payment_seq long, key string, online_order_number string, "
+             "order_date_time timestamp, payment_date_time timestamp, payment_method string, "
+             "payment_number string, total_amount int, username string")
+
+
+def _eager_state(how: str, within_us: int):
+    cols = ["order_seq", "payment_seq", "key", "online_order_number", "order_date_time", "payment_date_time",
+            "payment_method", "payment_number", "total_amount", "username"]
+
+    def fold(key, chunks, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq")
+        held = json.loads(state.get[0]) if state.exists else {"o": [], "p": []}
+        out = []
+
+        def pair(o, p):
+            return (o["seq"], p["seq"], key[0], o["number"], o["odt"], p["pdt"], p["method"], p["pnum"],
+                    o["amount"], o["user"])
+        for r in rows.to_dict("records"):
+            ts = int(pd.Timestamp(r["ts"]).value // 1000)
+            as_us = lambda t: None if t is None or pd.isna(t) else int(pd.Timestamp(t).value // 1000)
+            if r["side"] == "order":
+                o = {"seq": int(r["seq"]), "ts": ts, "number": r["online_order_number"],
+                     "odt": as_us(r["order_date_time"]), "amount": int(r["total_amount"]), "user": r["username"]}
+                partners = [p for p in held["p"] if abs(p["ts"] - ts) <= within_us]
+                out += [pair(o, p) for p in partners]
+                if not partners:
+                    out.append((o["seq"], None, key[0], o["number"], o["odt"], None, None, None, o["amount"],
+                                o["user"]))
+                held["o"].append(o)
+            else:
+                p = {"seq": int(r["seq"]), "ts": ts, "pdt": as_us(r["payment_date_time"]),
+                     "method": r["payment_method"], "pnum": r["payment_number"]}
+                partners = [o for o in held["o"] if abs(o["ts"] - ts) <= within_us]
+                out += [pair(o, p) for o in partners]
+                if not partners and how == "outer":
+                    out.append((None, p["seq"], key[0], None, None, p["pdt"], p["method"], p["pnum"], 0, None))
+                held["p"].append(p)
+        # Rows that no later row can reach (older than the watermark by more than the
+        # window) leave the state; the timer clears the key once nothing is held.
+        wm = state.getCurrentWatermarkMs() * 1000
+        held = {s: [x for x in xs if x["ts"] + within_us >= wm] for s, xs in held.items()}
+        newest = max([x["ts"] for xs in held.values() for x in xs], default=None)
+        if newest is None:
+            state.remove()
+        else:
+            state.update((json.dumps(held),))
+            state.setTimeoutTimestamp((newest + within_us) // 1000 + 1)
+        pdf = pd.DataFrame(out, columns=cols, dtype=object)
+        for c in ("order_seq", "payment_seq"):
+            pdf[c] = pd.array(pdf[c].tolist(), dtype="Int64")  # nullable, no float rounding
+        pdf["total_amount"] = pd.array(pdf["total_amount"].tolist(), dtype="Int32")
+        for c in ("order_date_time", "payment_date_time"):
+            pdf[c] = pd.to_datetime(pdf[c], unit="us", utc=True)
+        yield pdf
+    return fold
+
+
+def start_order_payment_eager(tagged: DataFrame, out_dir: str, checkpoint: str, how: str = "left",
+                              lateness: str = "8 hours", within_seconds: int = 3600, trigger=None):
+    """Eager left or outer order-payment join over one log of orders and payments
+    (``side`` is ``order`` or ``payment``): a row with no earlier partner emits a padded
+    row at once, and every pair is emitted when its later row arrives.  Held rows expire
+    by event time once no later row can fall within the window."""
+    rows = (tagged.where(F.col("online_order_number").isNotNull())
+            .withColumn("ts", F.coalesce(F.col("order_date_time"), F.col("payment_date_time"), F.col("record_ts"))
+                        .cast("timestamp"))
+            .withWatermark("ts", lateness)
+            .select("seq", "side", "online_order_number", "ts", "order_date_time", "total_amount", "username",
+                    "payment_date_time", "payment_method", "payment_number"))
+    joined = rows.groupBy("online_order_number").applyInPandasWithState(
+        _eager_state(how, within_seconds * 1_000_000), EAGER_OUT, "held string", "append",
+        GroupStateTimeout.EventTimeTimeout)
+    return start(joined, f"order_payment_eager_{how}", checkpoint, batch_folder_writer(out_dir), "append", trigger)

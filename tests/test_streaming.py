@@ -164,3 +164,20 @@ def test_asof_offers_see_the_user_as_of_each_purchase(spark):
     _run(start, feed, out, ckpt)
     got = sorted((r.seq, r.level) for r in read_batches(spark, out).collect())
     assert got == [(1, "Free"), (3, "gold"), (5, "Free"), (7, None)]
+
+
+def test_eager_join_pads_then_pairs(spark):
+    feed = Feed(spark, "seq long, side string, record_ts timestamp, online_order_number string, "
+                       "order_date_time timestamp, total_amount int, username string, payment_date_time timestamp, "
+                       "payment_method string, payment_number string")
+    t = dt.datetime(2026, 3, 2, 10)
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    start = lambda s, o, c: jobs.start_order_payment_eager(s, o, c, "outer", trigger=NOW)
+    feed.add([(1, "order", t, "A", t, 5, "u", None, None, None),
+              (2, "payment", t, "B", None, None, None, t, "CARD", "PB")])
+    _run(start, feed, out, ckpt)
+    feed.add([(3, "payment", t, "A", None, None, None, t + dt.timedelta(minutes=30), "CARD", "PA"),
+              (4, "order", t, "B", t + dt.timedelta(hours=2), 7, "v", None, None, None)])
+    _run(start, feed, out, ckpt)
+    got = sorted((r.order_seq or 0, r.payment_seq or 0, r.key) for r in read_batches(spark, out).collect())
+    assert got == [(0, 2, "B"), (1, 0, "A"), (1, 3, "A"), (4, 0, "B")]
