@@ -59,6 +59,7 @@ def decode_orders(raw: DataFrame, on_error: str = "reject") -> tuple[DataFrame,
 
 
 def online_orders_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Online orders as keyed wire JSON records."""
     orders = read_table(spark, tables_dir, "online_orders",
                         ["seq", "online_order_number", "order_date_time", "total_amount", "username"])
     return encode_online_orders(orders)

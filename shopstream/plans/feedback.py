@@ -50,22 +50,27 @@ def word_counts(split: DataFrame) -> DataFrame:
 
 
 def feedback_good_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct good words of each feedback row, under the record key."""
     return good_words(read_feedback(spark, tables_dir), "record_key")
 
 
 def feedback_good_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct good words of each feedback row, keyed by location."""
     return good_words(read_feedback(spark, tables_dir), "location")
 
 
 def feedback_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(location, word) rows for good and bad words."""
     return split_words(read_feedback(spark, tables_dir))
 
 
 def feedback_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good and bad word counts per location."""
     return location_counts(feedback_split(spark, tables_dir))
 
 
 def feedback_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per good and bad word."""
     return word_counts(feedback_split(spark, tables_dir))
 
 

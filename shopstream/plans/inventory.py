@@ -68,35 +68,43 @@ def restamped(moves: DataFrame) -> DataFrame:
 # ---- query functions ----
 
 def inventory_gross(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity per item over all movements, whatever their type."""
     return gross_totals(read_moves(spark, tables_dir, ["item", "quantity"]))
 
 
 def inventory_net(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net stock per item: additions minus every other movement."""
     return net_totals(signed_moves(read_moves(spark, tables_dir)))
 
 
 def inventory_net_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The item's running net stock after each movement."""
     return net_updates(signed_moves(read_moves(spark, tables_dir)))
 
 
 def inventory_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movements passed through with their event time (transaction time, else arrival)."""
     return restamped(read_moves(spark, tables_dir))
 
 
 def inventory_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net stock movement per item per hour of event time, late rows dropped."""
     return window_totals(windowed(signed_moves(read_moves(spark, tables_dir))))
 
 
 def inventory_tumbling_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movements the hourly totals dropped as late, with the stream time that closed their hour."""
     pairs = windowed(signed_moves(read_moves(spark, tables_dir)))
     return pairs.where("is_late").select("seq", "item", "event_ts", "window_start", "stream_time")
 
 
 def inventory_hopping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net stock movement per item over hour windows every 20 minutes, late rows dropped per window."""
     return window_totals(windowed(signed_moves(read_moves(spark, tables_dir)), HOUR, HOP))
 
 
 def inventory_hopping_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(movement, window) pairs the hopping totals dropped as late."""
     pairs = windowed(signed_moves(read_moves(spark, tables_dir)), HOUR, HOP)
     return pairs.where("is_late").select("seq", "window_start", "item", "event_ts", "stream_time")
 
@@ -109,10 +117,12 @@ def window_export(totals: DataFrame) -> DataFrame:
 
 
 def inventory_window_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly item totals as binary records keyed by item bytes and window start millis."""
     return window_export(inventory_tumbling(spark, tables_dir))
 
 
 def inventory_total_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net item totals with 8-byte big-endian values."""
     return inventory_net(spark, tables_dir).select(F.col("item").alias("key"),
                                                    long_bytes(F.col("net_quantity")).alias("value"))
 

@@ -93,22 +93,27 @@ def _run(spark, tables_dir, how, emit="settled"):
 
 
 def order_payment_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-payment pairs within one hour of event time."""
     return _run(spark, tables_dir, "inner")
 
 
 def order_payment_left(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-payment pairs, plus unpaid orders padded."""
     return _run(spark, tables_dir, "left")
 
 
 def order_payment_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-payment pairs, unpaid orders and orphan payments."""
     return _run(spark, tables_dir, "outer")
 
 
 def order_payment_left_eager(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs plus a padded row for each order with no earlier matching payment."""
     return _run(spark, tables_dir, "left", "eager")
 
 
 def order_payment_outer_eager(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs plus padded rows for orders and payments with no earlier partner."""
     return _run(spark, tables_dir, "outer", "eager")
 
 

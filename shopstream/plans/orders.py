@@ -133,34 +133,42 @@ def routed_with_fraud(masked: DataFrame) -> DataFrame:
 # ---- query functions: (spark, tables_dir) -> DataFrame ----
 
 def order_mask(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with the first 12-digit run of its card number masked; other columns as read."""
     return mask_orders(read_orders(spark, tables_dir))
 
 
 def order_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pattern (every order), reward (quantity above 200) and storage rows of the masked orders."""
     return fanout(order_mask(spark, tables_dir))
 
 
 def order_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plastic/non-plastic patterns, rewards for large orders that are not cheap, storage keyed by Base64 order number."""
     return route(order_mask(spark, tables_dir))
 
 
 def order_route_any_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As order_route, rewarding every order with quantity above 200 whatever its price."""
     return route(order_mask(spark, tables_dir), reward_price_floor=None)
 
 
 def order_route_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As order_route, with reward rows keyed by the order location."""
     return route(order_mask(spark, tables_dir), reward_key="location")
 
 
 def order_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Masked orders whose location starts with capital C (suspected fraud)."""
     return fraud_alerts(order_mask(spark, tables_dir))
 
 
 def order_fraud_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per suspected-fraud order: the location code and the exact 64-bit amount."""
     return fraud_amounts(order_mask(spark, tables_dir))
 
 
 def fraud_amount_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud amounts as keyed 4-byte big-endian records; amounts outside 32 bits are left to rejects."""
     return fraud_export(order_fraud_amounts(spark, tables_dir))[0]
 
 

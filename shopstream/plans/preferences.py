@@ -52,6 +52,7 @@ def preference_maps(latest: DataFrame) -> DataFrame:
 
 
 def customer_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer, wishlist and cart maps of item to the time of its latest arrival."""
     return preference_maps(latest_items(counted_rows(read_preferences(spark, tables_dir))))
 
 

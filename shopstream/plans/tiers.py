@@ -107,10 +107,12 @@ def subscription_global(purchases: DataFrame, users: DataFrame, broadcast: bool
 # ---- query functions ----
 
 def tier_user_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest premium and subscription user rows; deleted users removed."""
     return user_snapshot(read_users(spark, tables_dir))
 
 
 def premium_user_filtered_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The premium-user changelog with every non gold/diamond update marked as a deletion."""
     return filtered_changelog(read_users(spark, tables_dir, PREMIUM_USER))
 
 
@@ -125,26 +127,32 @@ def _subscription_inputs(spark, tables_dir):
 
 
 def premium_offer_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Premium purchases by users who are gold or diamond just before the purchase."""
     return premium_asof(*_premium_inputs(spark, tables_dir), keep_missing=False)
 
 
 def premium_offer_left(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every premium purchase with the user's level as of the purchase, or Free."""
     return premium_asof(*_premium_inputs(spark, tables_dir), keep_missing=True)
 
 
 def premium_offer_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Premium purchases by users ever filtered in as gold or diamond, with their latest such level."""
     return premium_global(*_premium_inputs(spark, tables_dir))
 
 
 def premium_offer_global_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Premium purchases against the filtered users as they stood at each purchase."""
     return premium_global_asof(*_premium_inputs(spark, tables_dir))
 
 
 def subscription_offer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscription purchases joined to the buyer's user row as of the purchase."""
     return subscription_asof(*_subscription_inputs(spark, tables_dir))
 
 
 def subscription_offer_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscription purchases joined to the latest user rows, loaded whole."""
     return subscription_global(*_subscription_inputs(spark, tables_dir))
 
 

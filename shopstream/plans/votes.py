@@ -52,6 +52,7 @@ def sale_window(votes: DataFrame, day: str, start: dt.time = SALE_START, end: dt
 
 
 def flashsale_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes per item counting each customer's latest vote; items that lost every voter report 0."""
     return tally(user_items(read_votes(spark, tables_dir)))
 
 
@@ -106,10 +107,12 @@ def vote_counts(votes: DataFrame, **ranges) -> DataFrame:
 
 
 def web_design_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's latest color joined with their latest layout, for users holding both."""
     return joined_votes(read_design_votes(spark, tables_dir))
 
 
 def web_design_vote_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined users per color and per layout, with 0 for values once held."""
     return vote_counts(read_design_votes(spark, tables_dir))
 
 
