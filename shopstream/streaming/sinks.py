@@ -1,11 +1,23 @@
-"""Idempotent micro-batch sinks and readers of their folders."""
+"""Idempotent micro-batch sinks, readers of their folders, and compaction.
+
+Each micro-batch lands in ``out_dir/batch=<id>``.  A long-running job would
+pile up one folder per commit, so ``compact_batches`` folds the committed
+batches up to a given id into ``out_dir/snapshot=<id>``: the latest row per
+key for update outputs, every row for append outputs.  Each compaction starts
+from the previous snapshot, so its cost follows the new batches, not the
+whole history.  ``read_current`` reads the newest snapshot plus the batches
+after it; older batch folders are pruned by their ``batch`` value and may be
+removed by the store's retention policy (this module never deletes them).
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch"
+SNAPSHOT = "snapshot"
 COMMIT_INTERVAL = "3 seconds"
 
 
@@ -40,6 +52,62 @@ def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.option("basePath", out_dir).parquet(f"{out_dir.rstrip('/')}/{BATCH}=*")
 
 
+def latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """The highest batch id folded into a snapshot of ``out_dir``, or None.
+
+    Only the partition column is selected, so the scan reads file footers,
+    not row data.
+    """
+    try:
+        snaps = spark.read.option("basePath", out_dir).parquet(f"{out_dir.rstrip('/')}/{SNAPSHOT}=*")
+    except AnalysisException:
+        return None
+    return snaps.agg(F.max(SNAPSHOT)).first()[0]
+
+
+def read_current(spark: SparkSession, out_dir: str, keys: list[str] | None = None,
+                 order: list[str] | None = None, upto_batch: int | None = None) -> DataFrame:
+    """The rows of the newest snapshot plus every batch after it (up to
+    ``upto_batch`` when given), each with its ``batch`` number.
+
+    With ``keys`` (an update output) only the latest row per key is kept,
+    ordered by ``order`` (default: batch).
+    """
+    root = out_dir.rstrip("/")
+    snap = latest_snapshot(spark, out_dir)
+    batches = read_batches(spark, out_dir)
+    if upto_batch is not None:
+        batches = batches.where(F.col(BATCH) <= upto_batch)
+    if snap is not None:
+        older = (spark.read.option("basePath", out_dir).parquet(f"{root}/{SNAPSHOT}={snap:012d}")
+                 .drop(SNAPSHOT))
+        rows = older.unionByName(batches.where(F.col(BATCH) > snap))
+    else:
+        rows = batches
+    return latest_update(rows, keys, order or [BATCH]) if keys else rows
+
+
+def compact_batches(spark: SparkSession, out_dir: str, upto_batch: int, keys: list[str] | None = None,
+                    order: list[str] | None = None, partition_by: str | None = None) -> str:
+    """Fold the snapshot and batches up to ``upto_batch`` into ``snapshot=<upto_batch>``.
+
+    ``upto_batch`` must be a committed batch id (for instance the query's
+    ``lastProgress["batchId"]``), so a batch still being written is never
+    folded.  ``partition_by`` keeps the batch folders' layout.  Writing the
+    same snapshot again gives the same rows, so a lost or repeated compaction
+    is harmless; a request at or below the newest snapshot writes nothing.
+    Returns the newest snapshot folder.
+    """
+    root = out_dir.rstrip("/")
+    snap = latest_snapshot(spark, out_dir)
+    if snap is not None and snap >= upto_batch:
+        return f"{root}/{SNAPSHOT}={snap:012d}"
+    path = f"{root}/{SNAPSHOT}={upto_batch:012d}"
+    writer = read_current(spark, out_dir, keys, order, upto_batch).write.mode("overwrite")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    return path
+
+
 def latest_update(updates: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """The last update per key, ordered by ``order`` (batch first)."""
     value_cols = [c for c in updates.columns if c not in keys]

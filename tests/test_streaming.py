@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from shopstream.plans import ratings, votes
 from shopstream.sources.tables import stream_table
 from shopstream.streaming import jobs
-from shopstream.streaming.sinks import latest_update, read_batches
+from shopstream.streaming.sinks import compact_batches, latest_snapshot, latest_update, read_batches, read_current
 
 NOW = {"availableNow": True}
 
@@ -181,3 +181,52 @@ def test_eager_join_pads_then_pairs(spark):
     _run(start, feed, out, ckpt)
     got = sorted((r.order_seq or 0, r.payment_seq or 0, r.key) for r in read_batches(spark, out).collect())
     assert got == [(0, 2, "B"), (1, 0, "A"), (1, 3, "A"), (4, 0, "B")]
+
+
+def _last_batch(start, feed, out, ckpt):
+    q = start(feed.stream(), out, ckpt)
+    q.awaitTermination()
+    return q.lastProgress["batchId"]
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_compacted_updates_read_the_same_as_every_batch(spark):
+    feed = Feed(spark, "seq long, record_ts timestamp, customer_id string, item_name string")
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    start = lambda s, o, c: jobs.start_flashsale_tally(s, o, c, NOW)
+    feed.add([(1, None, "u1", "a"), (2, None, "u2", "a"), (3, None, "u3", None)])
+    first = _last_batch(start, feed, out, ckpt)
+    feed.add([(4, None, "u1", "b")])
+    second = _last_batch(start, feed, out, ckpt)
+    compact_batches(spark, out, first, keys=["item_name"])
+    assert latest_snapshot(spark, out) == first
+    # votes move between items after the snapshot, and again after a second one
+    assert _rows(read_current(spark, out, ["item_name"])) == _rows(
+        latest_update(read_batches(spark, out), ["item_name"], ["batch"]))
+    compact_batches(spark, out, second, keys=["item_name"])
+    feed.add([(5, None, "u2", "b"), (6, None, "u1", "a")])
+    _last_batch(start, feed, out, ckpt)
+    want = latest_update(read_batches(spark, out), ["item_name"], ["batch"])
+    assert _rows(read_current(spark, out, ["item_name"])) == _rows(want)
+    assert {r.item_name: r.vote_count for r in want.collect()} == {"a": 1, "b": 1}
+    # asking again for an older or equal batch writes nothing new
+    assert compact_batches(spark, out, first, keys=["item_name"]).endswith(f"snapshot={second:012d}")
+
+
+def test_compacted_appends_keep_every_row(spark):
+    feed = Feed(spark, "topic string, partition int, offset long, record_ts timestamp, record_key string, value string")
+    t = dt.datetime(2026, 3, 2, 10)
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    start = lambda s, o, c: jobs.start_purchases_all(s, o, c, trigger=NOW)
+    feed.add([("customer-purchase-web", 0, 1, t, "k", "{}"), ("customer-purchase-web", 0, 2, t, None, None)])
+    first = _last_batch(start, feed, out, ckpt)
+    compact_batches(spark, out, first)
+    feed.add([("customer-purchase-mobile", 0, 1, t, "m", "{}"), ("customer-purchase-web", 0, 1, t, "k", "{}")])
+    _last_batch(start, feed, out, ckpt)
+    got = read_current(spark, out).drop("batch")
+    assert _rows(got) == _rows(read_batches(spark, out).drop("batch"))
+    assert sorted((r.topic, r.offset) for r in got.collect()) == [
+        ("customer-purchase-mobile", 1), ("customer-purchase-web", 1), ("customer-purchase-web", 2)]
