@@ -57,6 +57,12 @@ def start_feedback_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigg
     return start(counts, "feedback_counts", checkpoint, batch_folder_writer(out_dir), "update", trigger)
 
 
+def start_feedback_word_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None):
+    """Good and bad counts per word, maintained beside the per-location counts."""
+    counts = feedback.word_counts(feedback.split_words(posts))
+    return start(counts, "feedback_word_counts", checkpoint, batch_folder_writer(out_dir), "update", trigger)
+
+
 def start_purchases_all(log: DataFrame, out_dir: str, checkpoint: str, lateness: str = "1 hour", trigger=None):
     """Mobile and web purchases merged; copies of a record dropped across increments."""
     merged = (log.where(F.col("topic").isin("customer-purchase-mobile", "customer-purchase-web"))
@@ -150,6 +156,29 @@ def start_order_payment_outer(order_stream: DataFrame, payment_stream: DataFrame
 
 # ---- keyed state in pandas ----
 
+AVG_OUT = "seq long, key string, location string, total long, n long"
+
+
+def _average_state(key, chunks, state):
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+    total0, n0 = state.get if state.exists else (0, 0)
+    total = rows["rating"].astype("int64").cumsum() + total0
+    n = pd.Series(range(n0 + 1, n0 + len(rows) + 1), index=rows.index, dtype="int64")
+    state.update((int(total.iat[-1]), int(n.iat[-1])))
+    yield pd.DataFrame({"seq": rows["seq"], "key": rows["record_key"], "location": key[0],
+                        "total": total, "n": n})
+
+
+def start_rating_average(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None):
+    """Running mean rating per location, one row per feedback row; the state is (sum, count)."""
+    rows = posts.where(F.col("location").isNotNull()).select("seq", "record_key", "location", "rating")
+    walked = rows.groupBy("location").applyInPandasWithState(
+        _average_state, AVG_OUT, "total long, n long", "append", GroupStateTimeout.NoTimeout)
+    out = walked.select("seq", "key", "location",
+                        round_half_up_1(F.col("total") / F.col("n")).alias("average_rating"))
+    return start(out, "rating_average", checkpoint, batch_folder_writer(out_dir), "append", trigger)
+
+
 HIST_OUT = "seq long, key_ string, carry_0 string, total long, n long, values array<int>, counts array<long>"
 
 

@@ -64,6 +64,29 @@ def test_rating_histogram_stream_equals_batch(spark):
     assert streamed == batch and len(streamed) == len(rows)
 
 
+def test_rating_average_stream_equals_batch(spark):
+    schema = "seq long, record_ts timestamp, record_key string, feedback string, location string, rating int"
+    feed = Feed(spark, schema)
+    # increments arrive out of seq order inside a batch; a null location is skipped;
+    # -1.25 rounds half up to -1.2
+    rows = [(3, None, "k3", "x", "L", -2), (1, None, "k1", "x", "L", -1), (2, None, "k2", "x", "M", 4),
+            (4, None, "k4", "x", None, 5), (5, None, "k5", "x", "L", -1), (6, None, "k6", "x", "L", -1),
+            (7, None, "k7", "x", "M", 5)]
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    start = lambda s, o, c: jobs.start_rating_average(s, o, c, NOW)
+    feed.add(rows[:3])
+    _run(start, feed, out, ckpt)
+    feed.add(rows[3:])
+    _run(start, feed, out, ckpt)
+    _run(start, feed, out, ckpt)
+    streamed = sorted((r.seq, r.key, r.location, r.average_rating) for r in read_batches(spark, out).collect())
+    batch = sorted((r.seq, r.key, r.location, r.average_rating)
+                   for r in ratings.average_ratings(spark.createDataFrame(rows, schema)
+                                                    .where("location IS NOT NULL")).collect())
+    assert streamed == batch
+    assert [r[3] for r in streamed if r[2] == "L"] == [-1.0, -1.5, -1.3, -1.2]
+
+
 def test_design_votes_delete_when_a_side_is_withdrawn(spark):
     feed = Feed(spark, "seq long, topic string, username string, color string, layout string")
     out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
