@@ -111,7 +111,7 @@ def start_ingest(requests: DataFrame, out_dir: str, checkpoint: str, lateness: s
 
 
 def start_offer_lookup(purchases: DataFrame, users_dir: str, out_dir: str, checkpoint: str,
-                       kind: str = "premium", trigger=None):
+                       kind: str = "premium", trigger=None, compact_every: int | None = None):
     """Purchases looked up against the user table, reloaded whole for every increment.
 
     ``users_dir`` is either a folder of user changelog rows or a stored upsert
@@ -127,13 +127,14 @@ def start_offer_lookup(purchases: DataFrame, users_dir: str, out_dir: str, check
             return tiers.premium_global(batch, users.where(F.col("topic") == tiers.PREMIUM_USER))
         return tiers.subscription_global(batch, users.where(F.col("topic") == tiers.SUBSCRIPTION_USER))
     return start(purchases, f"{kind}_offer_lookup", checkpoint,
-                 batch_folder_writer(out_dir, transform=offers), "append", trigger)
+                 batch_folder_writer(out_dir, transform=offers, compact_every=compact_every), "append", trigger)
 
 
 # ---- stream-stream join ----
 
 def start_order_payment_outer(order_stream: DataFrame, payment_stream: DataFrame, out_dir: str,
-                              checkpoint: str, lateness: str = "8 hours", trigger=None, how: str = "full_outer"):
+                              checkpoint: str, lateness: str = "8 hours", trigger=None, how: str = "full_outer",
+                              compact_every: int | None = None):
     """Order-payment interval join (``how``: full_outer, left_outer or inner); unmatched
     rows are emitted once the watermark passes their hour, and never withdrawn."""
     o = (order_stream.where(F.col("online_order_number").isNotNull())
@@ -151,7 +152,8 @@ def start_order_payment_outer(order_stream: DataFrame, payment_stream: DataFrame
         "order_seq", "payment_seq", F.coalesce("ok", "pk").alias("key"), "online_order_number", "order_date_time",
         "payment_date_time", "payment_method", "payment_number",
         F.coalesce(F.col("total_amount"), F.lit(0)).alias("total_amount"), "username")
-    return start(joined, f"order_payment_{how}", checkpoint, batch_folder_writer(out_dir), "append", trigger)
+    return start(joined, f"order_payment_{how}", checkpoint,
+                 batch_folder_writer(out_dir, compact_every=compact_every), "append", trigger)
 
 
 # ---- keyed state in pandas ----
@@ -193,7 +195,8 @@ def _histogram_state(key, chunks, state):
     yield out
 
 
-def start_rating_histogram(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None):
+def start_rating_histogram(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None,
+                           compact_every: int | None = None):
     """Running rating histogram per location, one row per feedback row."""
     rows = posts.where(F.col("location").isNotNull()).select(
         "seq", F.col("location").alias("key_"), F.col("rating").cast("long").alias("value"),
@@ -204,7 +207,8 @@ def start_rating_histogram(posts: DataFrame, out_dir: str, checkpoint: str, trig
     out = walked.select("seq", F.col("carry_0").alias("key"), F.col("key_").alias("location"),
                         round_half_up_1(F.col("total") / F.col("n")).alias("average_rating"),
                         F.map_from_arrays("values", "counts").alias("rating_map"))
-    return start(out, "rating_histogram", checkpoint, batch_folder_writer(out_dir), "append", trigger)
+    return start(out, "rating_histogram", checkpoint, batch_folder_writer(out_dir, compact_every=compact_every),
+                 "append", trigger)
 
 
 def _vote_state(key, chunks, state):
@@ -300,21 +304,23 @@ def start_web_design_votes(vote_stream: DataFrame, out_dir: str, checkpoint: str
 
 def start_active_jobs(posts: DataFrame, order_stream: DataFrame, payment_stream: DataFrame,
                       premium_purchases: DataFrame, subscription_purchases: DataFrame, users_dir: str,
-                      out_root: str, checkpoint_root: str, trigger=None) -> dict:
+                      out_root: str, checkpoint_root: str, trigger=None, compact_every: int | None = None) -> dict:
     """The four jobs run by default, sharing one session configuration, commit interval
     and checkpoint root: rating histogram, order-payment outer join, premium and
-    subscription offer lookups."""
+    subscription offer lookups.  ``compact_every`` makes each job fold its output
+    into a snapshot after every that many micro-batches."""
     r = out_root.rstrip("/")
     c = checkpoint_root.rstrip("/")
     return {
         "rating_histogram": start_rating_histogram(posts, f"{r}/feedback-rating-two", f"{c}/rating_histogram",
-                                                   trigger),
+                                                   trigger, compact_every),
         "order_payment_outer": start_order_payment_outer(order_stream, payment_stream, f"{r}/join-order-payment",
-                                                         f"{c}/order_payment_outer", trigger=trigger),
+                                                         f"{c}/order_payment_outer", trigger=trigger,
+                                                         compact_every=compact_every),
         "premium_offer": start_offer_lookup(premium_purchases, users_dir, f"{r}/premium-offer",
-                                            f"{c}/premium_offer", "premium", trigger),
+                                            f"{c}/premium_offer", "premium", trigger, compact_every),
         "subscription_offer": start_offer_lookup(subscription_purchases, users_dir, f"{r}/subscription-offer",
-                                                 f"{c}/subscription_offer", "subscription", trigger),
+                                                 f"{c}/subscription_offer", "subscription", trigger, compact_every),
     }
 
 

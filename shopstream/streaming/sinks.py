@@ -21,14 +21,22 @@ SNAPSHOT = "snapshot"
 COMMIT_INTERVAL = "3 seconds"
 
 
-def batch_folder_writer(out_dir: str, partition_by: str | None = None, transform=None, persist: bool = True):
+def batch_folder_writer(out_dir: str, partition_by: str | None = None, transform=None, persist: bool = True,
+                        compact_every: int | None = None, keys: list[str] | None = None):
     """foreachBatch function writing each micro-batch to ``out_dir/batch=<id>``.
 
     ``transform(df, batch_id)`` may turn the micro-batch into the rows to
     write; the batch is persisted while it is transformed so the input is
     read once for every output (``persist=False`` when the caller already
     holds it persisted for several writers).
+
+    ``compact_every`` folds the output into a snapshot after every that many
+    batches written by this run (``keys`` for update outputs).  A batch that
+    is replayed after a failure rewrites the same rows, so a snapshot that
+    already holds it stays right.
     """
+    written = [0]
+
     def write(df: DataFrame, batch_id: int) -> None:
         path = f"{out_dir.rstrip('/')}/{BATCH}={batch_id:012d}"
         if transform is not None and persist:
@@ -44,6 +52,11 @@ def batch_folder_writer(out_dir: str, partition_by: str | None = None, transform
                 df = transform(df, batch_id)
             writer = df.write.mode("overwrite")
             (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+        if compact_every:
+            written[0] += 1
+            if written[0] >= compact_every:
+                compact_batches(df.sparkSession, out_dir, batch_id, keys, partition_by=partition_by)
+                written[0] = 0
     return write
 
 

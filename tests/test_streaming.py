@@ -253,3 +253,23 @@ def test_compacted_appends_keep_every_row(spark):
     assert _rows(got) == _rows(read_batches(spark, out).drop("batch"))
     assert sorted((r.topic, r.offset) for r in got.collect()) == [
         ("customer-purchase-mobile", 1), ("customer-purchase-web", 1), ("customer-purchase-web", 2)]
+
+
+def test_jobs_compact_their_own_output_as_they_run(spark):
+    schema = "seq long, record_ts timestamp, record_key string, feedback string, location string, rating int"
+    feed = Feed(spark, schema)
+    rows = [(i, None, f"k{i}", "x", "L" if i % 2 else "M", i % 5) for i in range(1, 8)]
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    start = lambda s, o, c: jobs.start_rating_histogram(s, o, c, NOW, compact_every=2)
+    for r in rows[:5]:
+        feed.add([r])
+    last = _last_batch(start, feed, out, ckpt)
+    for r in rows[5:]:
+        feed.add([r])
+    last = _last_batch(start, feed, out, ckpt)
+    assert latest_snapshot(spark, out) == last
+    got = sorted((r.seq, r.average_rating, tuple(sorted(r.rating_map.items())))
+                 for r in read_current(spark, out).collect())
+    want = sorted((r.seq, r.average_rating, tuple(sorted(r.rating_map.items())))
+                  for r in ratings.rating_histograms(spark.createDataFrame(rows, schema)).collect())
+    assert got == want
