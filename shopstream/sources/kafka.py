@@ -18,13 +18,27 @@ def _records(raw: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("record_key"), F.col("value").cast("string").alias("value"))
 
 
+# Bounds on one read: a micro-batch takes at most this many offsets over all
+# partitions, so keyed pandas state sees a bounded group per key per batch.
+MAX_OFFSETS_PER_TRIGGER = 5_000_000
+
+
 def read_topics(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                 starting_offsets: str = "earliest", stream: bool = True, options: dict | None = None) -> DataFrame:
-    """One scan over one or several topics (comma-separated subscription)."""
+    """One scan over one or several topics (comma-separated subscription).
+
+    By default a stream takes at most ``MAX_OFFSETS_PER_TRIGGER`` offsets per
+    micro-batch, and every read asks for at least as many tasks as the
+    cluster has cores, so a topic partition holding most of the records is
+    split over several tasks.  ``options`` override both.
+    """
     reader = spark.readStream if stream else spark.read
     r = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
          .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets))
-    for k, v in (options or {}).items():
+    defaults = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+    if stream:
+        defaults["maxOffsetsPerTrigger"] = str(MAX_OFFSETS_PER_TRIGGER)
+    for k, v in {**defaults, **(options or {})}.items():
         r = r.option(k, v)
     return _records(r.load())
 
