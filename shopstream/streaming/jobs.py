@@ -30,15 +30,18 @@ from shopstream.streaming.sinks import batch_folder_writer, start
 
 # ---- native aggregations ----
 
-def start_inventory_net(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None):
+def start_inventory_net(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None,
+                        compact_every: int | None = None):
     """Net stock per item, maintained continuously; each batch writes the changed items."""
     net = (moves.where(F.col("item").isNotNull() & F.col("type").isNotNull())
            .groupBy("item").agg(F.sum(signed_quantity(F.col("quantity"), F.col("type"))).alias("net_quantity")))
-    return start(net, "inventory_net", checkpoint, batch_folder_writer(out_dir), "update", trigger)
+    return start(net, "inventory_net", checkpoint,
+                 batch_folder_writer(out_dir, compact_every=compact_every, keys=["item"]), "update", trigger)
 
 
 def start_inventory_windows(moves: DataFrame, out_dir: str, checkpoint: str, size: str = "1 hour",
-                            slide: str | None = None, lateness: str = "0 seconds", trigger=None):
+                            slide: str | None = None, lateness: str = "0 seconds", trigger=None,
+                            compact_every: int | None = None):
     """Windowed net stock per item; rows behind the watermark are dropped."""
     timed = (moves.where(F.col("item").isNotNull() & F.col("type").isNotNull())
              .withColumn("event_ts", event_time(F.col("transaction_time"), F.col("record_ts")))
@@ -48,19 +51,27 @@ def start_inventory_windows(moves: DataFrame, out_dir: str, checkpoint: str, siz
               .agg(F.sum(signed_quantity(F.col("quantity"), F.col("type"))).alias("net_quantity"))
               .select("item", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "net_quantity"))
-    return start(totals, "inventory_windows", checkpoint, batch_folder_writer(out_dir), "update", trigger)
+    return start(totals, "inventory_windows", checkpoint,
+                 batch_folder_writer(out_dir, compact_every=compact_every, keys=["item", "window_start"]),
+                 "update", trigger)
 
 
-def start_feedback_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None):
+def start_feedback_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None,
+                          compact_every: int | None = None):
     """Good and bad word counts per location; each feedback row is counted once."""
     counts = feedback.location_counts(feedback.split_words(posts))
-    return start(counts, "feedback_counts", checkpoint, batch_folder_writer(out_dir), "update", trigger)
+    return start(counts, "feedback_counts", checkpoint,
+                 batch_folder_writer(out_dir, compact_every=compact_every, keys=["location", "sentiment"]),
+                 "update", trigger)
 
 
-def start_feedback_word_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None):
+def start_feedback_word_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None,
+                               compact_every: int | None = None):
     """Good and bad counts per word, maintained beside the per-location counts."""
     counts = feedback.word_counts(feedback.split_words(posts))
-    return start(counts, "feedback_word_counts", checkpoint, batch_folder_writer(out_dir), "update", trigger)
+    return start(counts, "feedback_word_counts", checkpoint,
+                 batch_folder_writer(out_dir, compact_every=compact_every, keys=["word", "sentiment"]),
+                 "update", trigger)
 
 
 def start_purchases_all(log: DataFrame, out_dir: str, checkpoint: str, lateness: str = "1 hour", trigger=None):
@@ -230,14 +241,16 @@ def _vote_state(key, chunks, state):
     yield pd.DataFrame({"item_name": list(deltas), "delta": list(deltas.values())})
 
 
-def start_flashsale_tally(vote_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None):
+def start_flashsale_tally(vote_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None,
+                          compact_every: int | None = None):
     """Each customer's current vote kept as state; a change emits -1 for the old item and
     +1 for the new one, summed per item (items that lose every voter stay at 0)."""
     rekeyed = votes.user_items(vote_stream)
     deltas = rekeyed.groupBy("key").applyInPandasWithState(
         _vote_state, "item_name string, delta long", "item string", "append", GroupStateTimeout.NoTimeout)
     tally = deltas.groupBy("item_name").agg(F.sum("delta").alias("vote_count"))
-    return start(tally, "flashsale_tally", checkpoint, batch_folder_writer(out_dir), "update", trigger)
+    return start(tally, "flashsale_tally", checkpoint,
+                 batch_folder_writer(out_dir, compact_every=compact_every, keys=["item_name"]), "update", trigger)
 
 
 def _preference_state(key, chunks, state):
@@ -371,11 +384,13 @@ def start_asof_offers(tagged: DataFrame, out_dir: str, checkpoint: str, kind: st
     return start(out, f"{kind}_asof_offers", checkpoint, batch_folder_writer(out_dir), "append", trigger)
 
 
-def start_inventory_gross(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None):
+def start_inventory_gross(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None,
+                          compact_every: int | None = None):
     """Gross quantity per item (type ignored), maintained continuously."""
     gross = (moves.where(F.col("item").isNotNull()).groupBy("item")
              .agg(F.sum(F.col("quantity").cast("long")).alias("total_quantity")))
-    return start(gross, "inventory_gross", checkpoint, batch_folder_writer(out_dir), "update", trigger)
+    return start(gross, "inventory_gross", checkpoint,
+                 batch_folder_writer(out_dir, compact_every=compact_every, keys=["item"]), "update", trigger)
 
 
 def start_promotions(log: DataFrame, out_dir: str, checkpoint: str, strict: bool = False,

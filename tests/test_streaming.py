@@ -273,3 +273,17 @@ def test_jobs_compact_their_own_output_as_they_run(spark):
     want = sorted((r.seq, r.average_rating, tuple(sorted(r.rating_map.items())))
                   for r in ratings.rating_histograms(spark.createDataFrame(rows, schema)).collect())
     assert got == want
+
+
+def test_tally_compacted_by_the_job_keeps_retractions(spark):
+    feed = Feed(spark, "seq long, record_ts timestamp, customer_id string, item_name string")
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    start = lambda s, o, c: jobs.start_flashsale_tally(s, o, c, NOW, compact_every=1)
+    feed.add([(1, None, "u1", "a"), (2, None, "u2", "a")])
+    feed.add([(3, None, "u1", "b")])
+    _run(start, feed, out, ckpt)
+    feed.add([(4, None, "u2", "b"), (5, None, "u3", "c")])
+    last = _last_batch(start, feed, out, ckpt)
+    assert latest_snapshot(spark, out) == last
+    got = {r.item_name: r.vote_count for r in read_current(spark, out, ["item_name"]).collect()}
+    assert got == {"a": 0, "b": 2, "c": 1}
