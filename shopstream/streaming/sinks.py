@@ -5,8 +5,10 @@ pile up one folder per commit, so ``compact_batches`` folds the committed
 batches up to a given id into ``out_dir/snapshot=<id>``: the latest row per
 key for update outputs, every row for append outputs.  Each compaction starts
 from the previous snapshot, so its cost follows the new batches, not the
-whole history.  ``read_current`` reads the newest snapshot plus the batches
-after it; older batch folders are pruned by their ``batch`` value and may be
+whole history.  A snapshot counts only once its one-row marker under
+``out_dir/compacted`` is written, after the snapshot itself, so a snapshot
+whose write died part-way is never read.  ``read_current`` reads the newest
+snapshot plus the batches after it; older batch folders are pruned by their ``batch`` value and may be
 removed by the store's retention policy (this module never deletes them).
 """
 
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 BATCH = "batch"
 SNAPSHOT = "snapshot"
+MARKERS = "compacted"
 COMMIT_INTERVAL = "3 seconds"
 
 
@@ -66,16 +69,12 @@ def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
-    """The highest batch id folded into a snapshot of ``out_dir``, or None.
-
-    Only the partition column is selected, so the scan reads file footers,
-    not row data.
-    """
+    """The highest batch id folded into a finished snapshot of ``out_dir``, or None."""
     try:
-        snaps = spark.read.option("basePath", out_dir).parquet(f"{out_dir.rstrip('/')}/{SNAPSHOT}=*")
+        marks = spark.read.parquet(f"{out_dir.rstrip('/')}/{MARKERS}")
     except AnalysisException:
         return None
-    return snaps.agg(F.max(SNAPSHOT)).first()[0]
+    return marks.agg(F.max("snapshot_batch")).first()[0]
 
 
 def read_current(spark: SparkSession, out_dir: str, keys: list[str] | None = None,
@@ -118,6 +117,8 @@ def compact_batches(spark: SparkSession, out_dir: str, upto_batch: int, keys: li
     path = f"{root}/{SNAPSHOT}={upto_batch:012d}"
     writer = read_current(spark, out_dir, keys, order, upto_batch).write.mode("overwrite")
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    (spark.range(1).select(F.lit(upto_batch).cast("long").alias("snapshot_batch")).coalesce(1)
+     .write.mode("overwrite").parquet(f"{root}/{MARKERS}/{SNAPSHOT}={upto_batch:012d}"))
     return path
 
 

@@ -226,10 +226,15 @@ def test_compacted_updates_read_the_same_as_every_batch(spark):
     second = _last_batch(start, feed, out, ckpt)
     compact_batches(spark, out, first, keys=["item_name"])
     assert latest_snapshot(spark, out) == first
+    # a snapshot whose write died before its marker is never read
+    spark.createDataFrame([("a", 99, 7)], "item_name string, vote_count long, batch int") \
+        .write.parquet(f"{out}/snapshot={second:012d}")
+    assert latest_snapshot(spark, out) == first
     # votes move between items after the snapshot, and again after a second one
     assert _rows(read_current(spark, out, ["item_name"])) == _rows(
         latest_update(read_batches(spark, out), ["item_name"], ["batch"]))
     compact_batches(spark, out, second, keys=["item_name"])
+    assert latest_snapshot(spark, out) == second
     feed.add([(5, None, "u2", "b"), (6, None, "u1", "a")])
     _last_batch(start, feed, out, ckpt)
     want = latest_update(read_batches(spark, out), ["item_name"], ["batch"])
