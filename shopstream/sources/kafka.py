@@ -1,6 +1,6 @@
 """Kafka topics as record DataFrames (needs the spark-sql-kafka connector on the classpath).
 
-Records come out with the row contract the pipelines use: ``record_key`` and
+Records come out in the row layout the pipelines use: ``record_key`` and
 ``value`` as strings, ``record_ts`` from the broker timestamp, and
 ``topic``/``partition``/``offset`` kept, so (topic, partition, offset)
 identifies a record and ``offset`` orders arrival within one partition.
