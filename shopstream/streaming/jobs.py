@@ -74,27 +74,30 @@ def start_feedback_word_counts(posts: DataFrame, out_dir: str, checkpoint: str,
                  "update", trigger)
 
 
-def start_purchases_all(log: DataFrame, out_dir: str, checkpoint: str, lateness: str = "1 hour", trigger=None):
+def start_purchases_all(log: DataFrame, out_dir: str, checkpoint: str, lateness: str = "1 hour", trigger=None,
+                        compact_every: int | None = None):
     """Mobile and web purchases merged; copies of a record dropped across increments."""
     merged = (log.where(F.col("topic").isin("customer-purchase-mobile", "customer-purchase-web"))
               .withWatermark("record_ts", lateness)
               .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
               .select("topic", "partition", "offset", "record_ts", F.col("record_key").alias("key"), "value"))
-    return start(merged, "purchases_all", checkpoint, batch_folder_writer(out_dir), "append", trigger)
+    return start(merged, "purchases_all", checkpoint, batch_folder_writer(out_dir, compact_every=compact_every),
+                 "append", trigger)
 
 
 # ---- per-batch multi-output jobs ----
 
 def start_order_routing(order_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                        alerts_dir: str | None = None):
+                        alerts_dir: str | None = None, compact_every: int | None = None):
     """Masking, routing, rewards, storage and fraud from one read of each increment,
     written in one job per increment (all outputs or none).  The fraud alert table
     (masked suspect orders) goes to ``alerts_dir``, also one folder per increment."""
     routed_writer = batch_folder_writer(out_dir, partition_by="output",
                                         transform=lambda b, _: orders.routed_with_fraud(orders.mask_orders(b)),
-                                        persist=False)
+                                        persist=False, compact_every=compact_every)
     alert_writer = batch_folder_writer(alerts_dir or f"{out_dir.rstrip('/')}-fraud-alerts",
-                                       transform=lambda b, _: orders.fraud_alerts(orders.mask_orders(b)), persist=False)
+                                       transform=lambda b, _: orders.fraud_alerts(orders.mask_orders(b)), persist=False,
+                                       compact_every=compact_every)
 
     def write(batch, batch_id):
         batch = batch.persist()
@@ -106,7 +109,8 @@ def start_order_routing(order_stream: DataFrame, out_dir: str, checkpoint: str,
     return start(order_stream, "order_routing", checkpoint, write, "append", trigger)
 
 
-def start_ingest(requests: DataFrame, out_dir: str, checkpoint: str, lateness: str = "1 day", trigger=None):
+def start_ingest(requests: DataFrame, out_dir: str, checkpoint: str, lateness: str = "1 day", trigger=None,
+                 compact_every: int | None = None):
     """Requests normalised into topic messages; replayed ids dropped across increments;
     rejects written beside them."""
     unique = requests.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
@@ -118,7 +122,8 @@ def start_ingest(requests: DataFrame, out_dir: str, checkpoint: str, lateness: s
             F.to_json(F.struct("body", "reason")).alias("value"), F.lit("reject").alias("kind"))
         return msgs.unionByName(rejects)
     return start(unique, "ingest", checkpoint,
-                 batch_folder_writer(out_dir, partition_by="kind", transform=publish), "append", trigger)
+                 batch_folder_writer(out_dir, partition_by="kind", transform=publish, compact_every=compact_every),
+                 "append", trigger)
 
 
 def start_offer_lookup(purchases: DataFrame, users_dir: str, out_dir: str, checkpoint: str,
@@ -182,14 +187,16 @@ def _average_state(key, chunks, state):
                         "total": total, "n": n})
 
 
-def start_rating_average(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None):
+def start_rating_average(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None,
+                         compact_every: int | None = None):
     """Running mean rating per location, one row per feedback row; the state is (sum, count)."""
     rows = posts.where(F.col("location").isNotNull()).select("seq", "record_key", "location", "rating")
     walked = rows.groupBy("location").applyInPandasWithState(
         _average_state, AVG_OUT, "total long, n long", "append", GroupStateTimeout.NoTimeout)
     out = walked.select("seq", "key", "location",
                         round_half_up_1(F.col("total") / F.col("n")).alias("average_rating"))
-    return start(out, "rating_average", checkpoint, batch_folder_writer(out_dir), "append", trigger)
+    return start(out, "rating_average", checkpoint, batch_folder_writer(out_dir, compact_every=compact_every),
+                 "append", trigger)
 
 
 HIST_OUT = "seq long, key_ string, carry_0 string, total long, n long, values array<int>, counts array<long>"
@@ -264,7 +271,8 @@ def _preference_state(key, chunks, state):
                         "cart_keys": [ck], "cart_vals": [[maps["cart"][k] for k in ck]]})
 
 
-def start_customer_preferences(events: DataFrame, out_dir: str, checkpoint: str, trigger=None):
+def start_customer_preferences(events: DataFrame, out_dir: str, checkpoint: str, trigger=None,
+                               compact_every: int | None = None):
     """Per-customer item maps kept as state; every increment emits the touched customers' maps."""
     counted = preferences.counted_rows(events).withColumn(
         "item_time", F.date_format("item_time", "yyyy-MM-dd'T'HH:mm:ss"))
@@ -274,7 +282,8 @@ def start_customer_preferences(events: DataFrame, out_dir: str, checkpoint: str,
         "maps string", "append", GroupStateTimeout.NoTimeout)
     out = maps.select("customer_id", F.map_from_arrays("wish_keys", "wish_vals").alias("wish_list_items"),
                       F.map_from_arrays("cart_keys", "cart_vals").alias("shopping_cart_items"))
-    return start(out, "customer_preferences", checkpoint, batch_folder_writer(out_dir), "append", trigger)
+    return start(out, "customer_preferences", checkpoint,
+                 batch_folder_writer(out_dir, compact_every=compact_every, keys=["customer_id"]), "append", trigger)
 
 
 def _design_state(key, chunks, state):
@@ -364,7 +373,7 @@ def _asof_state(kind: str, keep_missing: bool):
 
 
 def start_asof_offers(tagged: DataFrame, out_dir: str, checkpoint: str, kind: str = "premium",
-                      keep_missing: bool = False, trigger=None):
+                      keep_missing: bool = False, trigger=None, compact_every: int | None = None):
     """Offers from one log of user changes and purchases (column ``side`` is ``user`` or
     ``purchase``), each purchase seeing its user as they stood just before it.
 
@@ -381,7 +390,8 @@ def start_asof_offers(tagged: DataFrame, out_dir: str, checkpoint: str, kind: st
     value_name, number_name = ("level", "purchase_number") if kind == "premium" else ("duration",
                                                                                      "subscription_number")
     out = offers.select("seq", "username", F.col("value").alias(value_name), F.col("number").alias(number_name))
-    return start(out, f"{kind}_asof_offers", checkpoint, batch_folder_writer(out_dir), "append", trigger)
+    return start(out, f"{kind}_asof_offers", checkpoint, batch_folder_writer(out_dir, compact_every=compact_every),
+                 "append", trigger)
 
 
 def start_inventory_gross(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None,
@@ -394,7 +404,7 @@ def start_inventory_gross(moves: DataFrame, out_dir: str, checkpoint: str, trigg
 
 
 def start_promotions(log: DataFrame, out_dir: str, checkpoint: str, strict: bool = False,
-                     lateness: str = "1 hour", trigger=None):
+                     lateness: str = "1 hour", trigger=None, compact_every: int | None = None):
     """Promotion codes upper-cased and re-encoded continuously; replayed copies of a record
     are dropped across increments and undecodable records go to rejects beside them."""
     unique = (log.where(F.col("topic") == "promotion").withWatermark("record_ts", lateness)
@@ -406,7 +416,8 @@ def start_promotions(log: DataFrame, out_dir: str, checkpoint: str, strict: bool
                 .unionByName(rejects.withColumn("promotion_code", F.lit(None).cast("string"))
                              .withColumn("kind", F.lit("reject"))))
     return start(unique, "promotions", checkpoint,
-                 batch_folder_writer(out_dir, partition_by="kind", transform=rewrite), "append", trigger)
+                 batch_folder_writer(out_dir, partition_by="kind", transform=rewrite, compact_every=compact_every),
+                 "append", trigger)
 
 
 # ---- eager order-payment join from one tagged log ----
@@ -472,7 +483,8 @@ def _eager_state(how: str, within_us: int):
 
 
 def start_order_payment_eager(tagged: DataFrame, out_dir: str, checkpoint: str, how: str = "left",
-                              lateness: str = "8 hours", within_seconds: int = 3600, trigger=None):
+                              lateness: str = "8 hours", within_seconds: int = 3600, trigger=None,
+                              compact_every: int | None = None):
     """Eager left or outer order-payment join over one log of orders and payments
     (``side`` is ``order`` or ``payment``): a row with no earlier partner emits a padded
     row at once, and every pair is emitted when its later row arrives.  Held rows expire
@@ -486,4 +498,5 @@ def start_order_payment_eager(tagged: DataFrame, out_dir: str, checkpoint: str,
     joined = rows.groupBy("online_order_number").applyInPandasWithState(
         _eager_state(how, within_seconds * 1_000_000), EAGER_OUT, "held string", "append",
         GroupStateTimeout.EventTimeTimeout)
-    return start(joined, f"order_payment_eager_{how}", checkpoint, batch_folder_writer(out_dir), "append", trigger)
+    return start(joined, f"order_payment_eager_{how}", checkpoint,
+                 batch_folder_writer(out_dir, compact_every=compact_every), "append", trigger)
