@@ -24,7 +24,7 @@ from shopstream.operators.histogram import _walk_batch
 from shopstream.operators.running import RANGE
 from shopstream.operators.store import read_stored, versions
 from shopstream.operators.windows import event_time
-from shopstream.plans import feedback, ingest, orders, preferences, promotions, tiers, votes
+from shopstream.plans import feedback, ingest, inventory, orders, preferences, promotions, tiers, votes
 from shopstream.streaming.sinks import batch_folder_writer, start
 
 
@@ -199,6 +199,28 @@ def start_rating_average(posts: DataFrame, out_dir: str, checkpoint: str, trigge
                  "append", trigger)
 
 
+NET_OUT = "seq long, item string, net_quantity long"
+
+
+def _net_state(key, chunks, state):
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+    net0 = state.get[0] if state.exists else 0
+    net = rows["signed_quantity"].astype("int64").cumsum() + net0
+    state.update((int(net.iat[-1]),))
+    yield pd.DataFrame({"seq": rows["seq"], "item": key[0], "net_quantity": net})
+
+
+def start_inventory_net_updates(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None,
+                                compact_every: int | None = None):
+    """The item's running net stock after each movement, one row per movement; the
+    state is the item's net so far."""
+    signed = inventory.signed_moves(moves).select("seq", "item", "signed_quantity")
+    out = signed.groupBy("item").applyInPandasWithState(
+        _net_state, NET_OUT, "net long", "append", GroupStateTimeout.NoTimeout)
+    return start(out, "inventory_net_updates", checkpoint,
+                 batch_folder_writer(out_dir, compact_every=compact_every), "append", trigger)
+
+
 HIST_OUT = "seq long, key_ string, carry_0 string, total long, n long, values array<int>, counts array<long>"
 
 

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.plans import ratings, votes
+from shopstream.plans import inventory, ratings, votes
 from shopstream.sources.tables import stream_table
 from shopstream.streaming import jobs
 from shopstream.streaming.sinks import compact_batches, latest_snapshot, latest_update, read_batches, read_current
@@ -292,3 +292,25 @@ def test_tally_compacted_by_the_job_keeps_retractions(spark):
     assert latest_snapshot(spark, out) == last
     got = {r.item_name: r.vote_count for r in read_current(spark, out, ["item_name"]).collect()}
     assert got == {"a": 0, "b": 2, "c": 1}
+
+
+
+def test_net_updates_stream_equals_batch(spark):
+    schema = ("seq long, record_ts timestamp, record_key string, item string, location string, quantity long, "
+              "type string, transaction_time timestamp")
+    feed = Feed(spark, schema)
+    # lower-case ADD counts as an addition, any other type subtracts; null item or type is skipped
+    rows = [(2, None, "k", "a", "x", 5, "ADD", None), (1, None, "k", "a", "x", 3, "add", None),
+            (3, None, "k", "b", "x", 4, "REMOVE", None), (4, None, "k", None, "x", 9, "ADD", None),
+            (5, None, "k", "a", "x", 10, "DAMAGED", None), (6, None, "k", "b", "x", 1, None, None),
+            (7, None, "k", "b", "x", 2, "ADD", None)]
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    start = lambda s, o, c: jobs.start_inventory_net_updates(s, o, c, NOW)
+    feed.add(rows[:3])
+    _run(start, feed, out, ckpt)
+    feed.add(rows[3:])
+    _run(start, feed, out, ckpt)
+    streamed = sorted(tuple(r) for r in read_batches(spark, out).select("seq", "item", "net_quantity").collect())
+    batch = sorted(tuple(r) for r in inventory.net_updates(
+        inventory.signed_moves(spark.createDataFrame(rows, schema))).collect())
+    assert streamed == batch == [(1, "a", 3), (2, "a", 8), (3, "b", -4), (5, "a", -2), (7, "b", -2)]
