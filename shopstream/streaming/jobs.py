@@ -65,6 +65,15 @@ def start_feedback_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigg
                  "update", trigger)
 
 
+def start_feedback_split(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None,
+                         compact_every: int | None = None):
+    """(location, word) rows routed to the good and bad outputs (``sentiment`` partitions)."""
+    split = feedback.split_words(posts)
+    return start(split, "feedback_split", checkpoint,
+                 batch_folder_writer(out_dir, partition_by="sentiment", compact_every=compact_every),
+                 "append", trigger)
+
+
 def start_feedback_word_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None,
                                compact_every: int | None = None):
     """Good and bad counts per word, maintained beside the per-location counts."""
