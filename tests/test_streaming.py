@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.plans import inventory, ratings, votes
+from shopstream.plans import feedback, inventory, ratings, votes
 from shopstream.sources.tables import stream_table
 from shopstream.streaming import jobs
 from shopstream.streaming.sinks import compact_batches, latest_snapshot, latest_update, read_batches, read_current
@@ -314,3 +314,25 @@ def test_net_updates_stream_equals_batch(spark):
     batch = sorted(tuple(r) for r in inventory.net_updates(
         inventory.signed_moves(spark.createDataFrame(rows, schema))).collect())
     assert streamed == batch == [(1, "a", 3), (2, "a", 8), (3, "b", -4), (5, "a", -2), (7, "b", -2)]
+
+
+
+def test_feedback_split_stream_equals_batch(spark):
+    schema = "seq long, record_ts timestamp, record_key string, feedback string, location string, rating int"
+    feed = Feed(spark, schema)
+    # made-up feedback texts: punctuation joins words, repeats count once per record
+    rows = [(1, None, "k1", "Good, good and HAPPY!", "L", 5), (2, None, "k2", "good-bad; sad", "M", 1),
+            (3, None, "k3", "angry but helpful", None, 3), (4, None, "k4", None, "L", 2)]
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    start = lambda s, o, c: jobs.start_feedback_split(s, o, c, NOW, compact_every=1)
+    feed.add(rows[:2])
+    _run(start, feed, out, ckpt)
+    feed.add(rows[2:])
+    _run(start, feed, out, ckpt)
+    cols = ["seq", "key", "word", "sentiment"]
+    streamed = sorted((tuple(r) for r in read_current(spark, out).select(*cols).collect()), key=repr)
+    batch = sorted((tuple(r) for r in feedback.split_words(spark.createDataFrame(rows, schema)).select(*cols)
+                    .collect()), key=repr)
+    assert streamed == batch
+    assert sorted((r[0], r[2]) for r in streamed) == [(1, "good"), (1, "happy"), (2, "sad"), (3, "angry"),
+                                                     (3, "helpful")]
