@@ -435,18 +435,28 @@ def start_inventory_gross(moves: DataFrame, out_dir: str, checkpoint: str, trigg
 
 
 def start_promotions(log: DataFrame, out_dir: str, checkpoint: str, strict: bool = False,
-                     lateness: str = "1 hour", trigger=None, compact_every: int | None = None):
-    """Promotion codes upper-cased and re-encoded continuously; replayed copies of a record
-    are dropped across increments and undecodable records go to rejects beside them."""
+                     lateness: str = "1 hour", trigger=None, compact_every: int | None = None,
+                     mode: str = "typed"):
+    """Promotion codes upper-cased continuously; replayed copies of a record are dropped
+    across increments.  ``mode`` is ``typed`` (decode, upper-case the code, encode;
+    undecodable records go to rejects beside them, ``strict`` also rejects unknown
+    fields), ``raw`` (the whole text upper-cased) or ``lenient`` (only the code
+    upper-cased; any record that fails becomes an empty string)."""
     unique = (log.where(F.col("topic") == "promotion").withWatermark("record_ts", lateness)
               .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
 
     def rewrite(batch, _):
+        if mode == "raw":
+            return promotions.upper_raw(batch).withColumn("kind", F.lit("promotion"))
+        if mode == "lenient":
+            return promotions.upper_lenient(batch).withColumn("kind", F.lit("promotion"))
         ok, rejects = promotions.upper_typed(batch, strict)
         return (ok.withColumn("reason", F.lit(None).cast("string")).withColumn("kind", F.lit("promotion"))
                 .unionByName(rejects.withColumn("promotion_code", F.lit(None).cast("string"))
                              .withColumn("kind", F.lit("reject"))))
-    return start(unique, "promotions", checkpoint,
+    if mode not in ("typed", "raw", "lenient"):
+        raise ValueError(mode)
+    return start(unique, f"promotions_{mode}", checkpoint,
                  batch_folder_writer(out_dir, partition_by="kind", transform=rewrite, compact_every=compact_every),
                  "append", trigger)
 

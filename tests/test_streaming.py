@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.plans import feedback, inventory, ratings, votes
+from shopstream.plans import feedback, inventory, promotions, ratings, votes
 from shopstream.sources.tables import stream_table
 from shopstream.streaming import jobs
 from shopstream.streaming.sinks import compact_batches, latest_snapshot, latest_update, read_batches, read_current
@@ -336,3 +336,28 @@ def test_feedback_split_stream_equals_batch(spark):
     assert streamed == batch
     assert sorted((r[0], r[2]) for r in streamed) == [(1, "good"), (1, "happy"), (2, "sad"), (3, "angry"),
                                                      (3, "helpful")]
+
+
+
+def test_promotion_streams_equal_batch_for_every_mode(spark):
+    schema = "topic string, partition int, offset long, record_ts timestamp, record_key string, value string"
+    t = dt.datetime(2026, 3, 2, 10)
+    # made-up promotion records: valid, an extra field, broken JSON, a replayed copy
+    rows = [("promotion", 0, 1, t, "p1", '{"promotionCode":"spring10"}'),
+            ("promotion", 0, 2, t, "p2", '{"promotionCode":"x","note":"y"}'),
+            ("promotion", 0, 3, t, None, '{"promotionCode":'),
+            ("order", 0, 9, t, "o", "{}")]
+    batch_in = spark.createDataFrame(rows, schema).where("topic = 'promotion'")
+    want = {"raw": promotions.upper_raw(batch_in), "lenient": promotions.upper_lenient(batch_in)}
+    for mode, expected in want.items():
+        feed = Feed(spark, schema)
+        out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+        start = lambda s, o, c: jobs.start_promotions(s, o, c, trigger=NOW, mode=mode)
+        feed.add(rows[:2])
+        _run(start, feed, out, ckpt)
+        feed.add([rows[0], *rows[2:]])
+        _run(start, feed, out, ckpt)
+        cols = ["partition", "offset", "key", "value"]
+        got = sorted((tuple(r) for r in read_batches(spark, out).select(*cols).collect()), key=repr)
+        assert got == sorted((tuple(r) for r in expected.select(*cols).collect()), key=repr), mode
+        assert len(got) == 3, mode
