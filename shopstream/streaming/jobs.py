@@ -39,6 +39,13 @@ def start_inventory_net(moves: DataFrame, out_dir: str, checkpoint: str, trigger
                  batch_folder_writer(out_dir, compact_every=compact_every, keys=["item"]), "update", trigger)
 
 
+def start_inventory_event_time(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None,
+                               compact_every: int | None = None):
+    """Movements passed through unchanged, restamped with their event time."""
+    return start(inventory.restamped(moves), "inventory_event_time", checkpoint,
+                 batch_folder_writer(out_dir, compact_every=compact_every), "append", trigger)
+
+
 def start_inventory_windows(moves: DataFrame, out_dir: str, checkpoint: str, size: str = "1 hour",
                             slide: str | None = None, lateness: str = "0 seconds", trigger=None,
                             compact_every: int | None = None):
