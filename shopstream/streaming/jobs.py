@@ -103,6 +103,13 @@ def start_purchases_all(log: DataFrame, out_dir: str, checkpoint: str, lateness:
 
 # ---- per-batch multi-output jobs ----
 
+def start_order_mask(order_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None,
+                     compact_every: int | None = None):
+    """Every order published with the first 12-digit run of its card number masked."""
+    return start(orders.mask_orders(order_stream), "order_mask", checkpoint,
+                 batch_folder_writer(out_dir, compact_every=compact_every), "append", trigger)
+
+
 def start_order_routing(order_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None,
                         alerts_dir: str | None = None, compact_every: int | None = None):
     """Masking, routing, rewards, storage and fraud from one read of each increment,
