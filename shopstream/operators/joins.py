@@ -38,11 +38,29 @@ def asof_latest(events: DataFrame, table: DataFrame, key: str, value_cols: list[
     return out.where("_is_event").drop(ASOF, "_is_event").withColumnRenamed("_seen", ASOF)
 
 
+# Most snapshot rows a requested broadcast may replicate to every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(snapshot: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when the snapshot holds at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check is a bound, not a cap on
+    the joined result."""
+    return snapshot.limit(max_rows + 1).count() <= max_rows
+
+
 def lookup(events: DataFrame, snapshot: DataFrame, key: str, how: str = "inner",
-           broadcast: bool = False) -> DataFrame:
-    """Equi-join against a snapshot table.  ``broadcast`` forces replication and
-    must only be used when the snapshot's size is known to be small."""
-    side = F.broadcast(snapshot) if broadcast else snapshot
+           broadcast: bool = False, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Equi-join against a snapshot table.
+
+    ``broadcast`` asks for replication of the snapshot; it is honoured only when
+    the snapshot has at most ``max_broadcast_rows`` rows, otherwise the join
+    stays a shuffle join (which adaptive execution may still broadcast when the
+    measured size turns out small)."""
+    side = snapshot
+    if broadcast and fits_broadcast(snapshot, max_broadcast_rows):
+        side = F.broadcast(snapshot)
     return events.join(side, key, how)
 
 

@@ -47,3 +47,17 @@ def test_small_ranges(spark, odd_dir):
     p, u = tiers._premium_inputs(spark, odd_dir)
     assert_same(tiers.premium_asof(p, u, keep_missing=True, rows_per_range=3), duck(odd_dir),
                 tiers.PREMIUM_LEFT_SQL)
+
+
+def test_requested_broadcast_respects_the_row_bound(spark):
+    from shopstream.operators.joins import fits_broadcast, lookup
+    events = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b"), (4, None)], "seq long, username string")
+    snap = spark.createDataFrame([("a", "Gold"), ("b", "Diamond"), ("c", "Gold")], "username string, level string")
+    assert fits_broadcast(snap, 3) and not fits_broadcast(snap, 2)
+    small = lookup(events, snap, "username", broadcast=True, max_broadcast_rows=3)
+    over = lookup(events, snap, "username", broadcast=True, max_broadcast_rows=2)
+    want = [(1, "a", "Gold"), (2, "b", "Diamond"), (3, "b", "Diamond")]
+    for df in (small, over):
+        assert sorted(tuple(r) for r in df.select("seq", "username", "level").collect()) == want
+    assert "ResolvedHint (strategy=broadcast)" in small._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" not in over._jdf.queryExecution().analyzed().toString()
