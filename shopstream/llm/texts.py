@@ -37,13 +37,13 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def chunks(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive slices of a text column of about CHUNK_BYTES each, with the row each starts at; null is empty."""
+def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive slices of a text column of about `size` bytes each, with the row each starts at; null is empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     at = 0
     while at < len(column):
-        upto = max(at + 1, int(np.searchsorted(ends, ends[at] + CHUNK_BYTES, "right")) - 1)
+        upto = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
         yield at, column.slice(at, upto - at)
         at = upto
 
@@ -55,7 +55,7 @@ def as_texts(column: pa.Array) -> Texts:
 
 
 def map_texts(docs: DataFrame, function: Callable[[pa.Array], Sequence[pa.Array]], fields: str,
-              text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+              text: str = "text", keep: Sequence[str] | None = None, size: int = CHUNK_BYTES) -> DataFrame:
     """Columns `keep` of docs (all by default) with the columns `fields` that `function` makes of a slice of texts.
 
     A column of docs that has the name of a new one gives way to it. Null texts reach the function as empty ones.
@@ -68,7 +68,7 @@ def map_texts(docs: DataFrame, function: Callable[[pa.Array], Sequence[pa.Array]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, part in chunks(batch.column(len(keep))):
+            for at, part in chunks(batch.column(len(keep)), size):
                 own = [batch.column(i).slice(at, len(part)) for i in range(len(keep))]
                 yield pa.RecordBatch.from_arrays([*own, *function(part)], names=out.names)
 
