@@ -23,7 +23,7 @@ MARK = "▁"
 #: Words of more characters are encoded one by one.
 SHORT = 48
 #: Bytes of text encoded at once.
-BATCH = 1 << 20
+BATCH = 1 << 22
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,6 +76,7 @@ class Transducer:
         self.longest = max(map(len, self.ids))
         #: No piece goes on into the next word, so each word has its own shortest path.
         self.by_word = not any(MARK in piece.lstrip(MARK) for piece in self.ids)
+        self.lone = np.array([i < 128 and i != 0x20 and not any(chr(i) in p for p in self.ids) for i in range(256)]) if self.byte_fallback else np.zeros(256, bool)
         self.unknown_weight = 10 - min(self.scores.values())
         self.grown: dict[str, tuple[list, list]] = {}
         self.table: _Table | None = None
@@ -176,17 +177,17 @@ class Transducer:
             begin = starts[:np.searchsorted(-lengths, -end, "right")]
             best, chosen, size = np.full(len(begin), np.inf), np.full(len(begin), -1), np.ones(len(begin), np.int64)
             for n in range(min(end, self.longest), 0, -1):
-                at = begin + end - n
-                piece = pieces[n - 1, at]
-                before = last[at - 1] if end > n else np.full(len(at), -1)
-                total = (weights[at - 1] if end > n else 0) + np.where(piece >= 0, table.weights[piece], self.unknown_weight if n == 1 else np.inf)
-                new = np.flatnonzero(total < best)
-                if self.bpe and len(new):
-                    checked = (before[new] >= 0) & (piece[new] >= 0)
-                    allowed = np.ones(len(new), bool)
-                    allowed[checked] = table.may_follow(before[new[checked]], piece[new[checked]])
-                    new = new[allowed]
-                best[new], chosen[new], size[new] = total[new], piece[new], n
+                piece = pieces[n - 1].take(begin + end - n)
+                new = np.flatnonzero(piece >= 0) if n > 1 else np.arange(len(begin))
+                piece, at = piece[new], begin[new] + end - n
+                total = np.where(piece >= 0, table.weights[piece], self.unknown_weight) + (weights[at - 1] if end > n else 0)
+                better = total < best[new]
+                if self.bpe and end > n:
+                    before = last[at - 1]
+                    checked = np.flatnonzero(better & (before >= 0) & (piece >= 0))
+                    better[checked] = table.may_follow(before[checked], piece[checked])
+                new, total, piece = new[better], total[better], piece[better]
+                best[new], chosen[new], size[new] = total, piece, n
             # What ends with a character is kept at the character.
             weights[begin + end - 1], last[begin + end - 1], step[begin + end - 1] = best, chosen, size
 
@@ -199,6 +200,10 @@ class Transducer:
         of, at, piece = np.concatenate(steps, axis=1) if steps else np.zeros((3, 0), np.int64)
         order = np.argsort(at)
         of, at, found = of[order], at[order], [piece[order]]
+        if self.byte_fallback:
+            single = np.flatnonzero(found[0] < 0)
+            single = single[letters[at[single]] < 128]
+            found[0][single] = np.array(self.bytes)[letters[at[single]].astype(np.int64)]
         special = {}
         for i in np.flatnonzero(sizes > SHORT):
             special[int(i)] = self.ids_of(self.shortest_path(whole[first[i]:first[i + 1]]))
@@ -240,6 +245,10 @@ class Transducer:
             blank = data == 0x20
             starts[:-1] = blank
             starts[1:-1] &= ~blank[:-1]
+            # Nor does a piece take in a character that has none, such as a line's end.
+            lone = self.lone[data]
+            starts[:-1] |= lone
+            starts[1:] |= lone
         starts[offsets] = True
         starts = np.flatnonzero(starts[:-1])
         edges = np.append(starts, len(data))
@@ -318,7 +327,7 @@ class _Table:
 
     def match(self, letters: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The piece of n + 1 characters (row) that begins at each character (column) and stays before `ends`; -1: none."""
-        out = np.full((self.longest, len(letters)), -1, np.int64)
+        out = np.full((self.longest, len(letters)), -1, np.int32)
         at, keys = np.arange(len(letters)), np.zeros(len(letters), np.uint64)
         for n in range(self.longest):
             inside = at + n < ends[at]
