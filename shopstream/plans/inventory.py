@@ -15,7 +15,7 @@ from shopstream.functions.numeric import signed_quantity
 from shopstream.operators.running import Prefix, running
 from shopstream.operators.windows import event_time, split_late
 from shopstream.sources.tables import read_table
-from shopstream.sources.topics import print_labelled, write_topic
+from shopstream.sources.topics import write_labelled, write_topic
 
 HOUR = "1 hour"
 HOP = "20 minutes"
@@ -127,13 +127,13 @@ def inventory_total_export(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                    long_bytes(F.col("net_quantity")).alias("value"))
 
 
-def run_inventory(spark: SparkSession, tables_dir: str, out_dir: str, print_rows: int = 20) -> None:
+def run_inventory(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     write_topic(inventory_net(spark, tables_dir), out_dir, "inventory-total-one")
     write_topic(inventory_event_time(spark, tables_dir), out_dir, "inventory-three")
     write_topic(inventory_tumbling(spark, tables_dir), out_dir, "inventory-tumbling")
     hopping = inventory_hopping(spark, tables_dir)
     write_topic(hopping, out_dir, "inventory-hopping")
-    print_labelled(hopping, "hopping", print_rows)
+    write_labelled(hopping, out_dir, "hopping")
 
 
 # ---- DuckDB statements of the same results, used by the tests ----

@@ -14,7 +14,7 @@ from shopstream.functions.codec import fits_int, int_bytes, utf8
 from shopstream.functions.numeric import amount, is_cheap, is_large
 from shopstream.functions.text import base64_text, initial_code, mask_card, starts_with_exact, starts_with_ignore_case
 from shopstream.sources.tables import read_table
-from shopstream.sources.topics import print_labelled, write_routed, write_topic
+from shopstream.sources.topics import write_labelled, write_routed, write_topic
 
 ORDER_COLUMNS = ["seq", "record_key", "credit_card_number", "item_name", "order_date_time",
                  "order_location", "order_number", "price", "quantity"]
@@ -174,10 +174,10 @@ def fraud_amount_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- jobs: write the topics ----
 
-def run_order_mask(spark: SparkSession, tables_dir: str, out_dir: str, print_rows: int = 20) -> None:
+def run_order_mask(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     masked = order_mask(spark, tables_dir)
     write_topic(masked, out_dir, "order-masked")
-    print_labelled(masked, "masked", print_rows)
+    write_labelled(masked, out_dir, "masked")
 
 
 def audited(routed: DataFrame, name: str = "fraud-audit"):

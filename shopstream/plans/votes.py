@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators.running import Prefix, running
 from shopstream.sources.tables import read_table
-from shopstream.sources.topics import print_labelled, write_topic
+from shopstream.sources.topics import write_labelled, write_topic
 
 SALE_START = dt.time(16, 30)
 SALE_END = dt.time(17, 30)
@@ -44,11 +44,10 @@ def tally(rekeyed: DataFrame) -> DataFrame:
 
 
 def sale_window(votes: DataFrame, day: str, start: dt.time = SALE_START, end: dt.time = SALE_END) -> DataFrame:
-    """Votes whose arrival time, truncated to milliseconds, lies in [day start, day end]."""
+    """Votes that arrive, to the millisecond, in [day start, day end] UTC."""
     d = dt.date.fromisoformat(day)
-    lo, hi = dt.datetime.combine(d, start), dt.datetime.combine(d, end)
-    ts = F.date_trunc("millisecond", F.col("record_ts"))
-    return votes.where(ts.between(F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")))
+    lo, hi = (dt.datetime.combine(d, t, dt.timezone.utc) for t in (start, end))
+    return votes.where((F.col("record_ts") >= F.lit(lo)) & (F.col("record_ts") < F.lit(hi + dt.timedelta(milliseconds=1))))
 
 
 def flashsale_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,14 +115,14 @@ def web_design_vote_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vote_counts(read_design_votes(spark, tables_dir))
 
 
-def run_web_votes(spark: SparkSession, tables_dir: str, out_dir: str, print_rows: int = 20) -> None:
+def run_web_votes(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     votes = read_design_votes(spark, tables_dir)
     write_topic(votes.where(F.col("topic") == COLOR_TOPIC).select("seq", F.col("username").alias("key"), "color"),
                 out_dir, "web-vote-username-color")
     write_topic(joined_votes(votes), out_dir, "web-vote-result")
     counts = vote_counts(votes)
-    print_labelled(counts.where("dimension = 'color'"), "color-count", print_rows)
-    print_labelled(counts.where("dimension = 'layout'"), "layout-count", print_rows)
+    write_labelled(counts.where("dimension = 'color'"), out_dir, "color-count")
+    write_labelled(counts.where("dimension = 'layout'"), out_dir, "layout-count")
 
 
 # ---- DuckDB statements of the same results, used by the tests ----

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -68,8 +68,4 @@ def checkpoint_root(spark: SparkSession, create_if_unset: bool = False) -> str:
 def job_folder(spark: SparkSession, name: str, create_if_unset: bool = False) -> str:
     """A new, unique folder for one run of a job under the checkpoint root."""
     root = checkpoint_root(spark, create_if_unset=create_if_unset)
-    if root.startswith(("hdfs:", "s3", "gs:", "abfs")):
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -27,8 +27,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def stream_table(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read a folder of parquet increments as a stream, oldest file first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+def stream_table(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a folder of parquet increments as a stream, oldest file first; a micro-batch takes all new files
+    unless it is held to a number of them."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)

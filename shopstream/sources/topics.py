@@ -41,9 +41,6 @@ def labelled(df: DataFrame, label: str) -> DataFrame:
     return df.select(F.concat(F.lit(f"{label}: "), F.to_json(F.struct(*df.columns))).alias("line"))
 
 
-def print_labelled(df: DataFrame, label: str, rows: int = 20):
-    """Print a labelled sample of a batch output, or start a console stream."""
-    if df.isStreaming:
-        return labelled(df, label).writeStream.format("console").option("truncate", "false").start()
-    labelled(df, label).show(rows, truncate=False)
-    return None
+def write_labelled(df: DataFrame, out_dir: str, label: str) -> None:
+    """Every row as a labelled line of text, in the folder ``printed/<label>``."""
+    labelled(df, label).write.mode("overwrite").text(f"{out_dir.rstrip('/')}/printed/{label}")

@@ -25,6 +25,7 @@ from shopstream.operators.running import RANGE
 from shopstream.operators.store import read_stored, versions
 from shopstream.operators.windows import event_time
 from shopstream.plans import feedback, ingest, inventory, orders, preferences, promotions, tiers, votes
+from shopstream.streaming.seen import first_seen
 from shopstream.streaming.sinks import batch_folder_writer, start
 
 
@@ -90,14 +91,13 @@ def start_feedback_word_counts(posts: DataFrame, out_dir: str, checkpoint: str,
                  "update", trigger)
 
 
-def start_purchases_all(log: DataFrame, out_dir: str, checkpoint: str, lateness: str = "1 hour", trigger=None,
-                        compact_every: int | None = None):
-    """Mobile and web purchases merged; copies of a record dropped across increments."""
+def start_purchases_all(log: DataFrame, out_dir: str, checkpoint: str, trigger=None, compact_every: int | None = None):
+    """Mobile and web purchases merged; each record is published once, however late it comes."""
     merged = (log.where(F.col("topic").isin("customer-purchase-mobile", "customer-purchase-web"))
-              .withWatermark("record_ts", lateness)
-              .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
               .select("topic", "partition", "offset", "record_ts", F.col("record_key").alias("key"), "value"))
-    return start(merged, "purchases_all", checkpoint, batch_folder_writer(out_dir, compact_every=compact_every),
+    once = lambda b, i: first_seen(b, i, f"{out_dir.rstrip('/')}-seen", ["topic", "partition", "offset"], "record_ts")
+    return start(merged, "purchases_all", checkpoint,
+                 batch_folder_writer(out_dir, transform=once, compact_every=compact_every),
                  "append", trigger)
 
 
@@ -132,19 +132,17 @@ def start_order_routing(order_stream: DataFrame, out_dir: str, checkpoint: str,
     return start(order_stream, "order_routing", checkpoint, write, "append", trigger)
 
 
-def start_ingest(requests: DataFrame, out_dir: str, checkpoint: str, lateness: str = "1 day", trigger=None,
-                 compact_every: int | None = None):
-    """Requests normalised into topic messages; replayed ids dropped across increments;
+def start_ingest(requests: DataFrame, out_dir: str, checkpoint: str, trigger=None, compact_every: int | None = None):
+    """Requests normalised into topic messages, each request once, however late it comes;
     rejects written beside them."""
-    unique = requests.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
-
-    def publish(batch, _):
-        msgs = ingest.topic_messages(batch).withColumn("kind", F.lit("message"))
-        rejects = ingest.quarantine(batch).select(
+    def publish(batch, batch_id):
+        batch = first_seen(batch, batch_id, f"{out_dir.rstrip('/')}-seen", ["request_id"], "received_at")
+        msgs = ingest.topic_messages(batch, deduped=True).withColumn("kind", F.lit("message"))
+        rejects = ingest.quarantine(batch, deduped=True).select(
             "request_id", F.lit("request-quarantine").alias("topic"), F.col("endpoint").alias("key"),
             F.to_json(F.struct("body", "reason")).alias("value"), F.lit("reject").alias("kind"))
         return msgs.unionByName(rejects)
-    return start(unique, "ingest", checkpoint,
+    return start(requests, "ingest", checkpoint,
                  batch_folder_writer(out_dir, partition_by="kind", transform=publish, compact_every=compact_every),
                  "append", trigger)
 
@@ -449,17 +447,14 @@ def start_inventory_gross(moves: DataFrame, out_dir: str, checkpoint: str, trigg
 
 
 def start_promotions(log: DataFrame, out_dir: str, checkpoint: str, strict: bool = False,
-                     lateness: str = "1 hour", trigger=None, compact_every: int | None = None,
-                     mode: str = "typed"):
-    """Promotion codes upper-cased continuously; replayed copies of a record are dropped
-    across increments.  ``mode`` is ``typed`` (decode, upper-case the code, encode;
+                     trigger=None, compact_every: int | None = None, mode: str = "typed"):
+    """Promotion codes upper-cased continuously, each record once, however late it comes.
+    ``mode`` is ``typed`` (decode, upper-case the code, encode;
     undecodable records go to rejects beside them, ``strict`` also rejects unknown
     fields), ``raw`` (the whole text upper-cased) or ``lenient`` (only the code
     upper-cased; any record that fails becomes an empty string)."""
-    unique = (log.where(F.col("topic") == "promotion").withWatermark("record_ts", lateness)
-              .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
-
-    def rewrite(batch, _):
+    def rewrite(batch, batch_id):
+        batch = first_seen(batch, batch_id, f"{out_dir.rstrip('/')}-seen", ["topic", "partition", "offset"], "record_ts")
         if mode == "raw":
             return promotions.upper_raw(batch).withColumn("kind", F.lit("promotion"))
         if mode == "lenient":
@@ -470,7 +465,7 @@ def start_promotions(log: DataFrame, out_dir: str, checkpoint: str, strict: bool
                              .withColumn("kind", F.lit("reject"))))
     if mode not in ("typed", "raw", "lenient"):
         raise ValueError(mode)
-    return start(unique, f"promotions_{mode}", checkpoint,
+    return start(log.where(F.col("topic") == "promotion"), f"promotions_{mode}", checkpoint,
                  batch_folder_writer(out_dir, partition_by="kind", transform=rewrite, compact_every=compact_every),
                  "append", trigger)
 

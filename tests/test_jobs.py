@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from shopstream import session
 from shopstream.plans import feedback, inventory, orders, votes
 
 
@@ -28,7 +29,7 @@ def test_feedback_and_vote_jobs(spark, tables_dir):
 
 def test_inventory_job(spark, tables_dir):
     out = tempfile.mkdtemp(prefix="jobs-")
-    inventory.run_inventory(spark, tables_dir, out, print_rows=1)
+    inventory.run_inventory(spark, tables_dir, out)
     assert spark.read.parquet(f"{out}/inventory-hopping").count() == inventory.inventory_hopping(spark, tables_dir).count()
 
 
@@ -40,3 +41,8 @@ def test_ingest_job(spark, tables_dir):
     assert written.count() == ingest.topic_messages(ingest.read_requests(spark, tables_dir)).count()
     assert spark.read.parquet(f"{out}/request-quarantine").count() == \
         ingest.request_quarantine(spark, tables_dir).count()
+
+
+def test_job_folders_stay_in_the_store_of_the_checkpoint_folder(monkeypatch):
+    monkeypatch.setattr(session, "checkpoint_root", lambda *_, **__: "viewfs://cluster/ckpt/")
+    assert session.job_folder(None, "x").startswith("viewfs://cluster/ckpt/x-")
