@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.storage import stored
+
 BLANK = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -38,8 +40,8 @@ def line_bitmaps(docs: DataFrame, min_documents: int = 2, keep_first: bool = Tru
     lines = named_texts(docs, text, key).select("doc_id", "text_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.withColumn("line", line_key(F.col("line"))).where("line <> ''")
     place = ["doc_id", "text_id", "at"]
-    lines = (lines.select(F.xxhash64("line").alias("hash"), *place)
-             .repartitionByRange("hash", "doc_id", "text_id").sortWithinPartitions("hash", *place))
+    lines = stored(lines.select(F.xxhash64("line").alias("hash"), *place)
+                   .repartitionByRange("hash", "doc_id", "text_id").sortWithinPartitions("hash", *place))
     in_document = lines.groupBy("hash", "doc_id", "text_id").agg(F.min("at").alias("at"))
     recurring = (in_document.groupBy("hash").agg(F.count("*").alias("documents"), F.min(F.struct(*place)).alias("first"))
                  .where(F.col("documents") >= min_documents))
