@@ -11,7 +11,7 @@ MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 ODD = ["", " ", "  two  blanks ", "▁mark", "日本語 テキスト\n\n\t x", "a" * 200, "<s> <0x41>", "é́ 😀😀", "x   \n   y", "don't -- stop ... 3.14", "\x00\x07"]
 
 
-def test_pieces_equal_the_reference_encoder_and_decode_to_the_text(documents):
+def test_pieces_equal_those_of_sentencepiece_and_decode_to_the_text(documents):
     model = pieces.read_model(MODEL)
     rng = random.Random(2)
     texts = ODD + ["".join(rng.choice("abcdeinrst  .,\nÉß好") for _ in range(200)) for _ in range(100)]
