@@ -25,7 +25,8 @@ class Feed:
 
     def stream(self):
         return stream_table(self.spark, self.folder,
-                            T.StructType([*self.schema.fields, T.StructField("inc", T.IntegerType())])).drop("inc")
+                            T.StructType([*self.schema.fields, T.StructField("inc", T.IntegerType())]),
+                            max_files_per_trigger=1).drop("inc")
 
 
 def _run(start, feed, out, ckpt):
