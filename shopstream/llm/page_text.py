@@ -37,14 +37,25 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>", re.S)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Words in an element's class, id or role that tell it is no part of the article.
+#: Words in an element's class, id or role that tell it is no part of the article; no-sidebar or has-comments do not.
 _NO_ARTICLE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|sidebar|menu|nav|navbar|navigation|breadcrumbs?|pagination|toolbar|"
+    r"(?:^|[\s_-])(?<!\bno-)(?<!\bhas-)(?<!\bwith-)(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|sidebar|menu|nav|navbar|navigation|breadcrumbs?|pagination|toolbar|"
     r"cookies?|consent|gdpr|notices?|alert|popup|modal|dialog|newsletter|subscribe|subscription|social|share|sharing|related|recommended|"
     r"comments?|commentlist|respond|disqus\w*|replies|reviews?|footer|contentinfo|complementary|search|login|signup)(?:$|[\s_-])", re.I)
+#: Words that tell the same of an article element, which may else be named after its topics or what surrounds it.
+_CARD = re.compile(r"(?:^|\s)(?:ads?|advert\w*|adsense|sponsored|promo|comment|reply)(?:[_-](?:\d+|body|box|card|content|item|unit))?(?:$|\s)", re.I)
 _SITE_HEAD = re.compile(r"(?:^|[\s_-])(?:header|masthead|banner)(?:$|[\s_-])", re.I)
 
 
+def _named_aside(tag: str, names: str, article: bool) -> bool:
+    """Whether an element's class, id and role tell that it is no part of the article; `article` if it is or lies in one."""
+    if tag in ("html", "body", "main"):
+        return False
+    if tag == "article":
+        return bool(_CARD.search(names))
+    return bool(_NO_ARTICLE.search(names)) or not article and bool(_SITE_HEAD.search(names))
+
+
 class Block(NamedTuple):
     text: str
     #: Digests of the elements around it that may belong to a template, outermost first.
@@ -119,9 +130,8 @@ def page_blocks(page: str) -> list[Block]:
         while here.tag in SIBLINGS.get(name, ()):
             close()
         article = here.article or name in ("article", "main")
-        aside = here.aside or name in ASIDES or bool(named) and (_NO_ARTICLE.search(named) or not article and _SITE_HEAD.search(named)) is not None \
-            or name == "header" and not article
-        here = _Element(name, bool(aside), article, here)
+        aside = here.aside or name in ASIDES or bool(named) and _named_aside(name, named, article) or name == "header" and not article
+        here = _Element(name, aside, article, here)
         if name in RAW:
             end = re.compile(f"</{name}", re.I).search(page, at)
             at = end.start() if end else len(page)

@@ -42,6 +42,16 @@ def test_main_text_leaves_out_what_pages_say_is_no_article():
     assert page_text.main_text(page_text.page_blocks(page), frozenset()) == "A & B\nOne two bold link\nThree <ok>\na\nb"
 
 
+@pytest.mark.parametrize("page, want", [
+    ('<article class="post" id="p1"><p>One</p><div class="content"><p>Two</p></div><div class="share">no</div></article>', "One\nTwo"),
+    ('<body class="no-sidebar has-comments"><div class="text no-sidebar"><p>One</p></div><div class="sidebar">no</div></body>', "One"),
+    ('<main class="with-sidebar" role="main"><article class="post tag-ads comments-open">One</article></main>', "One"),
+    ('<article class="post">One<article class="comment even" id="comment-3">no</article><article class="ad-card">no</article></article>', "One"),
+])
+def test_articles_whose_elements_carry_classes(page, want):
+    assert page_text.main_text(page_text.page_blocks(page), frozenset()) == want
+
+
 def test_what_a_host_repeats_is_its_template(spark):
     page = "<div><div>Unmarked menu of the site</div><div>Story number {0} is told here and only here, {0} times</div></div>"
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)] + [(8, "http://b.example/", page.format(8)), (9, None, None), (10, "x", "")]
