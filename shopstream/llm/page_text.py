@@ -20,6 +20,8 @@ from shopstream.llm.texts import map_texts
 
 #: A subtree is part of a site's template from so many pages of the host, and from this share of them.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.05
+#: A page with less than this share of its text outside the template is a copy of others, not an article in a template.
+COPY_SHARE = 0.1
 
 #: Elements whose content is never part of an article.
 ASIDES = frozenset("head title nav aside footer form menu dialog button select option textarea label noscript template "
@@ -155,26 +157,30 @@ def page_blocks(page: str) -> list[Block]:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): digests of the subtrees that many pages of the host have; pages is (host, html).
+    """(host, template, common): digests of the subtrees that many pages of the host have, and those that most have.
 
-    There are at most (subtrees of a page / TEMPLATE_SHARE) of them, however many pages the host has.
+    pages is (host, html); pages of a host with the same text count once. There are at most (subtrees of a page /
+    TEMPLATE_SHARE) digests, however many pages the host has.
     """
     def digests(part: pa.Array) -> list[pa.Array]:
-        return [pa.array([[0, *{d for block in page_blocks(p) for d in block.around}] for p in part.to_pylist()], pa.list_(pa.int64()))]
+        found = [page_blocks(p) for p in part.to_pylist()]
+        texts = [xxhash.xxh3_64_intdigest("\n".join(b.text for b in blocks).encode("utf-8", "replace")) >> 1 for blocks in found]
+        return [pa.array(texts, pa.int64()), pa.array([[0, *{d for b in blocks for d in b.around}] for blocks in found], pa.list_(pa.int64()))]
 
-    counts = (map_texts(pages, digests, "digests array<bigint>", "html", ["host"])
-              .select("host", F.explode("digests").alias("digest")).groupBy("host", "digest").count())
+    different = map_texts(pages, digests, "text_id bigint, digests array<bigint>", "html", ["host"]).dropDuplicates(["host", "text_id"])
+    counts = different.select("host", F.explode("digests").alias("digest")).groupBy("host", "digest").count()
     all_pages = counts.where("digest = 0").select("host", F.col("count").alias("pages"))
     often = (F.col("count") >= TEMPLATE_PAGES) & (F.col("count") >= TEMPLATE_SHARE * F.col("pages"))
-    return counts.where("digest <> 0").join(all_pages, "host").where(often).groupBy("host").agg(F.collect_list("digest").alias("template"))
+    most = F.when(2 * F.col("count") > F.col("pages"), F.col("digest"))
+    return (counts.where("digest <> 0").join(all_pages, "host").where(often).groupBy("host")
+            .agg(F.collect_list("digest").alias("template"), F.collect_list(most).alias("common")))
 
 
-def main_text(blocks: list[Block], template: frozenset[int]) -> str:
-    """The blocks outside the template, one to a line; if these are less than half of the text, the page is a copy and keeps all."""
-    kept = [b.text for b in blocks if template.isdisjoint(b.around)] if template else [b.text for b in blocks]
-    if 2 * sum(map(len, kept)) < sum(len(b.text) for b in blocks):
-        kept = [b.text for b in blocks]
-    return "\n".join(kept)
+def main_text(blocks: list[Block], template: frozenset[int], common: frozenset[int] = frozenset()) -> str:
+    """The blocks outside the template, one to a line; a page that is a copy keeps all but what most pages have in common."""
+    own = [b.text for b in blocks if template.isdisjoint(b.around)]
+    rest = [b.text for b in blocks if common.isdisjoint(b.around)]
+    return "\n".join(rest if sum(map(len, own)) < COPY_SHARE * sum(map(len, rest)) else own)
 
 
 def extract_pages(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
@@ -187,13 +193,14 @@ def extract_pages(pages: DataFrame, url: str = "url", page: str = "html") -> Dat
     columns = [c for c in pages.columns if c.lower() not in ("text", page.lower())]
     rows = pages.select(host.alias("host"), F.struct(*(pages[f"`{c}`"] for c in columns)).alias("row"), pages[f"`{page}`"].cast("string").alias("html"))
     rows = rows.join(templates, "host", "left")
-    join = F.concat(F.array_join(F.coalesce("template", F.array().cast("array<bigint>")), " "), F.lit("\n"), F.coalesce("html", F.lit("")))
+    listed = [F.array_join(F.coalesce(c, F.array().cast("array<bigint>")), " ") for c in ("template", "common")]
+    join = F.concat_ws("\n", *listed, F.coalesce("html", F.lit("")))
 
     def extract(part: pa.Array) -> list[pa.Array]:
         out = []
         for both in part.to_pylist():
-            template, _, markup = both.partition("\n")
-            out.append(main_text(page_blocks(markup), frozenset(map(int, template.split()))))
+            template, common, markup = both.split("\n", 2)
+            out.append(main_text(page_blocks(markup), *(frozenset(map(int, x.split())) for x in (template, common))))
         return [pa.array(out, pa.string())]
 
     found = map_texts(rows.select("row", join.alias("html")), extract, "text string", "html", ["row"])

@@ -61,6 +61,17 @@ def test_what_a_host_repeats_is_its_template(spark):
     assert found[9] == found[10] == ""
 
 
+def test_articles_shorter_than_the_menu_and_copied_pages(spark):
+    menu = "<div>" + "Unmarked menu of the site with many entries. " * 9 + "</div>"
+    copied = "The story that several addresses of the site tell in the same words. " * 3
+    pages = [f"{menu}<div>Short story {i}</div>" for i in range(20)] + [f"{menu}<div>{copied}</div><div>{i} views</div>" for i in range(6)] + [menu]
+    rows = [(i, "http://a.example/", p) for i, p in enumerate(pages)] + [(i, "http://b.example/", "<div>One and the same</div>") for i in range(50, 60)]
+    found = {r["page_id"]: r["text"] for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert [found[i] for i in range(20)] == [f"Short story {i}" for i in range(20)]
+    assert [found[20 + i] for i in range(6)] == [f"{copied.strip()}\n{i} views" for i in range(6)]
+    assert found[26] == "" and {found[i] for i in range(50, 60)} == {"One and the same"}
+
+
 def test_personal_data_by_exact_rules_and_trees(documents):
     # Addresses and numbers made up for the test.
     text = "Ü mail a.b@ex-1.example.com or x@y, call +1 (555) 010-2345, card 4111 1111 1111 1111 not 4111 1111 1111 1112, ip 10.0.0.256 10.0.0.25"
