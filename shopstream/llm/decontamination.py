@@ -122,12 +122,13 @@ class Passages:
 def align(passage: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int] | None:
     """(edits, end) of the closest stretch of text, which may begin anywhere up to len(text) - len(passage) + most.
 
-    Only the diagonals between are worked out; None if more than `most` edits are needed.
+    Only the diagonals from -most to there are worked out; None if more than `most` edits are needed.
     """
-    width = max(len(text) - len(passage), 0) + most + 1
+    width = max(len(text) - len(passage), 0) + 2 * most + 1
     far = len(passage) + len(text)
-    padded = np.concatenate([text, np.zeros(width + len(passage), np.uint8)]).astype(np.int16)
-    padded[len(text):] = -1
+    # `most` letters that match nothing stand before the text, so that a copy at its start may lack as many.
+    padded = np.full(most + len(text) + width + len(passage), -1, np.int16)
+    padded[most:most + len(text)] = text
     steps = np.arange(width)
     row = np.zeros(width, np.int64)
     for i, letter in enumerate(passage):
@@ -136,7 +137,7 @@ def align(passage: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int] |
         if row.min() > most:
             return None
     best = int(row.argmin())
-    return int(row[best]), min(best + len(passage), len(text))
+    return int(row[best]), min(best + len(passage) - most, len(text))
 
 
 def locate(passage: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, int] | None:

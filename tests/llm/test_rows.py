@@ -35,6 +35,20 @@ def test_benchmark_passages_with_edits(spark, documents):
     assert decontamination.find_passages(documents(rows), items.limit(0)).collect() == []
 
 
+def test_edited_benchmark_passages_at_both_ends_of_a_document(spark, documents):
+    passage = "the quick brown fox jumps over the lazy dog while seven wizards quietly box up my jugs of liquor"
+    copies = [passage[1:], passage[4:], passage.replace("quick ", ""), passage.replace("my ", ""), passage[:-3], passage.replace("fox", "foxes"), "a" + passage]
+    texts = [t for copy in copies for t in (copy, copy + " and then some more words", "some words before " + copy)]
+    found = {r["doc_id"]: r for r in decontamination.find_passages(
+        documents(list(enumerate(texts))), spark.createDataFrame([(7, passage)], "item_id int, text string")).collect()}
+    assert set(found) == set(range(len(texts)))
+    for i, text in enumerate(texts):
+        row = [*range(len(passage) + 1)]
+        for letter in text[found[i]["start"]:found[i]["end"]]:
+            row = [row[0] + 1, *_next(row, letter, passage, row[0] + 1)]
+        assert row[-1] == found[i]["edits"] <= 6
+
+
 def test_main_text_leaves_out_what_pages_say_is_no_article():
     page = """<html><head><title>t</title></head><body><header><h1>Site</h1></header><nav>menu</nav><div class="cookie-notice">We use</div>
     <article><header><h1>A &amp; B</h1></header><p>One<br>two <b>bo</b>ld <a href="x">li</a>nk<p>Three &lt;ok&gt;<ul><li>a<li>b</ul>
