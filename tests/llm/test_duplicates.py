@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from shopstream.llm.components import components
 from shopstream.llm.line_duplicates import drop_recurring_lines, line_bitmaps
 from shopstream.llm.near_duplicates import near_duplicate_classes
@@ -90,3 +91,13 @@ def test_repeated_passages_are_found_wherever_they_stand(documents):
     assert left[5][0] == text[:row["start"]] + text[row["end"]:] == "".join(text[a:b] for a, b in left[5][1])
     assert left[2][0] == passage and left[9][0] == ""
     assert repeated_passages(documents([])).collect() == []
+
+
+def test_a_text_with_many_copies_stays_once_in_the_corpus(spark):
+    first, *more, other = (" ".join(prose(i, 12)) for i in range(6))
+    copied = "\n".join([first, *more])
+    rows = [(i, copied, 0) for i in range(12)] + [(20, f"{other}\n{first}", 0), (21, "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
+    lines = corpus_pipeline.drop_boilerplate_lines(spark, docs, "")
+    found = sorted(tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, lines, "").collect())
+    assert found == [(0, copied, len(copied)), (20, other, len(other)), (21, "", 0)]
