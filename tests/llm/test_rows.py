@@ -98,6 +98,20 @@ def test_personal_data_by_exact_rules_and_trees(documents):
     assert personal_data.redact("to a@b.example now", [(0, 3, 14)]) == "to [email] now"
 
 
+def test_frequent_formats_leave_room_for_rare_kinds(documents, monkeypatch):
+    monkeypatch.setattr(personal_data, "SAMPLE", 1024)
+    rng = random.Random(5)
+    digits = lambda *sizes: " ".join("".join(rng.choice("123456789") for _ in range(n)) for n in sizes)
+    # Numbers made up for the test.
+    rows = [f"order {digits(2, 3, 4 + i % 3)} done" for i in range(8000)]
+    rows += [f"please call +{digits(a, b, c)} now" for a in (1, 2, 3) for b in (2, 3, 4) for c in (5, 6, 7) for _ in range(4)]
+    docs = documents(list(enumerate(rows)))
+    trees = personal_data.train_trees(docs)
+    assert trees.trees and trees.thresholds[3] < float("inf")
+    (found,) = personal_data.find_personal_data(documents([(1, "please call 44 207 94609 now")]), trees).collect()
+    assert [(s["kind"], s["base"]) for s in found["spans"]] == [(3, False)]
+
+
 def test_toxicity_chain_tells_unseen_texts_apart(spark, documents):
     rng = random.Random(3)
     plain = lambda: " ".join(rng.choice(["the", "tree", "grows", "over", "there", "and", "stone", "river"]) for _ in range(30))
