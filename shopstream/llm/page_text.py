@@ -20,8 +20,8 @@ from shopstream.llm.texts import map_texts
 
 #: A subtree is part of a site's template from so many pages of the host, and from this share of them.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.05
-#: A page with less than this share of its text outside the template is a copy of others, not an article in a template.
-COPY_SHARE = 0.1
+#: Blocks such as "12 views" or "3 March 2026", which may differ between copies of a page.
+_COUNTER = re.compile(r"\W*\d[\d\W]*(?:[^\W\d]+[\d\W]*){0,2}")
 
 #: Elements whose content is never part of an article.
 ASIDES = frozenset("head title nav aside footer form menu dialog button select option textarea label noscript template "
@@ -47,15 +47,36 @@ _NO_ARTICLE = re.compile(
 #: Words that tell the same of an article element, which may else be named after its topics or what surrounds it.
 _CARD = re.compile(r"(?:^|\s)(?:ads?|advert\w*|adsense|sponsored|promo|comment|reply)(?:[_-](?:\d+|body|box|card|content|item|unit))?(?:$|\s)", re.I)
 _SITE_HEAD = re.compile(r"(?:^|[\s_-])(?:header|masthead|banner)(?:$|[\s_-])", re.I)
+#: Words that may stand beside those of _NO_ARTICLE in a name: share-buttons is no part of an article, share-price may be.
+_FURNITURE = frozenset("area article articles banner bar block body bottom box button buttons card container content entry form group icon icons "
+                       "inner item items left link links list main message newest outer page panel post posts recent right section "
+                       "site slot stories story thread title top unit user widget wrap wrapper".split())
 
 
-def _named_aside(tag: str, names: str, article: bool) -> bool:
-    """Whether an element's class, id and role tell that it is no part of the article; `article` if it is or lies in one."""
+def _all_furniture(names: str) -> bool:
+    """Whether one of the names consists of words for what surrounds an article and of nothing else."""
+    for name in names.lower().split():
+        parts = [p for p in re.split(r"[_-]+", name) if p and not p.isdigit()]
+        if any(map(_NO_ARTICLE.fullmatch, parts)) and all(p in _FURNITURE or _NO_ARTICLE.fullmatch(p) for p in parts):
+            return True
+    return False
+
+
+def _named_aside(tag: str, attributes: str, article: bool) -> bool:
+    """Whether an element's class, role and id tell that it is no part of the article; `article` if it is or lies in one.
+
+    The ids of headings, paragraphs and inline elements are targets of links and tell nothing.
+    """
     if tag in ("html", "body", "main"):
         return False
-    if tag == "article":
-        return bool(_CARD.search(names))
-    return bool(_NO_ARTICLE.search(names)) or not article and bool(_SITE_HEAD.search(names))
+    names = [(kind.lower(), a or b or c) for kind, a, b, c in _NAMES.findall(attributes)]
+    classes = " ".join(value for kind, value in names if kind != "id")
+    if tag == "article" or article and tag in PROSE:
+        return bool(_CARD.search(classes))
+    both = classes if tag in PROSE or tag in INLINE else " ".join(value for _, value in names)
+    if article:
+        return _all_furniture(both)
+    return bool(_NO_ARTICLE.search(both) or _SITE_HEAD.search(both))
 
 
 class Block(NamedTuple):
@@ -65,10 +86,12 @@ class Block(NamedTuple):
 
 
 class _Element:
-    __slots__ = ("tag", "aside", "article", "parts", "digest", "up")
+    __slots__ = ("tag", "aside", "article", "parts", "digest", "up", "before")
 
-    def __init__(self, tag: str, aside: bool, article: bool, up: _Element | None):
+    def __init__(self, tag: str, aside: bool, article: bool, up: _Element | None, before: list[str] | None = None):
         self.tag, self.aside, self.article, self.up = tag, aside, article, up
+        #: The text that an inline element interrupts.
+        self.before = before or []
         self.parts: list[str] = []
         self.digest = 0
 
@@ -93,6 +116,7 @@ def page_blocks(page: str) -> list[Block]:
         end_block()
         here.digest = xxhash.xxh3_64_intdigest("\0".join([here.tag, *here.parts]).encode("utf-8", "replace")) >> 1
         here.up.parts.append(str(here.digest))
+        run.extend(here.before)
         here = here.up
 
     at = 0
@@ -110,8 +134,11 @@ def page_blocks(page: str) -> list[Block]:
                 run.append(" ")
             continue
         attributes = tag[3] or tag[6] or ""
-        named = attributes and " ".join(a or b or c for _, a, b, c in _NAMES.findall(attributes))
-        if name in INLINE and not here.tag in INLINE and not (named and _NO_ARTICLE.search(named)) and not (tag[1] or tag[4]):
+        if name in INLINE and not (tag[1] or tag[4]):
+            aside = here.aside or bool(attributes) and _named_aside(name, attributes, here.article)
+            if here.tag in INLINE or aside and not here.aside:
+                here = _Element(name, aside, here.article, here, run.copy())
+                run.clear()
             continue
         if tag[1] or tag[4]:
             step = here
@@ -127,12 +154,12 @@ def page_blocks(page: str) -> list[Block]:
         end_block()
         if name in VOID:
             continue
-        if name not in INLINE and here.tag == "p":
+        if here.tag == "p":
             close()
         while here.tag in SIBLINGS.get(name, ()):
             close()
         article = here.article or name in ("article", "main")
-        aside = here.aside or name in ASIDES or bool(named) and _named_aside(name, named, article) or name == "header" and not article
+        aside = here.aside or name in ASIDES or bool(attributes) and _named_aside(name, attributes, article) or name == "header" and not article
         here = _Element(name, aside, article, here)
         if name in RAW:
             end = re.compile(f"</{name}", re.I).search(page, at)
@@ -159,12 +186,13 @@ def page_blocks(page: str) -> list[Block]:
 def site_templates(pages: DataFrame) -> DataFrame:
     """(host, template, common): digests of the subtrees that many pages of the host have, and those that most have.
 
-    pages is (host, html); pages of a host with the same text count once. There are at most (subtrees of a page /
-    TEMPLATE_SHARE) digests, however many pages the host has.
+    pages is (host, html); pages of a host with the same text, counters and dates aside, are copies and count once. There
+    are at most (subtrees of a page / TEMPLATE_SHARE) digests, however many pages the host has.
     """
     def digests(part: pa.Array) -> list[pa.Array]:
         found = [page_blocks(p) for p in part.to_pylist()]
-        texts = [xxhash.xxh3_64_intdigest("\n".join(b.text for b in blocks).encode("utf-8", "replace")) >> 1 for blocks in found]
+        own = ["\n".join(b.text for b in blocks if not _COUNTER.fullmatch(b.text[:100])) for blocks in found]
+        texts = [xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1 for text in own]
         return [pa.array(texts, pa.int64()), pa.array([[0, *{d for b in blocks for d in b.around}] for blocks in found], pa.list_(pa.int64()))]
 
     different = map_texts(pages, digests, "text_id bigint, digests array<bigint>", "html", ["host"]).dropDuplicates(["host", "text_id"])
@@ -177,16 +205,15 @@ def site_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(blocks: list[Block], template: frozenset[int], common: frozenset[int] = frozenset()) -> str:
-    """The blocks outside the template, one to a line; a page that is a copy keeps all but what most pages have in common."""
+    """The blocks outside the template, one to a line; if none is, those that most pages don't have in common."""
     own = [b.text for b in blocks if template.isdisjoint(b.around)]
-    rest = [b.text for b in blocks if common.isdisjoint(b.around)]
-    return "\n".join(rest if sum(map(len, own)) < COPY_SHARE * sum(map(len, rest)) else own)
+    return "\n".join(own or [b.text for b in blocks if common.isdisjoint(b.around)])
 
 
 def extract_pages(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """pages with the column `text`, the main text, in place of the page's markup; null and empty pages have an empty text.
 
-    Pages whose url is null or names no host count as pages of one host. A column named text gives way.
+    Pages whose url is null or names no host count as pages of one host. A column named text gives way; repeated rows stay.
     """
     host = F.lower(F.regexp_extract(F.coalesce(pages[f"`{url}`"].cast("string"), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     templates = kept_table(site_templates(pages.select(host.alias("host"), pages[f"`{page}`"].alias("html"))), "site-templates")
