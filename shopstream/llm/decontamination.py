@@ -8,6 +8,7 @@ counted in overlapping bands of diagonals; only regions that reach the bound are
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -15,13 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.texts import Texts, as_texts, chunks, folded, map_texts
+from shopstream.llm.texts import Texts, as_texts, folded, map_texts
+from shopstream.session import job_folder
 
 Q = 8
 #: Edits allowed per character of a passage.
 EDITS = 0.08
 #: Characters of passages that are sought in one reading of the documents.
 BLOCK = 200_000
+#: Punctuation and blanks beyond ASCII: first byte, second bytes and number of bytes in UTF-8.
+_MARKS = (
+    (0xC2, np.setdiff1d(np.arange(0x80, 0xC0), [0xAA, 0xB2, 0xB3, 0xB5, 0xB9, 0xBA]).astype(np.uint8), 2),  # U+0080 to U+00BF but letters and digits
+    (0xE2, np.array([0x80, 0x81], np.uint8), 3),  # U+2000 to U+207F
+    (0xE3, np.array([0x80], np.uint8), 3),  # U+3000 to U+303F
+)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,6 +44,11 @@ class Letters(NamedTuple):
 def letters(texts: Texts) -> Letters:
     data = folded(texts.data)
     plain = (data - np.uint8(0x61) < 26) | (data - np.uint8(0x30) < 10) | (data >= 0x80)
+    for lead, following, size in _MARKS:
+        at = np.flatnonzero(data[:max(len(data) - size + 1, 0)] == lead)
+        at = at[np.isin(data[at + 1], following)]
+        for i in range(size):
+            plain[at + i] = False
     kept = plain.copy()
     kept[1:] |= plain[:-1]
     data[~plain] = 0x20
@@ -157,24 +170,38 @@ def find_passages(docs: DataFrame, passages: DataFrame, text: str = "text", key:
     """(doc_id, item_id, edits, start, end) for each document that holds a passage, and the closest copy's code points.
 
     Case, punctuation and white space don't count; edits do, up to EDITS per character. Passages of fewer than Q
-    letters, null ones too, are never found, nor is anything in a null or empty text. Passages reach the driver
-    in blocks of BLOCK characters, and each block costs one reading of docs, however many documents there are.
+    letters, null ones too, are never found, nor is anything in a null or empty text. Of equally close copies in a
+    document the first is returned; repeated rows of docs each have their own. Passages reach the driver one block of
+    BLOCK characters at a time, and each block costs one reading of docs, however many documents there are.
     """
-    spark, blocks, size = docs.sparkSession, [[]], 0
-    for row in passages.select(passages[f"`{passage_key}`"].cast("bigint"), passages[f"`{passage_text}`"]).dropna().distinct().toLocalIterator():
-        if size + len(row[1]) > BLOCK and blocks[-1]:
-            blocks.append([])
-            size = 0
-        blocks[-1].append(tuple(row))
-        size += len(row[1])
-
-    out = None
-    for block in blocks:
+    def search(block: list[tuple[int, str]]) -> DataFrame:
         found = map_texts(docs.select(docs[f"`{key}`"].alias("doc_id"), docs[f"`{text}`"].alias("text")), _Search(block),
                           "found array<struct<item_id:bigint,edits:int,start:int,end:int>>", keep=["doc_id"])
-        found = found.where(F.size("found") > 0).select("doc_id", F.inline("found"))
-        out = found if out is None else out.union(found)
-    return out
+        return found.where(F.size("found") > 0).select("doc_id", F.inline("found"))
+
+    rows = passages.select(passages[f"`{passage_key}`"].cast("bigint"), passages[f"`{passage_text}`"]).dropna().distinct()
+    blocks = _blocks(rows.toLocalIterator())
+    block, following = next(blocks, []), next(blocks, None)
+    if following is None:
+        return search(block)
+    spark = docs.sparkSession
+    folder = job_folder(spark, "passages", create_if_unset=spark.sparkContext.master.split("[")[0] == "local")
+    for block in chain([block, following], blocks):
+        search(block).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _blocks(rows: Iterator[tuple[int, str]]) -> Iterator[list[tuple[int, str]]]:
+    """Passages in lists of about BLOCK characters."""
+    block, size = [], 0
+    for item, text in rows:
+        if size + len(text) > BLOCK and block:
+            yield block
+            block, size = [], 0
+        block.append((item, text))
+        size += len(text)
+    if block:
+        yield block
 
 
 class _Search:
