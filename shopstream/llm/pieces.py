@@ -17,13 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shopstream.llm.texts import as_texts, map_texts
+from shopstream.llm.texts import as_texts, chunks, map_texts
 
 MARK = "▁"
 #: Words of more characters are encoded one by one.
 SHORT = 48
-#: Bytes of text encoded at once.
-BATCH = 1 << 22
+#: Bytes of text encoded at once, and bytes of its different words whose shortest paths are sought together.
+BATCH, SLICE = 1 << 21, 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -161,7 +161,10 @@ class Transducer:
 
         The shortest paths of all short parts are found together, one character further at a time.
         """
-        whole = b"".join(parts.to_pylist()).decode().replace(" ", MARK)
+        whole = "".join(parts.to_pylist()).replace(" ", MARK)
+        if len(parts) == 1 and len(whole) > SHORT:
+            ids = np.array(self.ids_of(self.shortest_path(whole)), np.int32)
+            return ids, np.array([len(ids)])
         letters = np.frombuffer(whole.encode("utf-32-le"), np.uint32).astype(np.uint64)
         data, offsets = as_texts(parts)
         first = np.append(0, np.cumsum((data & 0xC0) != 0x80))[offsets]
@@ -255,7 +258,8 @@ class Transducer:
         parts = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
         coded = parts.dictionary_encode()
         codes = coded.indices.to_numpy()
-        flat, sizes = self.encode_parts(coded.dictionary)
+        found = [self.encode_parts(part) for _, part in chunks(coded.dictionary, SLICE)] or [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
+        flat, sizes = (np.concatenate(x) for x in zip(*found))
         times = sizes[codes]
         ends = np.cumsum(times)
         ids = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[codes] - ends + times, times)]
@@ -354,17 +358,18 @@ class _Table:
 
 
 class _Encode:
-    """Encodes with a transducer that is compiled once in each Python worker."""
+    """Encodes with a transducer that is compiled once in each Python worker; `check` decodes the ids again."""
 
-    def __init__(self, model: bytes):
-        self.model, self.made = model, None
+    def __init__(self, model: bytes, check: bool = False):
+        self.model, self.check, self.made = model, check, None
 
     def transducer(self) -> Transducer:
         self.made = self.made or Transducer(self.model)
         return self.made
 
     def __call__(self, part: pa.Array) -> list[pa.Array]:
-        return [self.transducer().encode(part)]
+        ids = self.transducer().encode(part)
+        return [ids, pc.equal(self.transducer().decode(ids), part)] if self.check else [ids]
 
 
 def read_model(path: str) -> bytes:
@@ -372,9 +377,13 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
-    """docs (or its columns `keep`) with the array `ids` of each whole text; null and empty texts have no ids."""
-    return map_texts(docs, _Encode(model), "ids array<int>", text, keep, BATCH)
+def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep: Sequence[str] | None = None, check: bool = False) -> DataFrame:
+    """docs (or its columns `keep`) with the array `ids` of each whole text; null and empty texts have no ids.
+
+    With `check`, the column `same_text` tells whether the ids decode to the text again. Columns of docs with these names
+    give way; repeated rows stay.
+    """
+    return map_texts(docs, _Encode(model, check), "ids array<int>" + ", same_text boolean" * check, text, keep, BATCH)
 
 
 def decode_ids(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:

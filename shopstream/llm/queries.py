@@ -52,7 +52,8 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     found = personal_data.find_personal_data(docs, personal_data.train_trees(docs), keep=["doc_id"])
     base = F.filter("spans", lambda s: s["base"])
-    counts = [F.size(F.filter(base, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    of_kind = lambda i: F.size(F.filter(base, lambda s: s["kind"] == i)).cast("long")
+    counts = [of_kind(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
@@ -68,10 +69,8 @@ def piece_model(path: str | None = None) -> bytes:
 
 def piece_ids(spark: SparkSession, sf_dir: str, model: str | None = None) -> DataFrame:
     """Per document, the ids of its pieces by the model file `model` and whether they decode to the same text."""
-    data = piece_model(model)
-    encoded = pieces.encode_texts(read_table(spark, sf_dir, "documents").select("doc_id", "text"), data)
-    decoded = pieces.decode_ids(encoded, data)
-    return decoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("same_text"))
+    encoded = pieces.encode_texts(read_table(spark, sf_dir, "documents"), piece_model(model), keep=["doc_id"], check=True)
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), "same_text")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
