@@ -171,3 +171,65 @@ def _next(row, letter, text, i):
         left = min(row[j - 1] + (letter != b), row[j] + 1, left + 1)
         out.append(left)
     return out
+
+
+@pytest.mark.parametrize("inner, want", [
+    ('<h2 id="related-work">Related work</h2><p>One</p>', "Related work\nOne"),
+    ('<h2 id="search">Search</h2><p class="share-price">Up</p>', "Search\nUp"),
+    ('<section id="comments-on-kant"><p>Kant</p></section><section id="comments"><p>no</p></section>', "Kant"),
+    ('<p>One two <span class="share">x</span> three <a class="social-links">y</a>four.</p><div class="share-buttons">no</div>', "One two three four."),
+    ('<p>a <span class="ad">x</p><p>b <a id="menu">c</a></p>', "a\nb c"),
+])
+def test_names_within_an_article(inner, want):
+    assert page_text.main_text(page_text.page_blocks(f"<article>{inner}</article>"), frozenset()) == want
+
+
+def test_a_short_article_under_a_menu_of_part_of_the_host(spark):
+    menu = "<div>" + "Unmarked menu of the section with many entries. " * 9 + "</div>"
+    tell = lambda i: " ".join(f"word{i * k % 97}" for k in range(1, 30))
+    rows = [(i, "http://a.example/", (menu if i % 3 == 0 else "") + f"<div>{'One line' if i % 3 == 0 else tell(i)} {i}</div>") for i in range(60)]
+    found = {r["page_id"]: r["text"] for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert [found[i] for i in range(0, 60, 3)] == [f"One line {i}" for i in range(0, 60, 3)]
+
+
+def test_announced_personal_data_is_found_beyond_the_exact_rules(documents):
+    rng = random.Random(8)
+    digits = lambda n: "".join(rng.choice("123456789") for _ in range(n))
+    # Numbers made up for the test.
+    rows = [f"order {digits(3)} {digits(3 + i % 4)} {digits(4)} done" for i in range(400)]
+    rows += [f"call {digits(3)}-{digits(2 + i % 3)}-{digits(3 + i % 2)} now" for i in range(400)]
+    trees = personal_data.train_trees(documents(list(enumerate(rows))))
+    (found,) = personal_data.find_personal_data(documents([(1, "please call 212-555-0199 or order 212 5550 1999")]), trees).collect()
+    assert [(s["kind"], s["start"], s["end"], s["base"]) for s in found["spans"]] == [(3, 12, 24, False)]
+
+
+def test_a_log_of_very_many_addresses():
+    text = "\n".join(f"10.0.{i // 256 % 256}.{i % 256}\n555 0{i:06d}" for i in range(40_000))
+    (found,) = personal_data.find_spans(pa.array([text]), personal_data.Trees([(1.0, 1.0)], (0.0,) * 4))
+    assert len(found) == 80_000
+
+
+def test_benchmark_passages_in_other_typography(spark, documents):
+    passage = 'the "quick" brown fox jumps over the lazy dog - while seven wizards\' apprentices box up my jugs of liquor'
+    words = passage.split(" ")
+    copies = [" ".join(words), passage.replace(' "', " “").replace('" ', "” ").replace("'", "’").replace(" - ", " — "), "　".join(words)]
+    found = decontamination.find_passages(documents(list(enumerate(copies))), spark.createDataFrame([(7, passage)], "item_id int, text string"))
+    assert {(r["doc_id"], r["edits"]) for r in found.collect()} == {(0, 0), (1, 0), (2, 0)}
+
+
+def test_benchmark_passages_in_several_blocks(spark, documents, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK", 150)
+    passages = [" ".join(f"{w}{i}" for w in "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()) for i in range(5)]
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id int, text string")
+    found = decontamination.find_passages(documents([(i, f"so {p} it is") for i, p in enumerate(passages)] * 2), items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found if r["edits"] == 0) == sorted([(i, i) for i in range(5)] * 2)
+
+
+def test_pieces_of_long_words_and_many_different_ones(documents):
+    model = pieces.read_model(MODEL)
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choice("abcdefghij") for _ in range(n))
+    texts = [" ".join(letters(12) for _ in range(60_000)), letters(3000) + " end", "", "é" * 100]
+    found = {r["doc_id"]: r for r in pieces.encode_texts(documents(list(enumerate(texts))), model, check=True).collect()}
+    assert [found[i]["ids"] for i in range(4)] == sentencepiece.SentencePieceProcessor(model_file=MODEL).encode(texts)
+    assert all(r["same_text"] for r in found.values())
