@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import (decontamination, line_duplicates, near_duplicates, page_text, personal_data, pieces, quality,
-                            repeated_passages, repetition, toxicity)
+from shopstream.llm import (decontamination, lexical, line_duplicates, near_duplicates, nearest, page_text, personal_data, pieces, quality,
+                            repeated_passages, repetition, toxicity, whitening)
 from shopstream.sources.tables import read_table
 
 #: Labelled documents that the toxicity models learn from at most.
@@ -99,3 +99,22 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The passages to take out of documents because an earlier one holds them."""
     return repeated_passages.repeated_passages(read_table(spark, sf_dir, "documents")).drop("text_id")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per embedding and principal component, its whitened value, with measures of the fit."""
+    found = whitening.whiten(read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding"))
+    each = found.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+                       F.get("explained", "at").alias("explained"), "identity_error")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the greatest inner products."""
+    found = nearest.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best."""
+    return lexical.best_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -95,9 +95,19 @@ def folded(data: np.ndarray) -> np.ndarray:
 
 def words(texts: Texts) -> Words:
     """Runs of characters that are not white space."""
+    return runs(texts, ~white(texts.data))
+
+
+def terms(texts: Texts) -> Words:
+    """Runs of ASCII letters and digits and of any characters beyond ASCII."""
+    lower = folded(texts.data)
+    return runs(texts, (lower - np.uint8(0x61) < 26) | (lower - np.uint8(0x30) < 10) | (lower >= 0x80))
+
+
+def runs(texts: Texts, members: np.ndarray) -> Words:
+    """Longest runs of the bytes that `members` marks, within each text."""
     data, offsets = texts
-    inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(white(data), out=inside[:-1])
+    inside = np.append(members, False)
     before = np.empty(len(data) + 1, bool)
     before[0], before[1:] = False, inside[:-1]
     before[offsets] = False
