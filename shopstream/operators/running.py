@@ -14,11 +14,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGE = "_range"
 DEFAULT_ROWS_PER_RANGE = 2_000_000
+#: More ranges than this are not told apart; they hold more rows instead.
+MAX_RANGES = 10_000
 
 
 @dataclass(frozen=True)
@@ -30,22 +33,21 @@ class Prefix:
 
 def with_seq_ranges(df: DataFrame, order_col: str, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
                     range_width: int | None = None) -> DataFrame:
-    """Add ``_range``: equal-width slices of the ``order_col`` axis.
+    """Add ``_range``: slices of the ``order_col`` axis that hold about ``rows_per_range`` rows each.
 
-    The width is chosen from one pass over the ordering column (min, max,
-    count) so that a range holds about ``rows_per_range`` rows on average.
+    The edges are quantiles of the ordering column, exact to a quarter of a range, so gaps and outlying
+    positions don't crowd rows into one range.  ``range_width`` asks for slices of that width instead.
     """
-    if range_width is None:
-        stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                       F.count(F.lit(1)).alias("n")).first()
-        lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-        if not n:
-            return df.withColumn(RANGE, F.lit(0).cast("long"))
-        ranges = max(1, math.ceil(n / max(1, rows_per_range)))
-        range_width = max(1, math.ceil((hi - lo + 1) / ranges))
-    else:
-        lo = 0
-    return df.withColumn(RANGE, F.expr(f"({order_col} - {int(lo)}L) div {int(range_width)}L"))
+    if range_width is not None:
+        return df.withColumn(RANGE, F.expr(f"{order_col} div {int(range_width)}L"))
+    ranges = min(math.ceil(df.select(order_col).count() / max(1, rows_per_range)), MAX_RANGES)
+    if ranges <= 1:
+        return df.withColumn(RANGE, F.lit(0).cast("long"))
+    shares = F.array(*(F.lit(i / ranges) for i in range(1, ranges)))
+    edges = df.agg(F.percentile_approx(order_col, shares, 4 * ranges)).first()[0]
+    splits = [-math.inf, *sorted(set(map(float, edges))), math.inf]
+    placed = Bucketizer(splits=splits, inputCol=order_col, outputCol=RANGE).transform(df)
+    return placed.withColumn(RANGE, F.col(RANGE).cast("long"))
 
 
 def _summary(kind: str, c: str, order_col: str) -> Column:

@@ -21,8 +21,10 @@ def event_time(payload_ts: Column, record_ts: Column) -> Column:
 
 def with_stream_time(df: DataFrame, ts: str = "event_ts", order_col: str = "seq",
                      rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-                     range_width: int | None = None) -> DataFrame:
-    return running(df, [], order_col, {"stream_time": Prefix("max", ts)}, rows_per_range, range_width)
+                     range_width: int | None = None, since: Column | None = None) -> DataFrame:
+    """``since`` is the stream time that the rows before these had reached."""
+    timed = running(df, [], order_col, {"stream_time": Prefix("max", ts)}, rows_per_range, range_width)
+    return timed if since is None else timed.withColumn("stream_time", F.greatest("stream_time", since))
 
 
 def assign_windows(df: DataFrame, ts: str, size: str, slide: str | None = None) -> DataFrame:
@@ -34,8 +36,8 @@ def assign_windows(df: DataFrame, ts: str, size: str, slide: str | None = None)
 
 def split_late(df: DataFrame, ts: str, size: str, slide: str | None = None,
                order_col: str = "seq", rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-               range_width: int | None = None) -> DataFrame:
+               range_width: int | None = None, since: Column | None = None) -> DataFrame:
     """(row, window) pairs with ``stream_time`` and ``is_late``."""
-    timed = with_stream_time(df, ts, order_col, rows_per_range, range_width)
+    timed = with_stream_time(df, ts, order_col, rows_per_range, range_width, since)
     pairs = assign_windows(timed, ts, size, slide)
     return pairs.withColumn("is_late", F.col("window_end") <= F.col("stream_time"))

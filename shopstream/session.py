@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall time, adaptive execution (runtime
 # broadcast of small join sides, skew-join splitting, partition coalescing).
@@ -69,3 +69,9 @@ def job_folder(spark: SparkSession, name: str, create_if_unset: bool = False) ->
     """A new, unique folder for one run of a job under the checkpoint root."""
     root = checkpoint_root(spark, create_if_unset=create_if_unset)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of df, computed once and kept under the checkpoint root, where they outlive a lost executor."""
+    checkpoint_root(df.sparkSession, create_if_unset=df.sparkSession.sparkContext.master.split("[")[0] == "local")
+    return df.checkpoint()

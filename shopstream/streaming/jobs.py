@@ -1,9 +1,10 @@
 """Streaming jobs.  Each ``start_*`` returns the running ``StreamingQuery``.
 
 Native operators are used where Spark has them: streaming aggregation in
-update mode (counts, sums, windowed sums with a zero-delay watermark), the
+update mode (counts and sums), the
 stream-stream outer join with watermarks and a time-range condition,
-``dropDuplicatesWithinWatermark`` for replayed records.  Order-dependent
+``dropDuplicatesWithinWatermark`` for replayed records.  Windowed totals
+carry the stream time from one micro-batch to the next.  Order-dependent
 keyed state (running histograms, current votes, preference maps, joined
 design votes) uses ``applyInPandasWithState``: rows of a key arrive
 unordered and possibly in chunks, so each call gathers the key's rows and
@@ -27,6 +28,7 @@ from shopstream.operators.windows import event_time
 from shopstream.plans import feedback, ingest, inventory, orders, preferences, promotions, tiers, votes
 from shopstream.streaming.seen import first_seen
 from shopstream.streaming.sinks import batch_folder_writer, start
+from shopstream.streaming.windows import window_totals_writer
 
 
 # ---- native aggregations ----
@@ -48,20 +50,11 @@ def start_inventory_event_time(moves: DataFrame, out_dir: str, checkpoint: str,
 
 
 def start_inventory_windows(moves: DataFrame, out_dir: str, checkpoint: str, size: str = "1 hour",
-                            slide: str | None = None, lateness: str = "0 seconds", trigger=None,
-                            compact_every: int | None = None):
-    """Windowed net stock per item; rows behind the watermark are dropped."""
-    timed = (moves.where(F.col("item").isNotNull() & F.col("type").isNotNull())
-             .withColumn("event_ts", event_time(F.col("transaction_time"), F.col("record_ts")))
-             .withWatermark("event_ts", lateness))
-    w = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
-    totals = (timed.groupBy("item", w.alias("window"))
-              .agg(F.sum(signed_quantity(F.col("quantity"), F.col("type"))).alias("net_quantity"))
-              .select("item", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                      "net_quantity"))
-    return start(totals, "inventory_windows", checkpoint,
-                 batch_folder_writer(out_dir, compact_every=compact_every, keys=["item", "window_start"]),
-                 "update", trigger)
+                            slide: str | None = None, trigger=None):
+    """Windowed net stock per item; each batch writes the totals it changes, and late movements beside them.
+
+    Movements are late by the same rule as in the batch queries; see ``streaming.windows``."""
+    return start(moves, "inventory_windows", checkpoint, window_totals_writer(out_dir, size, slide), "append", trigger)
 
 
 def start_feedback_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None,

@@ -1,14 +1,16 @@
 """Streaming jobs over small made-up increments, with a stop and restart in between."""
 
 import datetime as dt
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.plans import feedback, inventory, promotions, ratings, votes
 from shopstream.sources.tables import stream_table
-from shopstream.streaming import jobs
+from shopstream.streaming import jobs, windows
 from shopstream.streaming.sinks import compact_batches, latest_snapshot, latest_update, read_batches, read_current
 
 NOW = {"availableNow": True}
@@ -141,6 +143,26 @@ def test_windowed_stream_equals_batch_when_nothing_is_late(spark):
     assert streamed == batch
 
 
+@pytest.mark.parametrize("cuts, slide", [([], None), ([1], None), ([7, 8, 30], None), ([7, 8, 30], "20 minutes"), ([*range(1, 60, 9)], "20 minutes")])
+def test_windowed_stream_drops_the_same_late_rows_however_it_is_cut(spark, cuts, slide):
+    schema = ("seq long, record_ts timestamp, record_key string, item string, location string, quantity long, "
+              "type string, transaction_time timestamp")
+    rng, t0 = random.Random(11), dt.datetime(2026, 3, 2, 9, 0)
+    rows = [(i, t0 + dt.timedelta(minutes=5 * i), "k", rng.choice(["a", "b", None]), "L", i, rng.choice(["ADD", "LOST", None]),
+             rng.choice([None, t0 + dt.timedelta(minutes=5 * i - rng.choice([0, 10, 50, 200]))])) for i in range(60)]
+    feed = Feed(spark, schema)
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    for a, b in zip([0, *cuts], [*cuts, len(rows)]):
+        feed.add(rng.sample(rows[a:b], b - a))
+        _run(lambda s, o, c: jobs.start_inventory_windows(s, o, c, slide=slide, trigger=NOW), feed, out, ckpt)
+    pairs = inventory.windowed(inventory.signed_moves(spark.createDataFrame(rows, schema)), "1 hour", slide).persist()
+    totals = latest_update(read_batches(spark, out), ["item", "window_start"], ["batch"])
+    assert _rows(totals.select("item", "window_start", "net_quantity")) == _rows(
+        inventory.window_totals(pairs).select("item", "window_start", "net_quantity"))
+    late = pairs.where("is_late").select(*windows.LATE_COLUMNS)
+    assert late.count() > 3 and _rows(read_batches(spark, windows.late_folder(out)).drop("batch")) == _rows(late)
+
+
 def test_ingest_stream_publishes_a_replayed_request_once(spark):
     feed = Feed(spark, "request_id string, received_at timestamp, endpoint string, body string")
     t = dt.datetime(2026, 3, 2, 10)
