@@ -46,15 +46,15 @@ def _pair_columns() -> list:
             F.col("r.payment_method"), F.col("r.payment_number"), F.col("l.total_amount"), F.col("l.username")]
 
 
-def pairs(orders: DataFrame, payments: DataFrame, within: int = WITHIN_SECONDS) -> DataFrame:
-    return interval_match(orders, payments, "k", "o_ts", "p_ts", within).select(*_pair_columns())
+def pairs(orders: DataFrame, payments: DataFrame, within: int = WITHIN_SECONDS, how: str = "inner") -> DataFrame:
+    """Matching pairs; with ``how`` left also the orders without a payment, padded."""
+    return interval_match(orders, payments, "k", "o_ts", "p_ts", within, how).select(*_pair_columns())
 
 
-def unmatched_orders(orders: DataFrame, payments: DataFrame, within: int = WITHIN_SECONDS,
-                     eager: bool = False) -> DataFrame:
-    """Orders with no matching payment (eager: none that arrived before the order), padded."""
-    extra = F.col("r.payment_seq") < F.col("l.order_seq") if eager else None
-    lonely = interval_match(orders, payments, "k", "o_ts", "p_ts", within, "left_anti", extra)
+def unpaid_so_far(orders: DataFrame, payments: DataFrame, within: int = WITHIN_SECONDS) -> DataFrame:
+    """Orders with no matching payment that arrived before them, padded."""
+    earlier = F.col("r.payment_seq") < F.col("l.order_seq")
+    lonely = interval_match(orders, payments, "k", "o_ts", "p_ts", within, "left_anti", earlier)
     return lonely.select(
         "order_seq", F.lit(None).cast("long").alias("payment_seq"), F.col("k").alias("key"),
         "online_order_number", "order_date_time", F.lit(None).cast("timestamp").alias("payment_date_time"),
@@ -69,7 +69,7 @@ def unmatched_payments(orders: DataFrame, payments: DataFrame, within: int = WIT
     extra = F.col("r.order_seq") < F.col("l.payment_seq") if eager else None
     lonely = interval_match(payments, orders, "k", "p_ts", "o_ts", within, "left_anti", extra)
     return lonely.select(
-        F.lit(None).cast("long").alias("order_seq"), "payment_seq", F.col("k").alias("key"),
+        F.lit(None).cast(orders.schema["order_seq"].dataType).alias("order_seq"), "payment_seq", F.col("k").alias("key"),
         F.lit(None).cast("string").alias("online_order_number"),
         F.lit(None).cast("timestamp").alias("order_date_time"), "payment_date_time", "payment_method",
         "payment_number", F.lit(0).alias("total_amount"), F.lit(None).cast("string").alias("username"))
@@ -79,10 +79,11 @@ def join_orders_payments(orders: DataFrame, payments: DataFrame, how: str = "inn
                          emit: str = "settled", within: int = WITHIN_SECONDS) -> DataFrame:
     """``how``: inner, left or outer.  ``emit``: settled (padded rows only for rows
     that never match) or eager (padded rows for rows with no earlier partner)."""
-    out = pairs(orders, payments, within)
     eager = emit == "eager"
-    if how in ("left", "outer"):
-        out = out.unionByName(unmatched_orders(orders, payments, within, eager))
+    padded = how in ("left", "outer")
+    out = pairs(orders, payments, within, "left" if padded and not eager else "inner")
+    if padded and eager:
+        out = out.unionByName(unpaid_so_far(orders, payments, within))
     if how == "outer":
         out = out.unionByName(unmatched_payments(orders, payments, within, eager))
     return out.select(*OUT_COLUMNS)

@@ -56,14 +56,39 @@ def _expand(masked: DataFrame, rows: list[tuple[Column | None, Column]]) -> Data
     return masked.select(F.inline(F.filter(arr, lambda x: x.isNotNull()))).select(*ROUTED_COLUMNS)
 
 
+FANOUT_OUTPUTS = ("pattern", "reward", "storage")
+ROUTE_OUTPUTS = ("pattern_plastic", "pattern_notplastic", "reward", "storage")
+
+
+def _fanout_rows(outputs=FANOUT_OUTPUTS, large_quantity: int = 200) -> list[tuple[Column | None, Column]]:
+    pattern, reward, storage = outputs
+    key = F.col("key")
+    return [
+        (None, _row(pattern, key, pattern=True)),
+        (is_large(F.col("quantity"), large_quantity), _row(reward, key, reward=True)),
+        (None, _row(storage, key, storage=True)),
+    ]
+
+
 def fanout(masked: DataFrame, large_quantity: int = 200) -> DataFrame:
     """pattern (every order), reward (quantity above the threshold), storage (every order)."""
-    key = F.col("key")
-    return _expand(masked, [
-        (None, _row("pattern", key, pattern=True)),
-        (is_large(F.col("quantity"), large_quantity), _row("reward", key, reward=True)),
-        (None, _row("storage", key, storage=True)),
-    ])
+    return _expand(masked, _fanout_rows(large_quantity=large_quantity))
+
+
+def _route_rows(outputs=ROUTE_OUTPUTS, reward_price_floor: int | None = 100, reward_key: str = "input",
+                large_quantity: int = 200) -> list[tuple[Column | None, Column]]:
+    pattern_plastic, pattern_notplastic, reward, storage = outputs
+    plastic = starts_with_ignore_case(F.col("item_name"), "plastic")
+    reward_cond = is_large(F.col("quantity"), large_quantity)
+    if reward_price_floor is not None:
+        reward_cond = reward_cond & ~is_cheap(F.col("price"), reward_price_floor)
+    rkey = F.col("order_location") if reward_key == "location" else F.col("key")
+    return [
+        (plastic, _row(pattern_plastic, F.col("key"), pattern=True)),
+        (~plastic, _row(pattern_notplastic, F.col("key"), pattern=True)),
+        (reward_cond, _row(reward, rkey, reward=True)),
+        (None, _row(storage, base64_text(F.col("order_number")), storage=True)),
+    ]
 
 
 def route(masked: DataFrame, reward_price_floor: int | None = 100, reward_key: str = "input",
@@ -74,17 +99,12 @@ def route(masked: DataFrame, reward_price_floor: int | None = 100, reward_key: s
     otherwise cheap orders (price below the floor) are not rewarded.
     ``reward_key`` is ``input`` (record key) or ``location`` (order location).
     """
-    plastic = starts_with_ignore_case(F.col("item_name"), "plastic")
-    reward_cond = is_large(F.col("quantity"), large_quantity)
-    if reward_price_floor is not None:
-        reward_cond = reward_cond & ~is_cheap(F.col("price"), reward_price_floor)
-    rkey = F.col("order_location") if reward_key == "location" else F.col("key")
-    return _expand(masked, [
-        (plastic, _row("pattern_plastic", F.col("key"), pattern=True)),
-        (~plastic, _row("pattern_notplastic", F.col("key"), pattern=True)),
-        (reward_cond, _row("reward", rkey, reward=True)),
-        (None, _row("storage", base64_text(F.col("order_number")), storage=True)),
-    ])
+    return _expand(masked, _route_rows(ROUTE_OUTPUTS, reward_price_floor, reward_key, large_quantity))
+
+
+def fanout_and_route(masked: DataFrame, fanout_outputs, route_outputs) -> DataFrame:
+    """The rows of ``fanout`` and ``route`` under the given output names, from one pass over the orders."""
+    return _expand(masked, [*_fanout_rows(fanout_outputs), *_route_rows(route_outputs)])
 
 
 def fraud_alerts(masked: DataFrame) -> DataFrame:

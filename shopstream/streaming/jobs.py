@@ -285,10 +285,11 @@ def _vote_state(key, chunks, state):
 
 
 def start_flashsale_tally(vote_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                          compact_every: int | None = None):
+                          compact_every: int | None = None, vote_date: str | None = None):
     """Each customer's current vote kept as state; a change emits -1 for the old item and
-    +1 for the new one, summed per item (items that lose every voter stay at 0)."""
-    rekeyed = votes.user_items(vote_stream)
+    +1 for the new one, summed per item (items that lose every voter stay at 0).  With
+    ``vote_date`` only votes that arrive in that day's sale period count."""
+    rekeyed = votes.user_items(votes.sale_window(vote_stream, vote_date) if vote_date else vote_stream)
     deltas = rekeyed.groupBy("key").applyInPandasWithState(
         _vote_state, "item_name string, delta long", "item string", "append", GroupStateTimeout.NoTimeout)
     tally = deltas.groupBy("item_name").agg(F.sum("delta").alias("vote_count"))
@@ -296,6 +297,13 @@ def start_flashsale_tally(vote_stream: DataFrame, out_dir: str, checkpoint: str,
                  batch_folder_writer(out_dir, compact_every=compact_every, keys=["item_name"]), "update", trigger)
 
 
+def start_flashsale_user_items(vote_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None,
+                               vote_date: str | None = None):
+    """Votes rekeyed by customer, as (customer, item) records; see ``start_flashsale_tally`` for ``vote_date``."""
+    rekeyed = votes.user_items(votes.sale_window(vote_stream, vote_date) if vote_date else vote_stream)
+    return start(rekeyed, "flashsale_user_items", checkpoint, batch_folder_writer(out_dir), "append", trigger)
+
+
 def _preference_state(key, chunks, state):
     rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq")
     maps = json.loads(state.get[0]) if state.exists else {"wish": {}, "cart": {}}
