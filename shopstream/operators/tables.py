@@ -8,7 +8,7 @@ a deleted key stays deleted until a newer value arrives.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,3 +33,17 @@ def filter_table(changelog: DataFrame, predicate: Column, tombstone: str = "is_t
     """
     fails = F.coalesce(F.col(tombstone), F.lit(False)) | ~F.coalesce(predicate, F.lit(False))
     return changelog.withColumn(deleted, fails)
+
+
+def merge_increment(folder: str, increment: DataFrame) -> None:
+    """Add a changelog increment to the table stored in ``folder``.
+
+    Rows are only appended, so the cost follows the increment.  An increment that is merged again changes nothing:
+    ``read_merged`` takes one row per key, the last to arrive.
+    """
+    increment.write.mode("append").parquet(folder)
+
+
+def read_merged(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
+    """The current rows of a table kept with ``merge_increment``; tombstoned keys are deleted."""
+    return latest_per_key(spark.read.parquet(folder), keys)

@@ -64,7 +64,7 @@ def run_output_topics(spark: SparkSession, tables_dir: str, out_dir: str) -> Non
 
 def output_topics_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The messages of all output topics, as written by one run."""
-    folder = job_folder(spark, "output-topics", create_if_unset=spark.sparkContext.master.split("[")[0] == "local")
+    folder = job_folder(spark, "output-topics")
     run_output_topics(spark, tables_dir, folder)
     return spark.read.schema("key string, value binary, topic string").parquet(folder).select("topic", "key", "value")
 

@@ -20,10 +20,6 @@ PAYMENT_ENDPOINTS = ["order.online", "payment.online"]
 RECEIVED = ("received_at",)
 
 
-def _new_folder(spark: SparkSession, name: str) -> str:
-    return job_folder(spark, name, create_if_unset=spark.sparkContext.master.split("[")[0] == "local")
-
-
 def last_arriving(users: DataFrame, value: str) -> DataFrame:
     """(username, value) of each user's last request; of requests received at once, the greatest id is the last."""
     return users.groupBy("username").agg(F.max_by(F.struct(value), F.struct("received_at", "request_id")).alias("_last")).select("username", "_last.*")
@@ -52,7 +48,7 @@ def run_request_offers(spark: SparkSession, tables_dir: str, out_dir: str) -> No
 
 def request_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Premium and subscription offers to the purchasers found in the request log."""
-    out_dir = _new_folder(spark, "request-offers")
+    out_dir = job_folder(spark, "request-offers")
     run_request_offers(spark, tables_dir, out_dir)
     offers = [spark.read.parquet(f"{out_dir}/{topic}").withColumn("topic", F.lit(topic)) for topic in ("premium-offer", "subscription-offer")]
     return offers[0].unionByName(offers[1], allowMissingColumns=True).select(
@@ -75,7 +71,7 @@ def run_request_order_payments(spark: SparkSession, tables_dir: str, out_dir: st
 
 def request_order_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders of the request log matched to its payments within an hour, unmatched ones included."""
-    out_dir = _new_folder(spark, "request-order-payments")
+    out_dir = job_folder(spark, "request-order-payments")
     run_request_order_payments(spark, tables_dir, out_dir)
     return spark.read.parquet(f"{out_dir}/join-order-payment").select(
         F.col("order_seq").alias("order_request_id"), F.col("payment_seq").alias("payment_request_id"), *OUT_COLUMNS[2:])

@@ -43,13 +43,14 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
-def checkpoint_root(spark: SparkSession, create_if_unset: bool = False) -> str:
+def checkpoint_root(spark: SparkSession, create_if_unset: bool | None = None) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to reliable shared storage.  Only when it is
-    unset and ``create_if_unset`` is true (local runs and tests) is a fresh
-    scratch folder made and registered as the checkpoint folder.
+    On a cluster this must be set to reliable shared storage.  Where it is unset, a fresh scratch folder is made and
+    registered only if ``create_if_unset`` is true, which by default holds for local masters alone.
     """
+    if create_if_unset is None:
+        create_if_unset = spark.sparkContext.master.split("[")[0] == "local"
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
@@ -65,7 +66,7 @@ def checkpoint_root(spark: SparkSession, create_if_unset: bool = False) -> str:
     return root.removeprefix("file:")
 
 
-def job_folder(spark: SparkSession, name: str, create_if_unset: bool = False) -> str:
+def job_folder(spark: SparkSession, name: str, create_if_unset: bool | None = None) -> str:
     """A new, unique folder for one run of a job under the checkpoint root."""
     root = checkpoint_root(spark, create_if_unset=create_if_unset)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
@@ -73,5 +74,5 @@ def job_folder(spark: SparkSession, name: str, create_if_unset: bool = False) ->
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows of df, computed once and kept under the checkpoint root, where they outlive a lost executor."""
-    checkpoint_root(df.sparkSession, create_if_unset=df.sparkSession.sparkContext.master.split("[")[0] == "local")
+    checkpoint_root(df.sparkSession)
     return df.checkpoint()

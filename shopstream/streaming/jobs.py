@@ -5,10 +5,11 @@ update mode (counts and sums), the
 stream-stream outer join with watermarks and a time-range condition,
 ``dropDuplicatesWithinWatermark`` for replayed records.  Windowed totals
 carry the stream time from one micro-batch to the next.  Order-dependent
-keyed state (running histograms, current votes, preference maps, joined
-design votes) uses ``applyInPandasWithState``: rows of a key arrive
+keyed state (running histograms, current votes, joined design votes) uses ``applyInPandasWithState``: rows of a key arrive
 unordered and possibly in chunks, so each call gathers the key's rows and
-sorts them by ``seq`` before folding them into the state.
+sorts them by ``seq`` before folding them into the state.  State that does
+not depend on the order (preference maps, user tables) is kept by the
+processors of ``streaming.processors``, a chunk of rows at a time.
 """
 
 from __future__ import annotations
@@ -23,30 +24,28 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from shopstream.functions.numeric import round_half_up_1, signed_quantity
 from shopstream.operators.histogram import _walk_batch
 from shopstream.operators.running import RANGE
-from shopstream.operators.store import read_stored, versions
 from shopstream.operators.windows import event_time
 from shopstream.plans import feedback, ingest, inventory, orders, preferences, promotions, tiers, votes
-from shopstream.streaming.seen import first_seen
+from shopstream.streaming.processors import OfferTable, PreferenceMaps
+from shopstream.streaming.seen import first_seen_ids, first_seen_offsets
 from shopstream.streaming.sinks import batch_folder_writer, start
 from shopstream.streaming.windows import window_totals_writer
 
 
 # ---- native aggregations ----
 
-def start_inventory_net(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                        compact_every: int | None = None):
+def start_inventory_net(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None):
     """Net stock per item, maintained continuously; each batch writes the changed items."""
     net = (moves.where(F.col("item").isNotNull() & F.col("type").isNotNull())
            .groupBy("item").agg(F.sum(signed_quantity(F.col("quantity"), F.col("type"))).alias("net_quantity")))
     return start(net, "inventory_net", checkpoint,
-                 batch_folder_writer(out_dir, compact_every=compact_every, keys=["item"]), "update", trigger)
+                 batch_folder_writer(out_dir), "update", trigger)
 
 
-def start_inventory_event_time(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                               compact_every: int | None = None):
+def start_inventory_event_time(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None):
     """Movements passed through unchanged, restamped with their event time."""
     return start(inventory.restamped(moves), "inventory_event_time", checkpoint,
-                 batch_folder_writer(out_dir, compact_every=compact_every), "append", trigger)
+                 batch_folder_writer(out_dir), "append", trigger)
 
 
 def start_inventory_windows(moves: DataFrame, out_dir: str, checkpoint: str, size: str = "1 hour",
@@ -57,63 +56,58 @@ def start_inventory_windows(moves: DataFrame, out_dir: str, checkpoint: str, siz
     return start(moves, "inventory_windows", checkpoint, window_totals_writer(out_dir, size, slide), "append", trigger)
 
 
-def start_feedback_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                          compact_every: int | None = None):
+def start_feedback_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None):
     """Good and bad word counts per location; each feedback row is counted once."""
     counts = feedback.location_counts(feedback.split_words(posts))
     return start(counts, "feedback_counts", checkpoint,
-                 batch_folder_writer(out_dir, compact_every=compact_every, keys=["location", "sentiment"]),
+                 batch_folder_writer(out_dir),
                  "update", trigger)
 
 
-def start_feedback_split(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                         compact_every: int | None = None):
+def start_feedback_split(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None):
     """(location, word) rows routed to the good and bad outputs (``sentiment`` partitions)."""
     split = feedback.split_words(posts)
     return start(split, "feedback_split", checkpoint,
-                 batch_folder_writer(out_dir, partition_by="sentiment", compact_every=compact_every),
+                 batch_folder_writer(out_dir, partition_by="sentiment"),
                  "append", trigger)
 
 
-def start_feedback_word_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                               compact_every: int | None = None):
+def start_feedback_word_counts(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None):
     """Good and bad counts per word, maintained beside the per-location counts."""
     counts = feedback.word_counts(feedback.split_words(posts))
     return start(counts, "feedback_word_counts", checkpoint,
-                 batch_folder_writer(out_dir, compact_every=compact_every, keys=["word", "sentiment"]),
+                 batch_folder_writer(out_dir),
                  "update", trigger)
 
 
-def start_purchases_all(log: DataFrame, out_dir: str, checkpoint: str, trigger=None, compact_every: int | None = None):
+def start_purchases_all(log: DataFrame, out_dir: str, checkpoint: str, trigger=None):
     """Mobile and web purchases merged; each record is published once, however late it comes."""
     merged = (log.where(F.col("topic").isin("customer-purchase-mobile", "customer-purchase-web"))
               .select("topic", "partition", "offset", "record_ts", F.col("record_key").alias("key"), "value"))
-    once = lambda b, i: first_seen(b, i, f"{out_dir.rstrip('/')}-seen", ["topic", "partition", "offset"], "record_ts")
+    once = lambda b, i: first_seen_offsets(b, i, f"{out_dir.rstrip('/')}-seen")
     return start(merged, "purchases_all", checkpoint,
-                 batch_folder_writer(out_dir, transform=once, compact_every=compact_every),
+                 batch_folder_writer(out_dir, transform=once),
                  "append", trigger)
 
 
 # ---- per-batch multi-output jobs ----
 
-def start_order_mask(order_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                     compact_every: int | None = None):
+def start_order_mask(order_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None):
     """Every order published with the first 12-digit run of its card number masked."""
     return start(orders.mask_orders(order_stream), "order_mask", checkpoint,
-                 batch_folder_writer(out_dir, compact_every=compact_every), "append", trigger)
+                 batch_folder_writer(out_dir), "append", trigger)
 
 
 def start_order_routing(order_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                        alerts_dir: str | None = None, compact_every: int | None = None):
+                        alerts_dir: str | None = None):
     """Masking, routing, rewards, storage and fraud from one read of each increment,
     written in one job per increment (all outputs or none).  The fraud alert table
     (masked suspect orders) goes to ``alerts_dir``, also one folder per increment."""
     routed_writer = batch_folder_writer(out_dir, partition_by="output",
                                         transform=lambda b, _: orders.routed_with_fraud(orders.mask_orders(b)),
-                                        persist=False, compact_every=compact_every)
+                                        persist=False)
     alert_writer = batch_folder_writer(alerts_dir or f"{out_dir.rstrip('/')}-fraud-alerts",
-                                       transform=lambda b, _: orders.fraud_alerts(orders.mask_orders(b)), persist=False,
-                                       compact_every=compact_every)
+                                       transform=lambda b, _: orders.fraud_alerts(orders.mask_orders(b)), persist=False)
 
     def write(batch, batch_id):
         batch = batch.persist()
@@ -125,46 +119,49 @@ def start_order_routing(order_stream: DataFrame, out_dir: str, checkpoint: str,
     return start(order_stream, "order_routing", checkpoint, write, "append", trigger)
 
 
-def start_ingest(requests: DataFrame, out_dir: str, checkpoint: str, trigger=None, compact_every: int | None = None):
+def start_ingest(requests: DataFrame, out_dir: str, checkpoint: str, trigger=None):
     """Requests normalised into topic messages, each request once, however late it comes;
     rejects written beside them."""
     def publish(batch, batch_id):
-        batch = first_seen(batch, batch_id, f"{out_dir.rstrip('/')}-seen", ["request_id"], "received_at")
+        batch = first_seen_ids(batch, batch_id, f"{out_dir.rstrip('/')}-seen", "request_id", "received_at")
         msgs = ingest.topic_messages(batch, deduped=True).withColumn("kind", F.lit("message"))
         rejects = ingest.quarantine(batch, deduped=True).select(
             "request_id", F.lit("request-quarantine").alias("topic"), F.col("endpoint").alias("key"),
             F.to_json(F.struct("body", "reason")).alias("value"), F.lit("reject").alias("kind"))
         return msgs.unionByName(rejects)
     return start(requests, "ingest", checkpoint,
-                 batch_folder_writer(out_dir, partition_by="kind", transform=publish, compact_every=compact_every),
+                 batch_folder_writer(out_dir, partition_by="kind", transform=publish),
                  "append", trigger)
 
 
-def start_offer_lookup(purchases: DataFrame, users_dir: str, out_dir: str, checkpoint: str,
-                       kind: str = "premium", trigger=None, compact_every: int | None = None):
-    """Purchases looked up against the user table, reloaded whole for every increment.
+def start_offer_lookup(purchases: DataFrame, users: DataFrame, out_dir: str, checkpoint: str,
+                       kind: str = "premium", trigger=None):
+    """Purchases looked up in the table of users, which is kept from its own stream in the same job.
 
-    ``users_dir`` is either a folder of user changelog rows or a stored upsert
-    table kept by ``operators.store.merge_increment``; for a store the newest
-    version (one row per user) is read, so each increment scans the snapshot,
-    not the whole changelog.
+    ``kind`` premium: users are filtered to gold and diamond before they enter the table, so a later downgrade removes
+    nobody.  ``kind`` subscription: the latest row per user counts and a tombstone deletes the user.  User rows of a
+    micro-batch enter the table before its purchases are looked up; to load the table whole first, start the job with no
+    purchases waiting.
     """
-    def offers(batch, _):
-        spark = batch.sparkSession
-        users = read_stored(spark, users_dir, include_tombstones=True) if versions(spark, users_dir) \
-            else spark.read.parquet(users_dir)
-        if kind == "premium":
-            return tiers.premium_global(batch, users.where(F.col("topic") == tiers.PREMIUM_USER))
-        return tiers.subscription_global(batch, users.where(F.col("topic") == tiers.SUBSCRIPTION_USER))
-    return start(purchases, f"{kind}_offer_lookup", checkpoint,
-                 batch_folder_writer(out_dir, transform=offers, compact_every=compact_every), "append", trigger)
+    topic, value, number = ((tiers.PREMIUM_USER, "level", "purchase_number") if kind == "premium"
+                            else (tiers.SUBSCRIPTION_USER, "duration", "subscription_number"))
+    changes = users.where((F.col("topic") == topic) & F.col("username").isNotNull())
+    if kind == "premium":
+        changes = tiers.premium_filtered_users(changes)
+    changes = changes.select("username", "seq", F.lit(True).alias("is_user"), F.col(value).alias("value"),
+                             F.coalesce("is_tombstone", F.lit(False)).alias("deleted"))
+    buys = purchases.where(F.col("username").isNotNull()).select(
+        "username", "seq", F.lit(False).alias("is_user"), F.col(number).alias("value"), F.lit(False).alias("deleted"))
+    offers = changes.unionByName(buys).groupBy("username").transformWithStateInPandas(
+        OfferTable(), OfferTable.OUTPUT, "Append", "None")
+    out = offers.select("seq", "username", F.col("value").alias(value), F.col("number").alias(number))
+    return start(out, f"{kind}_offer_lookup", checkpoint, batch_folder_writer(out_dir), "append", trigger, typed_state=True)
 
 
 # ---- stream-stream join ----
 
 def start_order_payment_outer(order_stream: DataFrame, payment_stream: DataFrame, out_dir: str,
-                              checkpoint: str, lateness: str = "8 hours", trigger=None, how: str = "full_outer",
-                              compact_every: int | None = None):
+                              checkpoint: str, lateness: str = "8 hours", trigger=None, how: str = "full_outer"):
     """Order-payment interval join (``how``: full_outer, left_outer or inner); unmatched
     rows are emitted once the watermark passes their hour, and never withdrawn."""
     o = (order_stream.where(F.col("online_order_number").isNotNull())
@@ -183,7 +180,7 @@ def start_order_payment_outer(order_stream: DataFrame, payment_stream: DataFrame
         "payment_date_time", "payment_method", "payment_number",
         F.coalesce(F.col("total_amount"), F.lit(0)).alias("total_amount"), "username")
     return start(joined, f"order_payment_{how}", checkpoint,
-                 batch_folder_writer(out_dir, compact_every=compact_every), "append", trigger)
+                 batch_folder_writer(out_dir), "append", trigger)
 
 
 # ---- keyed state in pandas ----
@@ -201,15 +198,14 @@ def _average_state(key, chunks, state):
                         "total": total, "n": n})
 
 
-def start_rating_average(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                         compact_every: int | None = None):
+def start_rating_average(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None):
     """Running mean rating per location, one row per feedback row; the state is (sum, count)."""
     rows = posts.where(F.col("location").isNotNull()).select("seq", "record_key", "location", "rating")
     walked = rows.groupBy("location").applyInPandasWithState(
         _average_state, AVG_OUT, "total long, n long", "append", GroupStateTimeout.NoTimeout)
     out = walked.select("seq", "key", "location",
                         round_half_up_1(F.col("total") / F.col("n")).alias("average_rating"))
-    return start(out, "rating_average", checkpoint, batch_folder_writer(out_dir, compact_every=compact_every),
+    return start(out, "rating_average", checkpoint, batch_folder_writer(out_dir),
                  "append", trigger)
 
 
@@ -224,15 +220,14 @@ def _net_state(key, chunks, state):
     yield pd.DataFrame({"seq": rows["seq"], "item": key[0], "net_quantity": net})
 
 
-def start_inventory_net_updates(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                                compact_every: int | None = None):
+def start_inventory_net_updates(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None):
     """The item's running net stock after each movement, one row per movement; the
     state is the item's net so far."""
     signed = inventory.signed_moves(moves).select("seq", "item", "signed_quantity")
     out = signed.groupBy("item").applyInPandasWithState(
         _net_state, NET_OUT, "net long", "append", GroupStateTimeout.NoTimeout)
     return start(out, "inventory_net_updates", checkpoint,
-                 batch_folder_writer(out_dir, compact_every=compact_every), "append", trigger)
+                 batch_folder_writer(out_dir), "append", trigger)
 
 
 HIST_OUT = "seq long, key_ string, carry_0 string, total long, n long, values array<int>, counts array<long>"
@@ -249,8 +244,7 @@ def _histogram_state(key, chunks, state):
     yield out
 
 
-def start_rating_histogram(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                           compact_every: int | None = None):
+def start_rating_histogram(posts: DataFrame, out_dir: str, checkpoint: str, trigger=None):
     """Running rating histogram per location, one row per feedback row."""
     rows = posts.where(F.col("location").isNotNull()).select(
         "seq", F.col("location").alias("key_"), F.col("rating").cast("long").alias("value"),
@@ -261,7 +255,7 @@ def start_rating_histogram(posts: DataFrame, out_dir: str, checkpoint: str, trig
     out = walked.select("seq", F.col("carry_0").alias("key"), F.col("key_").alias("location"),
                         round_half_up_1(F.col("total") / F.col("n")).alias("average_rating"),
                         F.map_from_arrays("values", "counts").alias("rating_map"))
-    return start(out, "rating_histogram", checkpoint, batch_folder_writer(out_dir, compact_every=compact_every),
+    return start(out, "rating_histogram", checkpoint, batch_folder_writer(out_dir),
                  "append", trigger)
 
 
@@ -284,8 +278,7 @@ def _vote_state(key, chunks, state):
     yield pd.DataFrame({"item_name": list(deltas), "delta": list(deltas.values())})
 
 
-def start_flashsale_tally(vote_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                          compact_every: int | None = None, vote_date: str | None = None):
+def start_flashsale_tally(vote_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None, vote_date: str | None = None):
     """Each customer's current vote kept as state; a change emits -1 for the old item and
     +1 for the new one, summed per item (items that lose every voter stay at 0).  With
     ``vote_date`` only votes that arrive in that day's sale period count."""
@@ -294,7 +287,7 @@ def start_flashsale_tally(vote_stream: DataFrame, out_dir: str, checkpoint: str,
         _vote_state, "item_name string, delta long", "item string", "append", GroupStateTimeout.NoTimeout)
     tally = deltas.groupBy("item_name").agg(F.sum("delta").alias("vote_count"))
     return start(tally, "flashsale_tally", checkpoint,
-                 batch_folder_writer(out_dir, compact_every=compact_every, keys=["item_name"]), "update", trigger)
+                 batch_folder_writer(out_dir), "update", trigger)
 
 
 def start_flashsale_user_items(vote_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None,
@@ -304,30 +297,14 @@ def start_flashsale_user_items(vote_stream: DataFrame, out_dir: str, checkpoint:
     return start(rekeyed, "flashsale_user_items", checkpoint, batch_folder_writer(out_dir), "append", trigger)
 
 
-def _preference_state(key, chunks, state):
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq")
-    maps = json.loads(state.get[0]) if state.exists else {"wish": {}, "cart": {}}
-    for side, item, t in zip(rows["side"], rows["item_name"], rows["item_time"]):
-        maps[side][item] = t
-    state.update((json.dumps(maps),))
-    wk, ck = sorted(maps["wish"]), sorted(maps["cart"])
-    yield pd.DataFrame({"customer_id": [key[0]], "wish_keys": [wk], "wish_vals": [[maps["wish"][k] for k in wk]],
-                        "cart_keys": [ck], "cart_vals": [[maps["cart"][k] for k in ck]]})
-
-
-def start_customer_preferences(events: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                               compact_every: int | None = None):
+def start_customer_preferences(events: DataFrame, out_dir: str, checkpoint: str, trigger=None):
     """Per-customer item maps kept as state; every increment emits the touched customers' maps."""
     counted = preferences.counted_rows(events).withColumn(
         "item_time", F.date_format("item_time", "yyyy-MM-dd'T'HH:mm:ss"))
-    maps = counted.groupBy("customer_id").applyInPandasWithState(
-        _preference_state, "customer_id string, wish_keys array<string>, wish_vals array<string>, "
-                           "cart_keys array<string>, cart_vals array<string>",
-        "maps string", "append", GroupStateTimeout.NoTimeout)
+    maps = counted.groupBy("customer_id").transformWithStateInPandas(PreferenceMaps(), PreferenceMaps.OUTPUT, "Append", "None")
     out = maps.select("customer_id", F.map_from_arrays("wish_keys", "wish_vals").alias("wish_list_items"),
                       F.map_from_arrays("cart_keys", "cart_vals").alias("shopping_cart_items"))
-    return start(out, "customer_preferences", checkpoint,
-                 batch_folder_writer(out_dir, compact_every=compact_every, keys=["customer_id"]), "append", trigger)
+    return start(out, "customer_preferences", checkpoint, batch_folder_writer(out_dir), "append", trigger, typed_state=True)
 
 
 def _design_state(key, chunks, state):
@@ -369,24 +346,22 @@ def start_web_design_votes(vote_stream: DataFrame, out_dir: str, checkpoint: str
 
 
 def start_active_jobs(posts: DataFrame, order_stream: DataFrame, payment_stream: DataFrame,
-                      premium_purchases: DataFrame, subscription_purchases: DataFrame, users_dir: str,
-                      out_root: str, checkpoint_root: str, trigger=None, compact_every: int | None = None) -> dict:
+                      premium_purchases: DataFrame, subscription_purchases: DataFrame, users: DataFrame,
+                      out_root: str, checkpoint_root: str, trigger=None, lateness: str = "8 hours") -> dict:
     """The four jobs run by default, sharing one session configuration, commit interval
     and checkpoint root: rating histogram, order-payment outer join, premium and
-    subscription offer lookups.  ``compact_every`` makes each job fold its output
-    into a snapshot after every that many micro-batches."""
+    subscription offer lookups.  Orders and payments may be late by ``lateness``;
+    later ones are left out of the join."""
     r = out_root.rstrip("/")
     c = checkpoint_root.rstrip("/")
     return {
-        "rating_histogram": start_rating_histogram(posts, f"{r}/feedback-rating-two", f"{c}/rating_histogram",
-                                                   trigger, compact_every),
+        "rating_histogram": start_rating_histogram(posts, f"{r}/feedback-rating-two", f"{c}/rating_histogram", trigger),
         "order_payment_outer": start_order_payment_outer(order_stream, payment_stream, f"{r}/join-order-payment",
-                                                         f"{c}/order_payment_outer", trigger=trigger,
-                                                         compact_every=compact_every),
-        "premium_offer": start_offer_lookup(premium_purchases, users_dir, f"{r}/premium-offer",
-                                            f"{c}/premium_offer", "premium", trigger, compact_every),
-        "subscription_offer": start_offer_lookup(subscription_purchases, users_dir, f"{r}/subscription-offer",
-                                                 f"{c}/subscription_offer", "subscription", trigger, compact_every),
+                                                         f"{c}/order_payment_outer", lateness, trigger),
+        "premium_offer": start_offer_lookup(premium_purchases, users, f"{r}/premium-offer",
+                                            f"{c}/premium_offer", "premium", trigger),
+        "subscription_offer": start_offer_lookup(subscription_purchases, users, f"{r}/subscription-offer",
+                                                 f"{c}/subscription_offer", "subscription", trigger),
     }
 
 
@@ -417,7 +392,7 @@ def _asof_state(kind: str, keep_missing: bool):
 
 
 def start_asof_offers(tagged: DataFrame, out_dir: str, checkpoint: str, kind: str = "premium",
-                      keep_missing: bool = False, trigger=None, compact_every: int | None = None):
+                      keep_missing: bool = False, trigger=None):
     """Offers from one log of user changes and purchases (column ``side`` is ``user`` or
     ``purchase``), each purchase seeing its user as they stood just before it.
 
@@ -434,28 +409,27 @@ def start_asof_offers(tagged: DataFrame, out_dir: str, checkpoint: str, kind: st
     value_name, number_name = ("level", "purchase_number") if kind == "premium" else ("duration",
                                                                                      "subscription_number")
     out = offers.select("seq", "username", F.col("value").alias(value_name), F.col("number").alias(number_name))
-    return start(out, f"{kind}_asof_offers", checkpoint, batch_folder_writer(out_dir, compact_every=compact_every),
+    return start(out, f"{kind}_asof_offers", checkpoint, batch_folder_writer(out_dir),
                  "append", trigger)
 
 
-def start_inventory_gross(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None,
-                          compact_every: int | None = None):
+def start_inventory_gross(moves: DataFrame, out_dir: str, checkpoint: str, trigger=None):
     """Gross quantity per item (type ignored), maintained continuously."""
     gross = (moves.where(F.col("item").isNotNull()).groupBy("item")
              .agg(F.sum(F.col("quantity").cast("long")).alias("total_quantity")))
     return start(gross, "inventory_gross", checkpoint,
-                 batch_folder_writer(out_dir, compact_every=compact_every, keys=["item"]), "update", trigger)
+                 batch_folder_writer(out_dir), "update", trigger)
 
 
 def start_promotions(log: DataFrame, out_dir: str, checkpoint: str, strict: bool = False,
-                     trigger=None, compact_every: int | None = None, mode: str = "typed"):
+                     trigger=None, mode: str = "typed"):
     """Promotion codes upper-cased continuously, each record once, however late it comes.
     ``mode`` is ``typed`` (decode, upper-case the code, encode;
     undecodable records go to rejects beside them, ``strict`` also rejects unknown
     fields), ``raw`` (the whole text upper-cased) or ``lenient`` (only the code
     upper-cased; any record that fails becomes an empty string)."""
     def rewrite(batch, batch_id):
-        batch = first_seen(batch, batch_id, f"{out_dir.rstrip('/')}-seen", ["topic", "partition", "offset"], "record_ts")
+        batch = first_seen_offsets(batch, batch_id, f"{out_dir.rstrip('/')}-seen")
         if mode == "raw":
             return promotions.upper_raw(batch).withColumn("kind", F.lit("promotion"))
         if mode == "lenient":
@@ -467,7 +441,7 @@ def start_promotions(log: DataFrame, out_dir: str, checkpoint: str, strict: bool
     if mode not in ("typed", "raw", "lenient"):
         raise ValueError(mode)
     return start(log.where(F.col("topic") == "promotion"), f"promotions_{mode}", checkpoint,
-                 batch_folder_writer(out_dir, partition_by="kind", transform=rewrite, compact_every=compact_every),
+                 batch_folder_writer(out_dir, partition_by="kind", transform=rewrite),
                  "append", trigger)
 
 
@@ -534,8 +508,7 @@ def _eager_state(how: str, within_us: int):
 
 
 def start_order_payment_eager(tagged: DataFrame, out_dir: str, checkpoint: str, how: str = "left",
-                              lateness: str = "8 hours", within_seconds: int = 3600, trigger=None,
-                              compact_every: int | None = None):
+                              lateness: str = "8 hours", within_seconds: int = 3600, trigger=None):
     """Eager left or outer order-payment join over one log of orders and payments
     (``side`` is ``order`` or ``payment``): a row with no earlier partner emits a padded
     row at once, and every pair is emitted when its later row arrives.  Held rows expire
@@ -550,4 +523,4 @@ def start_order_payment_eager(tagged: DataFrame, out_dir: str, checkpoint: str,
         _eager_state(how, within_seconds * 1_000_000), EAGER_OUT, "held string", "append",
         GroupStateTimeout.EventTimeTimeout)
     return start(joined, f"order_payment_eager_{how}", checkpoint,
-                 batch_folder_writer(out_dir, compact_every=compact_every), "append", trigger)
+                 batch_folder_writer(out_dir), "append", trigger)

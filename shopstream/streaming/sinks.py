@@ -1,45 +1,28 @@
-"""Idempotent micro-batch sinks, readers of their folders, and compaction.
+"""Idempotent micro-batch sinks and readers of their folders.
 
-Each micro-batch lands in ``out_dir/batch=<id>``.  A long-running job would
-pile up one folder per commit, so ``compact_batches`` folds the committed
-batches up to a given id into ``out_dir/snapshot=<id>``: the latest row per
-key for update outputs, every row for append outputs.  Each compaction starts
-from the previous snapshot, so its cost follows the new batches, not the
-whole history.  A snapshot counts only once its one-row marker under
-``out_dir/compacted`` is written, after the snapshot itself, so a snapshot
-whose write died part-way is never read.  ``read_current`` reads the newest
-snapshot plus the batches after it; older batch folders are pruned by their ``batch`` value and may be
-removed by the store's retention policy (this module never deletes them).
+Each micro-batch lands in ``out_dir/batch=<id>``; one that is replayed writes the same folder again.  Readers of an
+update output take the last row per key with ``latest_update``.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch"
-SNAPSHOT = "snapshot"
-MARKERS = "compacted"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COMMIT_INTERVAL = "3 seconds"
 
 
-def batch_folder_writer(out_dir: str, partition_by: str | None = None, transform=None, persist: bool = True,
-                        compact_every: int | None = None, keys: list[str] | None = None):
+def batch_folder_writer(out_dir: str, partition_by: str | None = None, transform=None, persist: bool = True):
     """foreachBatch function writing each micro-batch to ``out_dir/batch=<id>``.
 
     ``transform(df, batch_id)`` may turn the micro-batch into the rows to
     write; the batch is persisted while it is transformed so the input is
     read once for every output (``persist=False`` when the caller already
     holds it persisted for several writers).
-
-    ``compact_every`` folds the output into a snapshot after every that many
-    batches written by this run (``keys`` for update outputs).  A batch that
-    is replayed after a failure rewrites the same rows, so a snapshot that
-    already holds it stays right.
     """
-    written = [0]
-
     def write(df: DataFrame, batch_id: int) -> None:
         path = f"{out_dir.rstrip('/')}/{BATCH}={batch_id:012d}"
         if transform is not None and persist:
@@ -55,11 +38,6 @@ def batch_folder_writer(out_dir: str, partition_by: str | None = None, transform
                 df = transform(df, batch_id)
             writer = df.write.mode("overwrite")
             (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
-        if compact_every:
-            written[0] += 1
-            if written[0] >= compact_every:
-                compact_batches(df.sparkSession, out_dir, batch_id, keys, partition_by=partition_by)
-                written[0] = 0
     return write
 
 
@@ -68,60 +46,6 @@ def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.option("basePath", out_dir).parquet(f"{out_dir.rstrip('/')}/{BATCH}=*")
 
 
-def latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
-    """The highest batch id folded into a finished snapshot of ``out_dir``, or None."""
-    try:
-        marks = spark.read.parquet(f"{out_dir.rstrip('/')}/{MARKERS}")
-    except AnalysisException:
-        return None
-    return marks.agg(F.max("snapshot_batch")).first()[0]
-
-
-def read_current(spark: SparkSession, out_dir: str, keys: list[str] | None = None,
-                 order: list[str] | None = None, upto_batch: int | None = None) -> DataFrame:
-    """The rows of the newest snapshot plus every batch after it (up to
-    ``upto_batch`` when given), each with its ``batch`` number.
-
-    With ``keys`` (an update output) only the latest row per key is kept,
-    ordered by ``order`` (default: batch).
-    """
-    root = out_dir.rstrip("/")
-    snap = latest_snapshot(spark, out_dir)
-    batches = read_batches(spark, out_dir)
-    if upto_batch is not None:
-        batches = batches.where(F.col(BATCH) <= upto_batch)
-    if snap is not None:
-        older = (spark.read.option("basePath", out_dir).parquet(f"{root}/{SNAPSHOT}={snap:012d}")
-                 .drop(SNAPSHOT))
-        rows = older.unionByName(batches.where(F.col(BATCH) > snap))
-    else:
-        rows = batches
-    return latest_update(rows, keys, order or [BATCH]) if keys else rows
-
-
-def compact_batches(spark: SparkSession, out_dir: str, upto_batch: int, keys: list[str] | None = None,
-                    order: list[str] | None = None, partition_by: str | None = None) -> str:
-    """Fold the snapshot and batches up to ``upto_batch`` into ``snapshot=<upto_batch>``.
-
-    ``upto_batch`` must be a committed batch id (for instance the query's
-    ``lastProgress["batchId"]``), so a batch still being written is never
-    folded.  ``partition_by`` keeps the batch folders' layout.  Writing the
-    same snapshot again gives the same rows, so a lost or repeated compaction
-    is harmless; a request at or below the newest snapshot writes nothing.
-    Returns the newest snapshot folder.
-    """
-    root = out_dir.rstrip("/")
-    snap = latest_snapshot(spark, out_dir)
-    if snap is not None and snap >= upto_batch:
-        return f"{root}/{SNAPSHOT}={snap:012d}"
-    path = f"{root}/{SNAPSHOT}={upto_batch:012d}"
-    writer = read_current(spark, out_dir, keys, order, upto_batch).write.mode("overwrite")
-    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
-    (spark.range(1).select(F.lit(upto_batch).cast("long").alias("snapshot_batch")).coalesce(1)
-     .write.mode("overwrite").parquet(f"{root}/{MARKERS}/{SNAPSHOT}={upto_batch:012d}"))
-    return path
-
-
 def latest_update(updates: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """The last update per key, ordered by ``order`` (batch first)."""
     value_cols = [c for c in updates.columns if c not in keys]
@@ -131,9 +55,19 @@ def latest_update(updates: DataFrame, keys: list[str], order: list[str]) -> Data
 
 
 def start(df: DataFrame, name: str, checkpoint: str, writer, output_mode: str = "append",
-          trigger: dict | None = None):
-    """Start a query with a checkpoint and the project's commit interval (3 s by default)."""
+          trigger: dict | None = None, typed_state: bool = False):
+    """Start a query with a checkpoint and the project's commit interval (3 s by default).
+
+    ``typed_state`` is for queries with stateful processors, whose state needs the RocksDB store."""
     w = (df.writeStream.queryName(name).option("checkpointLocation", checkpoint)
          .outputMode(output_mode).foreachBatch(writer))
     w = w.trigger(**(trigger or {"processingTime": COMMIT_INTERVAL}))
-    return w.start()
+    if not typed_state:
+        return w.start()
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return w.start()  # a query keeps the settings it was started with
+    finally:
+        conf.set(STATE_STORE, before)

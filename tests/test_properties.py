@@ -73,35 +73,3 @@ def test_interval_match_matches_brute_force(spark, left, right):
     assert sorted((r.ls, r.rs) for r in pairs) == want
     lonely = interval_match(ldf, rdf, "k", "lt", "rt", 3600, "left_anti").select("ls").collect()
     assert sorted(r.ls for r in lonely) == sorted({a for a, _, _ in lrows} - {a for a, _ in want})
-
-
-
-batches_strategy = st.lists(
-    st.lists(st.tuples(st.sampled_from(["a", "b", "hot", None]), st.one_of(st.none(), st.integers(-9, 9))),
-             max_size=6),
-    min_size=1, max_size=7)
-
-
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(batches=batches_strategy, cuts=st.sets(st.integers(0, 6), max_size=3))
-def test_compacted_output_reads_as_every_batch(spark, batches, cuts):
-    import tempfile
-
-    from shopstream.streaming.sinks import compact_batches, read_current
-
-    keyed, appended = tempfile.mkdtemp(prefix="compact-keyed-"), tempfile.mkdtemp(prefix="compact-append-")
-    want_latest, want_all = {}, []
-    for b, rows in enumerate(batches):
-        # an update-mode output holds at most one row per key in a batch
-        per_key = list(dict(rows).items())
-        frame = spark.createDataFrame(per_key, "k string, v int").coalesce(1)
-        frame.write.parquet(f"{keyed}/batch={b:012d}")
-        frame.write.parquet(f"{appended}/batch={b:012d}")
-        want_latest.update(per_key)
-        want_all.extend(per_key)
-        if b in cuts:
-            compact_batches(spark, keyed, b, keys=["k"])
-            compact_batches(spark, appended, b)
-    assert {r.k: r.v for r in read_current(spark, keyed, ["k"]).collect()} == want_latest
-    got_all = [(r.k, r.v) for r in read_current(spark, appended).collect()]
-    assert sorted(got_all, key=repr) == sorted(want_all, key=repr)

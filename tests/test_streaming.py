@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.plans import feedback, inventory, promotions, ratings, votes
+from shopstream.plans import feedback, inventory, preferences, promotions, ratings, votes
 from shopstream.sources.tables import stream_table
-from shopstream.streaming import jobs, windows
-from shopstream.streaming.sinks import compact_batches, latest_snapshot, latest_update, read_batches, read_current
+from shopstream.streaming import jobs, seen, windows
+from shopstream.streaming.sinks import latest_update, read_batches
 
 NOW = {"availableNow": True}
 
@@ -180,21 +180,67 @@ def test_ingest_stream_publishes_a_replayed_request_once(spark):
     assert [r.request_id for r in got.where("kind = 'reject'").collect()] == ["r3"]
 
 
-def test_offer_lookup_reads_the_newest_store_version(spark):
-    from shopstream.operators.store import merge_increment
-    users = spark.createDataFrame(
-        [(1, "premium-user", "a", False, "gold", None), (2, "premium-user", "b", False, "silver", None)],
-        "seq long, topic string, username string, is_tombstone boolean, level string, duration string")
-    store = tempfile.mkdtemp(prefix="store-")
-    merge_increment(spark, store, users, ["topic", "username"])
-    merge_increment(spark, store, spark.createDataFrame(
-        [(5, "premium-user", "b", False, "Diamond", None)], users.schema), ["topic", "username"])
-    feed = Feed(spark, "seq long, purchase_number string, username string")
-    feed.add([(10, "P1", "a"), (11, "P2", "b"), (12, "P3", "c")])
-    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
-    _run(lambda s, o, c: jobs.start_offer_lookup(s, store, o, c, "premium", NOW), feed, out, ckpt)
-    got = sorted((r.username, r.level) for r in read_batches(spark, out).collect())
-    assert got == [("a", "gold"), ("b", "Diamond")]
+USERS = "seq long, topic string, username string, is_tombstone boolean, level string, duration string"
+
+
+def test_offers_from_a_user_table_kept_in_the_same_job(spark):
+    users, buys = Feed(spark, USERS), Feed(spark, "seq long, purchase_number string, subscription_number string, username string")
+    outs = {kind: (tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")) for kind in ("premium", "subscription")}
+
+    def run():
+        for kind, (out, ckpt) in outs.items():
+            jobs.start_offer_lookup(buys.stream(), users.stream(), out, ckpt, kind, NOW).awaitTermination()
+    users.add([(1, "premium-user", "a", False, "gold", None), (2, "premium-user", "b", False, "silver", None), (3, "subscription-user", "a", False, None, "1y")])
+    buys.add([(10, "P1", "S1", "a"), (11, "P2", "S2", "b"), (12, "P3", "S3", None)])
+    run()
+    # The downgrade of a removes nobody from the premium table; a tombstone deletes the subscription; an older row changes nothing.
+    users.add([(4, "premium-user", "a", False, "silver", None), (5, "premium-user", "b", False, "Diamond", None), (6, "subscription-user", "a", True, None, None),
+               (7, "subscription-user", "b", False, None, None), (0, "premium-user", "a", False, "diamond", None)])
+    run()
+    buys.add([(20, "P4", "S4", "a"), (21, "P5", "S5", "b"), (22, "P6", "S6", "c")])
+    run()
+    found = lambda kind: sorted(tuple(r) for r in read_batches(spark, outs[kind][0]).drop("batch").collect())
+    assert found("premium") == [(10, "a", "gold", "P1"), (20, "a", "gold", "P4"), (21, "b", "Diamond", "P5")]
+    assert found("subscription") == [(10, "a", "1y", "S1"), (21, "b", None, "S5")]
+
+
+def test_preference_maps_keep_the_last_arrival_of_each_item(spark):
+    schema = "seq long, topic string, customer_id string, item_name string, cart_datetime timestamp, wishlist_datetime timestamp"
+    t = lambda h: dt.datetime(2026, 3, 2, h)
+    rows = [(4, preferences.CART, "u", "a", t(1), None), (2, preferences.CART, "u", "a", t(9), None), (3, preferences.WISHLIST, "u", "a", None, t(3)),
+            (5, preferences.WISHLIST, "v", "b", None, t(5)), (1, preferences.CART, "u", "a", t(8), None), (7, preferences.CART, "u", "c", t(7), None)]
+    feed, out, ckpt = Feed(spark, schema), tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    for some in (rows[:4], rows[4:]):
+        feed.add(some)
+        _run(lambda s, o, c: jobs.start_customer_preferences(s, o, c, NOW), feed, out, ckpt)
+    found = latest_update(read_batches(spark, out), ["customer_id"], ["batch"]).select("customer_id", "wish_list_items", "shopping_cart_items")
+    want = preferences.preference_maps(preferences.latest_items(preferences.counted_rows(spark.createDataFrame(rows, schema))))
+    key = lambda df: {r[0]: (r[1], r[2]) for r in df.collect()}
+    assert key(found) == key(want) and key(found)["u"][1] == {"a": "2026-03-02T01:00:00", "c": "2026-03-02T07:00:00"}
+
+
+def test_the_memory_of_published_offsets_does_not_grow(spark, tmp_path):
+    folder, schema = str(tmp_path), "topic string, partition int, offset long"
+    published = []
+    for i in range(50):
+        # Neighbouring batches overlap, and every fifth leaves a gap that the next one closes.
+        offsets = [*range(10 * i - 3, 10 * i + 10)] if i % 5 != 2 else [*range(10 * i, 10 * i + 4), *range(10 * i + 6, 10 * i + 10)]
+        offsets += [10 * i - 6, 10 * i - 5] if i % 5 == 3 else []
+        rows = [("t", p, o) for p in (0, 1) for o in offsets if o >= 0]
+        published += [tuple(r) for r in seen.first_seen_offsets(spark.createDataFrame(rows, schema), i, folder).collect()]
+    assert sorted(published) == [("t", p, o) for p in (0, 1) for o in range(500)]
+    sizes = [spark.read.parquet(f"{folder}/batch={i:012d}").count() for i in (0, 2, 3, 49)]
+    assert sizes == [2, 4, 2, 2]
+
+
+def test_a_replayed_micro_batch_publishes_the_same_again(spark, tmp_path):
+    batch = lambda *ids: spark.createDataFrame([(i, dt.datetime(2026, 3, day, 12)) for i, day in ids], "id string, at timestamp")
+    found = lambda df: sorted(r["id"] for r in df.collect())
+    publish = lambda df, i: found(seen.first_seen_ids(df, i, str(tmp_path), "id", "at"))
+    assert publish(batch(("a", 2), ("b", 3), ("b", 3)), 0) == ["a", "b"]
+    for _ in range(2):
+        assert publish(batch(("a", 2), ("c", 3)), 1) == ["c"]
+    assert publish(batch(("c", 3), ("b", 3), ("d", 5)), 2) == ["d"]
 
 
 def test_asof_offers_see_the_user_as_of_each_purchase(spark):
@@ -229,95 +275,10 @@ def test_eager_join_pads_then_pairs(spark):
     assert got == [(0, 2, "B"), (1, 0, "A"), (1, 3, "A"), (4, 0, "B")]
 
 
-def _last_batch(start, feed, out, ckpt):
-    q = start(feed.stream(), out, ckpt)
-    q.awaitTermination()
-    return q.lastProgress["batchId"]
-
-
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_compacted_updates_read_the_same_as_every_batch(spark):
-    feed = Feed(spark, "seq long, record_ts timestamp, customer_id string, item_name string")
-    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
-    start = lambda s, o, c: jobs.start_flashsale_tally(s, o, c, NOW)
-    feed.add([(1, None, "u1", "a"), (2, None, "u2", "a"), (3, None, "u3", None)])
-    first = _last_batch(start, feed, out, ckpt)
-    feed.add([(4, None, "u1", "b")])
-    second = _last_batch(start, feed, out, ckpt)
-    compact_batches(spark, out, first, keys=["item_name"])
-    assert latest_snapshot(spark, out) == first
-    # a snapshot whose write died before its marker is never read
-    spark.createDataFrame([("a", 99, 7)], "item_name string, vote_count long, batch int") \
-        .write.parquet(f"{out}/snapshot={second:012d}")
-    assert latest_snapshot(spark, out) == first
-    # votes move between items after the snapshot, and again after a second one
-    assert _rows(read_current(spark, out, ["item_name"])) == _rows(
-        latest_update(read_batches(spark, out), ["item_name"], ["batch"]))
-    compact_batches(spark, out, second, keys=["item_name"])
-    assert latest_snapshot(spark, out) == second
-    feed.add([(5, None, "u2", "b"), (6, None, "u1", "a")])
-    _last_batch(start, feed, out, ckpt)
-    want = latest_update(read_batches(spark, out), ["item_name"], ["batch"])
-    assert _rows(read_current(spark, out, ["item_name"])) == _rows(want)
-    assert {r.item_name: r.vote_count for r in want.collect()} == {"a": 1, "b": 1}
-    # asking again for an older or equal batch writes nothing new
-    assert compact_batches(spark, out, first, keys=["item_name"]).endswith(f"snapshot={second:012d}")
-
-
-def test_compacted_appends_keep_every_row(spark):
-    feed = Feed(spark, "topic string, partition int, offset long, record_ts timestamp, record_key string, value string")
-    t = dt.datetime(2026, 3, 2, 10)
-    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
-    start = lambda s, o, c: jobs.start_purchases_all(s, o, c, trigger=NOW)
-    feed.add([("customer-purchase-web", 0, 1, t, "k", "{}"), ("customer-purchase-web", 0, 2, t, None, None)])
-    first = _last_batch(start, feed, out, ckpt)
-    compact_batches(spark, out, first)
-    feed.add([("customer-purchase-mobile", 0, 1, t, "m", "{}"), ("customer-purchase-web", 0, 1, t, "k", "{}")])
-    _last_batch(start, feed, out, ckpt)
-    got = read_current(spark, out).drop("batch")
-    assert _rows(got) == _rows(read_batches(spark, out).drop("batch"))
-    assert sorted((r.topic, r.offset) for r in got.collect()) == [
-        ("customer-purchase-mobile", 1), ("customer-purchase-web", 1), ("customer-purchase-web", 2)]
-
-
-def test_jobs_compact_their_own_output_as_they_run(spark):
-    schema = "seq long, record_ts timestamp, record_key string, feedback string, location string, rating int"
-    feed = Feed(spark, schema)
-    rows = [(i, None, f"k{i}", "x", "L" if i % 2 else "M", i % 5) for i in range(1, 8)]
-    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
-    start = lambda s, o, c: jobs.start_rating_histogram(s, o, c, NOW, compact_every=2)
-    for r in rows[:5]:
-        feed.add([r])
-    last = _last_batch(start, feed, out, ckpt)
-    for r in rows[5:]:
-        feed.add([r])
-    last = _last_batch(start, feed, out, ckpt)
-    assert latest_snapshot(spark, out) == last
-    got = sorted((r.seq, r.average_rating, tuple(sorted(r.rating_map.items())))
-                 for r in read_current(spark, out).collect())
-    want = sorted((r.seq, r.average_rating, tuple(sorted(r.rating_map.items())))
-                  for r in ratings.rating_histograms(spark.createDataFrame(rows, schema)).collect())
-    assert got == want
-
-
-def test_tally_compacted_by_the_job_keeps_retractions(spark):
-    feed = Feed(spark, "seq long, record_ts timestamp, customer_id string, item_name string")
-    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
-    start = lambda s, o, c: jobs.start_flashsale_tally(s, o, c, NOW, compact_every=1)
-    feed.add([(1, None, "u1", "a"), (2, None, "u2", "a")])
-    feed.add([(3, None, "u1", "b")])
-    _run(start, feed, out, ckpt)
-    feed.add([(4, None, "u2", "b"), (5, None, "u3", "c")])
-    last = _last_batch(start, feed, out, ckpt)
-    assert latest_snapshot(spark, out) == last
-    got = {r.item_name: r.vote_count for r in read_current(spark, out, ["item_name"]).collect()}
-    assert got == {"a": 0, "b": 2, "c": 1}
-
-
-
 def test_net_updates_stream_equals_batch(spark):
     schema = ("seq long, record_ts timestamp, record_key string, item string, location string, quantity long, "
               "type string, transaction_time timestamp")
@@ -347,13 +308,13 @@ def test_feedback_split_stream_equals_batch(spark):
     rows = [(1, None, "k1", "Good, good and HAPPY!", "L", 5), (2, None, "k2", "good-bad; sad", "M", 1),
             (3, None, "k3", "angry but helpful", None, 3), (4, None, "k4", None, "L", 2)]
     out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
-    start = lambda s, o, c: jobs.start_feedback_split(s, o, c, NOW, compact_every=1)
+    start = lambda s, o, c: jobs.start_feedback_split(s, o, c, NOW)
     feed.add(rows[:2])
     _run(start, feed, out, ckpt)
     feed.add(rows[2:])
     _run(start, feed, out, ckpt)
     cols = ["seq", "key", "word", "sentiment"]
-    streamed = sorted((tuple(r) for r in read_current(spark, out).select(*cols).collect()), key=repr)
+    streamed = sorted((tuple(r) for r in read_batches(spark, out).select(*cols).collect()), key=repr)
     batch = sorted((tuple(r) for r in feedback.split_words(spark.createDataFrame(rows, schema)).select(*cols)
                     .collect()), key=repr)
     assert streamed == batch
