@@ -26,7 +26,7 @@ MAX_RANGES = 10_000
 
 @dataclass(frozen=True)
 class Prefix:
-    """One running aggregate: ``kind`` is sum, count, max or last (last non-null)."""
+    """One running aggregate: ``kind`` is sum, count, max, last (last non-null) or previous (last non-null before the row)."""
     kind: str
     column: str
 
@@ -57,7 +57,7 @@ def _summary(kind: str, c: str, order_col: str) -> Column:
         return F.count(c)
     if kind == "max":
         return F.max(c)
-    if kind == "last":
+    if kind in ("last", "previous"):
         return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col)))
     raise ValueError(kind)
 
@@ -83,7 +83,7 @@ def _within(kind: str, c: str, w) -> Column:
 def running(df: DataFrame, keys: list[str], order_col: str, aggs: dict[str, Prefix],
             rows_per_range: int = DEFAULT_ROWS_PER_RANGE, range_width: int | None = None) -> DataFrame:
     """Add one column per entry of ``aggs``: the aggregate over rows of the same
-    ``keys`` with ``order_col`` <= this row's (this row included).
+    ``keys`` with ``order_col`` <= this row's (this row included, except for ``previous``).
 
     ``order_col`` must be a unique integer ordering (the log position).  Keys
     must be non-null (callers filter null keys first), so the offset join and
@@ -100,9 +100,10 @@ def running(df: DataFrame, keys: list[str], order_col: str, aggs: dict[str, Pref
     joined = ranged.join(offsets, part, "left")
     inside = Window.partitionBy(*part).orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     cols = {}
     for name, p in aggs.items():
-        here = _within(p.kind, p.column, inside)
+        here = _within(p.kind, p.column, earlier if p.kind == "previous" else inside)
         off = F.col(f"_o_{name}")
         if p.kind in ("sum", "count"):
             cols[name] = F.coalesce(off, F.lit(0)) + F.coalesce(here, F.lit(0))

@@ -25,12 +25,12 @@ def read_moves(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
     return read_table(spark, tables_dir, "inventory_moves", columns)
 
 
-def signed_moves(moves: DataFrame) -> DataFrame:
-    """Kept movements (item and type set) with signed quantity and event time."""
+def signed_moves(moves: DataFrame, *keep: str) -> DataFrame:
+    """Kept movements (item and type set) with signed quantity and event time, and the columns ``keep``."""
     return (moves.where(F.col("item").isNotNull() & F.col("type").isNotNull())
             .select("seq", "item",
                     signed_quantity(F.col("quantity"), F.col("type")).alias("signed_quantity"),
-                    event_time(F.col("transaction_time"), F.col("record_ts")).alias("event_ts")))
+                    event_time(F.col("transaction_time"), F.col("record_ts")).alias("event_ts"), *keep))
 
 
 def gross_totals(moves: DataFrame) -> DataFrame:
@@ -47,6 +47,22 @@ def net_updates(signed: DataFrame, **ranges) -> DataFrame:
     return out.select("seq", "item", "net_quantity")
 
 
+def shortages(signed: DataFrame, **ranges) -> DataFrame:
+    """Periods in which an item's net stock was below zero, from movements with their ``record_ts``.
+
+    A period begins where a movement takes the stock from 0 or more to below 0.  Movements are numbered by the periods
+    begun so far, so the first one of a number that leaves 0 or more ends the period.
+    """
+    stock = running(signed, ["item"], "seq", {"net": Prefix("sum", "signed_quantity")}, **ranges)
+    begins = (F.col("net") < 0) & (F.col("net") - F.col("signed_quantity") >= 0)
+    numbered = running(stock.withColumn("begins", begins.cast("int")), ["item"], "seq", {"period": Prefix("sum", "begins")}, **ranges)
+    short = F.col("net") < 0
+    return (numbered.where("period > 0").groupBy("item", "period").agg(
+        F.min(F.when(short, F.col("seq"))).alias("start_seq"), F.min_by("record_ts", F.when(short, F.col("seq"))).alias("started_at"),
+        F.min_by("record_ts", F.when(~short, F.col("seq"))).alias("ended_at"), F.min("net").alias("lowest_quantity"),
+        F.count_if(short).alias("movement_count")).drop("period"))
+
+
 def windowed(signed: DataFrame, size: str = HOUR, slide: str | None = None, **ranges) -> DataFrame:
     return split_late(signed, "event_ts", size, slide, **ranges)
 
@@ -82,6 +98,11 @@ def inventory_net_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return net_updates(signed_moves(read_moves(spark, tables_dir)))
 
 
+def stock_shortages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every period in which an item's net stock was below zero: when it began and ended, and how deep it went."""
+    return shortages(signed_moves(read_moves(spark, tables_dir), "record_ts"))
+
+
 def inventory_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movements passed through with their event time (transaction time, else arrival)."""
     return restamped(read_moves(spark, tables_dir))
@@ -155,6 +176,16 @@ SELECT seq, item, CAST(sum(signed_quantity) OVER (PARTITION BY item ORDER BY seq
        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS net_quantity
 FROM ({_SIGNED})
 """
+SHORTAGES_SQL = f"""
+WITH n AS (SELECT s.seq, s.item, m.record_ts, sum(signed_quantity) OVER (PARTITION BY s.item ORDER BY s.seq) AS net
+           FROM ({_SIGNED}) s JOIN inventory_moves m ON m.seq = s.seq),
+b AS (SELECT *, net < 0 AND coalesce(lag(net) OVER (PARTITION BY item ORDER BY seq), 0) >= 0 AS begins,
+             lead(record_ts) OVER (PARTITION BY item ORDER BY seq) AS next_at FROM n),
+p AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY item ORDER BY seq) AS period FROM b)
+SELECT item, min(seq) AS start_seq, arg_min(record_ts, seq) AS started_at, arg_max_null(next_at, seq) AS ended_at,
+       CAST(min(net) AS BIGINT) AS lowest_quantity, count(*) AS movement_count
+FROM p WHERE net < 0 GROUP BY item, period
+"""
 EVENT_TIME_SQL = """
 SELECT seq, record_key AS key, item, location, quantity, type, transaction_time,
        coalesce(transaction_time, record_ts) AS event_ts

@@ -216,11 +216,14 @@ def audited(routed: DataFrame, name: str = "fraud-audit"):
 
 def run_order_routing(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     """Routing, rewards, storage and fraud outputs in one pass, one folder per output;
-    the fraud alert table is written beside them.  Returns the fraud audit counters."""
+    the fraud alert table and an audit line for each fraud order are written beside them.
+    Returns the number and total amount of fraud orders."""
     masked = order_mask(spark, tables_dir)
     rows, obs = audited(routed_with_fraud(masked))
     write_routed(rows, out_dir, "orders-routed")
     write_topic(fraud_alerts(masked), out_dir, "fraud-alerts")
+    fraud = spark.read.parquet(f"{out_dir}/orders-routed").where("output = 'fraud'")
+    write_labelled(fraud.select("seq", "key", F.col("total_item_amount").alias("amount")), out_dir, "fraud-audit")
     return obs.get
 
 

@@ -105,6 +105,23 @@ def vote_counts(votes: DataFrame, **ranges) -> DataFrame:
             .agg(F.sum("n").cast("long").alias("user_count")))
 
 
+def vote_updates(votes: DataFrame, **ranges) -> DataFrame:
+    """Every change of a user's joined vote, in the order of ``seq``; ``deleted`` marks users who no longer have one."""
+    states = running(votes.withColumn("_c", _side(COLOR_TOPIC, "color")).withColumn("_l", _side(LAYOUT_TOPIC, "layout")),
+                     ["username"], "seq", {"c": Prefix("last", "_c"), "l": Prefix("last", "_l"),
+                                           "old_c": Prefix("previous", "_c"), "old_l": Prefix("previous", "_l")}, **ranges)
+    joined = lambda c, l: F.when(F.col(f"{c}.v").isNotNull() & F.col(f"{l}.v").isNotNull(),
+                                 F.struct(F.col(f"{c}.v").alias("color"), F.col(f"{l}.v").alias("layout")))
+    changes = states.select("seq", "username", joined("c", "l").alias("vote"), joined("old_c", "old_l").alias("old"))
+    return changes.where(~F.col("vote").eqNullSafe(F.col("old"))).select(
+        "seq", "username", "vote.color", "vote.layout", F.col("vote").isNull().alias("deleted"))
+
+
+def web_design_vote_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of the joined design votes as a record, deletions included, for consumers that keep their own copy."""
+    return vote_updates(read_design_votes(spark, tables_dir))
+
+
 def web_design_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's latest color joined with their latest layout, for users holding both."""
     return joined_votes(read_design_votes(spark, tables_dir))
@@ -119,7 +136,7 @@ def run_web_votes(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     votes = read_design_votes(spark, tables_dir)
     write_topic(votes.where(F.col("topic") == COLOR_TOPIC).select("seq", F.col("username").alias("key"), "color"),
                 out_dir, "web-vote-username-color")
-    write_topic(joined_votes(votes), out_dir, "web-vote-result")
+    write_topic(vote_updates(votes), out_dir, "web-vote-result")
     counts = vote_counts(votes)
     write_labelled(counts.where("dimension = 'color'"), out_dir, "color-count")
     write_labelled(counts.where("dimension = 'layout'"), out_dir, "layout-count")
@@ -165,3 +182,16 @@ SELECT e.dimension, e.value, CAST(count(n.value) AS BIGINT) AS user_count
 FROM ever e LEFT JOIN now n ON n.dimension = e.dimension AND n.value = e.value
 GROUP BY e.dimension, e.value
 """
+DESIGN_VOTE_UPDATES_SQL = """
+WITH s AS (SELECT seq, username,
+        last(CASE WHEN topic = 'web-vote-color' THEN {'v': color} END IGNORE NULLS) OVER w AS c,
+        last(CASE WHEN topic = 'web-vote-layout' THEN {'v': layout} END IGNORE NULLS) OVER w AS l
+      FROM design_votes WHERE username IS NOT NULL
+      WINDOW w AS (PARTITION BY username ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+j AS (SELECT seq, username, CASE WHEN c.v IS NOT NULL AND l.v IS NOT NULL THEN c.v END AS color,
+             CASE WHEN c.v IS NOT NULL AND l.v IS NOT NULL THEN l.v END AS layout FROM s),
+p AS (SELECT *, lag(color) OVER (PARTITION BY username ORDER BY seq) AS old_color,
+             lag(layout) OVER (PARTITION BY username ORDER BY seq) AS old_layout FROM j)
+SELECT seq, username, color, layout, color IS NULL AS deleted FROM p
+WHERE color IS DISTINCT FROM old_color OR layout IS DISTINCT FROM old_layout
+"""

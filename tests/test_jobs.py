@@ -14,6 +14,7 @@ def test_order_routing_job(spark, tables_dir):
     assert [o for o in outputs if o.startswith("output=")] == [
         "output=fraud", "output=pattern_notplastic", "output=pattern_plastic", "output=reward", "output=storage"]
     assert audit["fraud_orders"] == orders.order_fraud_amounts(spark, tables_dir).count()
+    assert audit["fraud_orders"] == spark.read.text(f"{out}/printed/fraud-audit").count()
 
 
 def test_feedback_and_vote_jobs(spark, tables_dir):

@@ -29,9 +29,10 @@ def test_a_record_that_comes_days_late_is_published_once(spark, tmp_path):
 
 
 def test_only_the_top_level_promotion_code_counts(spark):
-    rows = [("promotion", 0, i, at(1), None, v) for i, v in enumerate(['{"meta":{"promotionCode":1},"promotionCode":2}', '{"promotionCode":1.50}'])]
+    rows = [("promotion", 0, i, at(1), None, v) for i, v in enumerate(['{"meta":{"promotionCode":1},"promotionCode":2}', '{"promotionCode":1.50}',
+                                                                               '{"meta":{"promotionCode":1.50},"promotionCode":1.5}'])]
     ok, _ = promotions.upper_typed(spark.createDataFrame(rows, COLUMNS))
-    assert {r["offset"]: r["promotion_code"] for r in ok.collect()} == {0: "2", 1: "1.50"}
+    assert {r["offset"]: r["promotion_code"] for r in ok.collect()} == {0: "2", 1: "1.50", 2: "1.5"}
 
 
 def test_the_sale_period_is_in_utc_on_any_machine():
