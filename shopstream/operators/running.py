@@ -38,11 +38,10 @@ def with_seq_ranges(df: DataFrame, order_col: str, rows_per_range: int = DEFAULT
     The edges are quantiles of the ordering column, exact to a quarter of a range, so gaps and outlying
     positions don't crowd rows into one range.  ``range_width`` asks for slices of that width instead.
     """
-    if range_width is not None:
-        return df.withColumn(RANGE, F.expr(f"{order_col} div {int(range_width)}L"))
-    ranges = min(math.ceil(df.select(order_col).count() / max(1, rows_per_range)), MAX_RANGES)
+    ranges = 1 if range_width else min(math.ceil(df.select(order_col).count() / max(1, rows_per_range)), MAX_RANGES)
     if ranges <= 1:
-        return df.withColumn(RANGE, F.lit(0).cast("long"))
+        # A constant range would drop out of the joins on it, which would then pair all rows.
+        return df.withColumn(RANGE, F.expr(f"{order_col} div {int(range_width or 2**62)}L"))
     shares = F.array(*(F.lit(i / ranges) for i in range(1, ranges)))
     edges = df.agg(F.percentile_approx(order_col, shares, 4 * ranges)).first()[0]
     splits = [-math.inf, *sorted(set(map(float, edges))), math.inf]
