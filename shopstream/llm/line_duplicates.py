@@ -2,14 +2,16 @@
 
 Lines are shuffled as hashes. The hashes are range-partitioned and sorted by document and position, so that the
 occurrences of a line lie together in document order and even the most frequent line spreads over many tasks.
+Each task streams its first occurrences in documents; of a line that crosses tasks, only their counts meet.
 What comes back for a document is a bitmap of the lines it keeps, not its text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.llm.hot_keys import join_groups
 from shopstream.llm.storage import stored
 
 BLANK = " \t\n\x0b\x0c\r"
@@ -40,12 +42,13 @@ def line_bitmaps(docs: DataFrame, min_documents: int = 2, keep_first: bool = Tru
     lines = named_texts(docs, text, key).select("doc_id", "text_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.withColumn("line", line_key(F.col("line"))).where("line <> ''")
     place = ["doc_id", "text_id", "at"]
-    lines = stored(lines.select(F.xxhash64("line").alias("hash"), *place)
-                   .repartitionByRange("hash", "doc_id", "text_id").sortWithinPartitions("hash", *place))
-    in_document = lines.groupBy("hash", "doc_id", "text_id").agg(F.min("at").alias("at"))
-    recurring = (in_document.groupBy("hash").agg(F.count("*").alias("documents"), F.min(F.struct(*place)).alias("first"))
-                 .where(F.col("documents") >= min_documents))
-    dropped = lines.join(recurring, "hash")
+    lines = stored(lines.select(F.xxhash64("line").alias("hash"), *place))
+    ordered = lines.repartitionByRange("hash", "doc_id", "text_id").sortWithinPartitions("hash", *place)
+    nth = F.row_number().over(Window.partitionBy("hash", "doc_id", "text_id").orderBy("at"))
+    recurring = stored(ordered.withColumn("nth", nth).where("nth = 1").groupBy("hash")
+                       .agg(F.count("*").alias("documents"), F.min(F.struct(*place)).alias("first"))
+                       .where(F.col("documents") >= min_documents))
+    dropped = join_groups(lines, recurring, "hash", "documents")
     if keep_first:
         dropped = dropped.where(~F.struct(*place).eqNullSafe(F.col("first")))
     words = (dropped.groupBy("doc_id", "text_id", F.shiftright("at", 6).alias("word"))

@@ -1,12 +1,16 @@
 import hashlib
 import random
+import re
+from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from shopstream.llm import hot_keys
 from shopstream.llm.components import components
 from shopstream.llm.line_duplicates import drop_recurring_lines, line_bitmaps
 from shopstream.llm.near_duplicates import near_duplicate_classes
+from shopstream.llm.queries import boilerplate_lines
 from shopstream.llm.repeated_passages import repeated_passages, without_passages
 
 
@@ -101,3 +105,19 @@ def test_a_text_with_many_copies_stays_once_in_the_corpus(spark):
     lines = corpus_pipeline.drop_boilerplate_lines(spark, docs, "")
     found = sorted(tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, lines, "").collect())
     assert found == [(0, copied, len(copied)), (20, other, len(other)), (21, "", 0)]
+
+
+@pytest.mark.parametrize("common", [1e-4, 0.01, 1])
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_boilerplate_lines_of_whole_tables_equal_plain_python(spark, request, monkeypatch, folder, common):
+    monkeypatch.setattr(hot_keys, "COMMON", common)
+    folder = request.getfixturevalue(folder)
+    docs = {(r["doc_id"], r["text"] or "") for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
+    key = lambda line: re.sub("[A-Z]", lambda c: c[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
+    held = Counter(k for _, text in docs for k in {key(line) for line in text.split("\n")} if k)
+    want = set()
+    for i, text in docs:
+        lines = text.split("\n")
+        kept = [line for line in lines if held[key(line)] < 10]
+        want.add((i, len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()))
+    assert {tuple(r) for r in boilerplate_lines(spark, folder).collect()} == want
