@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.llm.hot_keys import join_groups
+from shopstream.llm.storage import stored
 from shopstream.llm.texts import as_texts, map_texts, mixed, span_hashes, words
 
 #: A shorter sentence is a common phrase; it counts together with the one after it.
@@ -18,14 +20,30 @@ SENTENCE_WORDS = 4
 #: Words that consecutive repeated sentences need together to be taken out.
 PASSAGE_WORDS = 20
 _ENDS = np.frombuffer(b".!?", np.uint8)
+#: Quotes and brackets that may close after a sentence's end mark.
+CLOSING = ('"', "'", ")", "]", "\u00bb", "\u2019", "\u201d")
 _PLACE = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
 
 
+def _end_marks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each word ends with an end mark, at most two closing quotes or brackets left aside."""
+    ends = ends.copy()
+    for _ in range(2):
+        size = np.zeros(len(ends), ends.dtype)
+        for mark in map(str.encode, CLOSING):
+            same = ends - starts > len(mark)
+            for i, byte in enumerate(reversed(mark)):
+                same &= data[np.maximum(ends - 1 - i, 0)] == byte
+            size[same] = len(mark)
+        ends -= size
+    return np.isin(data[ends - 1], _ENDS)
+
+
 def sentences(docs: DataFrame, text: str = "text", key: str = "doc_id", least: int = SENTENCE_WORDS) -> DataFrame:
     """(doc_id, text_id, at, start, end, n_words, digest) of each sentence; start and end count code points.
 
-    A sentence ends after a word that ends with a full stop, question or exclamation mark, and at a line's end.
-    One of fewer than `least` words is joined to the next.
+    A sentence ends after a word that ends with a full stop, question or exclamation mark, closing quotes
+    and brackets included, and at a line's end. One of fewer than `least` words is joined to the next, if there is one.
     The digest ignores the case of A-Z and the amount of white space.
     """
     def cut(part: pa.Array) -> list[pa.Array]:
@@ -34,7 +52,7 @@ def sentences(docs: DataFrame, text: str = "text", key: str = "doc_id", least: i
         n = len(found.starts)
         lines = np.append(0, np.cumsum(data == 0x0A))
         points = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-        last = np.isin(data[found.ends - 1], _ENDS)
+        last = _end_marks(data, found.starts, found.ends)
         last[:-1] |= lines[found.starts[1:]] > lines[found.ends[:-1]]
         begins = np.append(True, last[:-1])[:n]
         openings = found.first[:-1][found.first[:-1] < n]
@@ -72,10 +90,11 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
     tells where the earliest occurrence of the passage's first sentence stands. Rows that repeat a doc_id and
     its text are one document. A null or empty text has no sentences.
     """
-    found = sentences(docs, text, key, sentence_words).where(F.col("n_words") >= sentence_words)
+    found = stored(sentences(docs, text, key, sentence_words))
     where = F.struct("doc_id", "text_id", "start")
-    earliest = found.groupBy("digest").agg(F.min(where).alias("first"), F.max(where).alias("last")).where("first <> last or first is null")
-    later = found.join(earliest.select("digest", "first"), "digest").where(~where.eqNullSafe(F.col("first")))
+    earliest = stored(found.groupBy("digest").agg(F.count("*").alias("n"), F.min(where).alias("first"), F.max(where).alias("last"))
+                      .where("first <> last").select("digest", "n", "first"))
+    later = join_groups(found, earliest, "digest", "n").where(~where.eqNullSafe(F.col("first")))
     later = later.dropDuplicates(["doc_id", "text_id", "at"])
     order = Window.partitionBy("doc_id", "text_id").orderBy("at")
     runs = later.withColumn("run", F.col("at") - F.row_number().over(order))

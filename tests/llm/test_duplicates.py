@@ -97,6 +97,14 @@ def test_repeated_passages_are_found_wherever_they_stand(documents):
     assert repeated_passages(documents([])).collect() == []
 
 
+def test_quoted_sentences_and_a_short_last_one_belong_to_their_passage(documents):
+    said = "".join(f"\u201c{' '.join(prose(i, 12))}.\u201d " for i in range(3)) + "The end."
+    rows = [(1, "(Something " + " ".join(prose(8, 6)) + " else!) " + said), (2, " ".join(prose(9, 6)) + '?" ' + said), (3, "The end.")]
+    (row,) = repeated_passages(documents(rows)).collect()
+    assert (row["doc_id"], row["first_doc_id"], row["n_words"]) == (2, 1, 38)
+    assert rows[1][1][row["start"]:row["end"]] == said
+
+
 def test_a_text_with_many_copies_stays_once_in_the_corpus(spark):
     first, *more, other = (" ".join(prose(i, 12)) for i in range(6))
     copied = "\n".join([first, *more])
