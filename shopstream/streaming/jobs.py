@@ -5,17 +5,16 @@ update mode (counts and sums), the
 stream-stream outer join with watermarks and a time-range condition,
 ``dropDuplicatesWithinWatermark`` for replayed records.  Windowed totals
 carry the stream time from one micro-batch to the next.  Order-dependent
-keyed state (running histograms, current votes, joined design votes) uses ``applyInPandasWithState``: rows of a key arrive
+keyed state (running averages and histograms, joined design votes) uses ``applyInPandasWithState``: rows of a key arrive
 unordered and possibly in chunks, so each call gathers the key's rows and
 sorts them by ``seq`` before folding them into the state.  State that does
-not depend on the order (preference maps, user tables) is kept by the
-processors of ``streaming.processors``, a chunk of rows at a time.
+not depend on the order is folded a chunk of rows at a time: current votes
+here, preference maps, user tables and unsettled orders and payments by the
+processors of ``streaming.processors``.
 """
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from shopstream.operators.histogram import _walk_batch
 from shopstream.operators.running import RANGE
 from shopstream.operators.windows import event_time
 from shopstream.plans import feedback, ingest, inventory, orders, preferences, promotions, tiers, votes
-from shopstream.streaming.processors import OfferTable, PreferenceMaps
+from shopstream.streaming.processors import EagerPayments, OfferTable, PreferenceMaps
 from shopstream.streaming.seen import first_seen_ids, first_seen_offsets
 from shopstream.streaming.sinks import batch_folder_writer, start
 from shopstream.streaming.windows import window_totals_writer
@@ -260,21 +259,18 @@ def start_rating_histogram(posts: DataFrame, out_dir: str, checkpoint: str, trig
 
 
 def _vote_state(key, chunks, state):
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq")
-    had = state.exists and state.get[0] is not None
-    before = state.get[0] if had else None
-    current = before
-    items = set()
-    for item in rows["item"].tolist():
-        current = item if isinstance(item, str) else None
-        if current is not None:
-            items.add(current)
-    deltas = {i: 0 for i in items}
-    if before is not None:
-        deltas[before] = deltas.get(before, 0) - 1
-    if current is not None:
-        deltas[current] = deltas.get(current, 0) + 1
-    state.update((current,))
+    """Takes one from the item of the voter's earlier vote and gives one to that of the last-arriving vote."""
+    before = latest = state.get if state.exists else (-1, None)
+    deltas = {}
+    for rows in chunks:
+        deltas.update(dict.fromkeys(rows["item"].dropna(), 0))
+        last = rows.loc[rows["seq"].idxmax()]
+        if latest[0] < last["seq"]:
+            latest = (int(last["seq"]), last["item"] if isinstance(last["item"], str) else None)
+    state.update(latest)
+    for (_, item), change in ((before, -1), (latest, 1)):
+        if item is not None:
+            deltas[item] = deltas.get(item, 0) + change
     yield pd.DataFrame({"item_name": list(deltas), "delta": list(deltas.values())})
 
 
@@ -284,10 +280,9 @@ def start_flashsale_tally(vote_stream: DataFrame, out_dir: str, checkpoint: str,
     ``vote_date`` only votes that arrive in that day's sale period count."""
     rekeyed = votes.user_items(votes.sale_window(vote_stream, vote_date) if vote_date else vote_stream)
     deltas = rekeyed.groupBy("key").applyInPandasWithState(
-        _vote_state, "item_name string, delta long", "item string", "append", GroupStateTimeout.NoTimeout)
+        _vote_state, "item_name string, delta long", "seq long, item string", "append", GroupStateTimeout.NoTimeout)
     tally = deltas.groupBy("item_name").agg(F.sum("delta").alias("vote_count"))
-    return start(tally, "flashsale_tally", checkpoint,
-                 batch_folder_writer(out_dir), "update", trigger)
+    return start(tally, "flashsale_tally", checkpoint, batch_folder_writer(out_dir), "update", trigger)
 
 
 def start_flashsale_user_items(vote_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None,
@@ -447,80 +442,19 @@ def start_promotions(log: DataFrame, out_dir: str, checkpoint: str, strict: bool
 
 # ---- eager order-payment join from one tagged log ----
 
-EAGER_OUT = ("order_seq long, payment_seq long, key string, online_order_number string, "
-             "order_date_time timestamp, payment_date_time timestamp, payment_method string, "
-             "payment_number string, total_amount int, username string")
-
-
-def _eager_state(how: str, within_us: int):
-    cols = ["order_seq", "payment_seq", "key", "online_order_number", "order_date_time", "payment_date_time",
-            "payment_method", "payment_number", "total_amount", "username"]
-
-    def fold(key, chunks, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq")
-        held = json.loads(state.get[0]) if state.exists else {"o": [], "p": []}
-        out = []
-
-        def pair(o, p):
-            return (o["seq"], p["seq"], key[0], o["number"], o["odt"], p["pdt"], p["method"], p["pnum"],
-                    o["amount"], o["user"])
-        for r in rows.to_dict("records"):
-            ts = int(pd.Timestamp(r["ts"]).value // 1000)
-            as_us = lambda t: None if t is None or pd.isna(t) else int(pd.Timestamp(t).value // 1000)
-            if r["side"] == "order":
-                o = {"seq": int(r["seq"]), "ts": ts, "number": r["online_order_number"],
-                     "odt": as_us(r["order_date_time"]), "amount": int(r["total_amount"]), "user": r["username"]}
-                partners = [p for p in held["p"] if abs(p["ts"] - ts) <= within_us]
-                out += [pair(o, p) for p in partners]
-                if not partners:
-                    out.append((o["seq"], None, key[0], o["number"], o["odt"], None, None, None, o["amount"],
-                                o["user"]))
-                held["o"].append(o)
-            else:
-                p = {"seq": int(r["seq"]), "ts": ts, "pdt": as_us(r["payment_date_time"]),
-                     "method": r["payment_method"], "pnum": r["payment_number"]}
-                partners = [o for o in held["o"] if abs(o["ts"] - ts) <= within_us]
-                out += [pair(o, p) for o in partners]
-                if not partners and how == "outer":
-                    out.append((None, p["seq"], key[0], None, None, p["pdt"], p["method"], p["pnum"], 0, None))
-                held["p"].append(p)
-        # Rows that no later row can reach (older than the watermark by more than the
-        # window) leave the state; the timer clears the key once nothing is held.
-        wm = state.getCurrentWatermarkMs() * 1000
-        held = {s: [x for x in xs if x["ts"] + within_us >= wm] for s, xs in held.items()}
-        newest = max([x["ts"] for xs in held.values() for x in xs], default=None)
-        if newest is None:
-            state.remove()
-        else:
-            state.update((json.dumps(held),))
-            state.setTimeoutTimestamp((newest + within_us) // 1000 + 1)
-        pdf = pd.DataFrame(out, columns=cols, dtype=object)
-        for c in ("order_seq", "payment_seq"):
-            pdf[c] = pd.array(pdf[c].tolist(), dtype="Int64")  # nullable, no float rounding
-        pdf["total_amount"] = pd.array(pdf["total_amount"].tolist(), dtype="Int32")
-        for c in ("order_date_time", "payment_date_time"):
-            pdf[c] = pd.to_datetime(pdf[c], unit="us", utc=True)
-        yield pdf
-    return fold
-
-
 def start_order_payment_eager(tagged: DataFrame, out_dir: str, checkpoint: str, how: str = "left",
                               lateness: str = "8 hours", within_seconds: int = 3600, trigger=None):
     """Eager left or outer order-payment join over one log of orders and payments
     (``side`` is ``order`` or ``payment``): a row with no earlier partner emits a padded
     row at once, and every pair is emitted when its later row arrives.  Held rows expire
     by event time once no later row can fall within the window."""
+    own_time = F.coalesce("order_date_time", "payment_date_time")
     rows = (tagged.where(F.col("online_order_number").isNotNull())
-            .withColumn("ts", F.coalesce(F.col("order_date_time"), F.col("payment_date_time"), F.col("record_ts"))
-                        .cast("timestamp"))
-            .withWatermark("ts", lateness)
-            .select("seq", "side", "online_order_number", "ts", "order_date_time", "total_amount", "username",
-                    "payment_date_time", "payment_method", "payment_number"))
-    joined = rows.groupBy("online_order_number").applyInPandasWithState(
-        _eager_state(how, within_seconds * 1_000_000), EAGER_OUT, "held string", "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return start(joined, f"order_payment_eager_{how}", checkpoint,
-                 batch_folder_writer(out_dir), "append", trigger)
+            .withColumn("event_ts", F.coalesce(own_time, F.col("record_ts")).cast("timestamp"))
+            .withWatermark("event_ts", lateness)
+            .select("online_order_number", "event_ts", "seq", (F.col("side") == "order").alias("is_order"),
+                    F.unix_micros("event_ts").alias("ts"), own_time.isNotNull().alias("dated"), "total_amount", "username",
+                    "payment_method", "payment_number"))
+    joined = rows.groupBy("online_order_number").transformWithStateInPandas(
+        EagerPayments(how == "outer", within_seconds * 1_000_000), EagerPayments.OUTPUT, "Append", "EventTime")
+    return start(joined, f"order_payment_eager_{how}", checkpoint, batch_folder_writer(out_dir), "append", trigger, typed_state=True)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.plans import feedback, inventory, preferences, promotions, ratings, votes
+from shopstream.plans import feedback, inventory, order_payment, preferences, promotions, ratings, votes
 from shopstream.sources.tables import stream_table
 from shopstream.streaming import jobs, seen, windows
 from shopstream.streaming.sinks import latest_update, read_batches
@@ -40,7 +40,7 @@ def test_flashsale_tally_retracts_across_restart(spark):
     feed = Feed(spark, "seq long, record_ts timestamp, customer_id string, item_name string")
     out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
     start = lambda s, o, c: jobs.start_flashsale_tally(s, o, c, NOW)
-    feed.add([(1, None, "u1", "a"), (2, None, "u2", "a")])
+    feed.add([(1, None, "u1", "a"), (2, None, "u2", "a"), (0, None, "u3", None)])
     _run(start, feed, out, ckpt)
     feed.add([(3, None, "u1", "b"), (4, None, "u2", "b")])
     _run(start, feed, out, ckpt)
@@ -275,6 +275,40 @@ def test_eager_join_pads_then_pairs(spark):
     assert got == [(0, 2, "B"), (1, 0, "A"), (1, 3, "A"), (4, 0, "B")]
 
 
+@pytest.mark.parametrize("how", ["left", "outer"])
+def test_eager_join_of_busy_orders_equals_batch(spark, how):
+    """Rows reach the state three at a time, and most leave it before the last ones come."""
+    feed = Feed(spark, "seq long, side string, record_ts timestamp, online_order_number string, "
+                       "order_date_time timestamp, total_amount int, username string, payment_date_time timestamp, "
+                       "payment_method string, payment_number string")
+    rng, t = random.Random(how), dt.datetime(2026, 3, 2, 10)
+    rows = []
+    for seq in range(240):
+        at = t + dt.timedelta(minutes=4 * seq + rng.randint(0, 50))
+        own = None if rng.random() < 0.1 else at
+        number = rng.choice(["A", "A", "A", "B", None])
+        rows.append((seq, "order", at, number, own, rng.choice([None, 7]), "u", None, None, None) if rng.random() < 0.5
+                    else (seq, "payment", at, number, None, None, None, own, rng.choice([None, "CARD"]), f"P{seq}"))
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 3)
+    try:
+        for first in range(0, 240, 80):
+            for i in range(first, first + 80, 40):
+                feed.add(rng.sample(rows[i:i + 40], 40))
+            _run(lambda s, o, c: jobs.start_order_payment_eager(s, o, c, how, "1 hour", trigger=NOW), feed, out, ckpt)
+    finally:
+        spark.conf.set(size, before)
+    log = spark.createDataFrame(rows, feed.schema).where("online_order_number is not null").withColumn("k", F.col("online_order_number"))
+    order_rows = log.where("side = 'order'").withColumn("order_seq", F.col("seq")).withColumn("o_ts", F.coalesce("order_date_time", "record_ts"))
+    payment_rows = (log.where("side = 'payment'").withColumn("payment_seq", F.col("seq"))
+                    .withColumn("p_ts", F.coalesce("payment_date_time", "record_ts")))
+    want = order_payment.join_orders_payments(order_rows, payment_rows, how, "eager")
+    listed = lambda df: sorted(map(str, df.select(order_payment.OUT_COLUMNS).collect()))
+    assert listed(read_batches(spark, out)) == listed(want)
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
