@@ -13,21 +13,18 @@ from shopstream.sources.tables import read_table
 
 #: Labelled documents that the toxicity models learn from at most.
 TOXICITY_SAMPLE = 20_000
-#: Words of the toxicity categories that have no labels of their own.
-INSULTS = ("clown", "dumb", "fool", "idiot", "moron", "stupid")
-CONTEMPT = ("disgusting", "filth", "loser", "pathetic", "scum", "trash", "vermin", "worthless")
+#: Kinds that toxic texts are grouped into, as their labels name none.
+TOXIC_KINDS = 2
 #: Documents that make a line boilerplate.
 LINE_DOCUMENTS = 10
 
 
 def toxicity_chain(spark: SparkSession, sf_dir: str) -> toxicity.Chain:
-    """A chain over insults, contempt and toxicity at large, from a fixed-size sample of the labelled documents."""
+    """A chain over kinds of toxic texts and toxicity at large, from a fixed-size sample of the labelled documents."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").dropna()
     sample = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(TOXICITY_SAMPLE))
-    labelled = read_table(spark, sf_dir, "documents").select("doc_id", "text").join(sample, "doc_id")
-    holds = lambda words: F.col("toxic") * F.coalesce(F.lower("text").rlike(r"\b(" + "|".join(words) + r")\b"), F.lit(False)).cast("int")
-    labelled = labelled.select("text", holds(INSULTS).alias("insult"), holds(CONTEMPT).alias("contempt"), "toxic")
-    return toxicity.train_chain(labelled, ["insult", "contempt", "toxic"])
+    labelled = read_table(spark, sf_dir, "documents").select("doc_id", "text").join(sample, "doc_id").select("text", "toxic")
+    return toxicity.train_chain(labelled, ["toxic"], kinds=TOXIC_KINDS)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

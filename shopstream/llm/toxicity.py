@@ -109,9 +109,34 @@ def chances(x: np.ndarray, weights: Sequence[np.ndarray]) -> np.ndarray:
     return out
 
 
-def train_chain(labelled: DataFrame, categories: Sequence[str], text: str = "text") -> Chain:
+def kinds_of(x: np.ndarray, y: np.ndarray, times: np.ndarray, kinds: int) -> np.ndarray:
+    """0/1 for each row and kind (column): the rows with y = 1, grouped by the features that they have in common.
+
+    A group starts from the most frequent feature among the rows that no earlier group's feature covers. Each row then
+    joins the group whose mean it is closest to. Rows without any feature are of no kind.
+    """
+    mine = np.flatnonzero((y == 1) & x.any(1))
+    rows, left = x[mine], times[mine].copy()
+    centres = np.zeros((kinds, x.shape[1]))
+    for centre in centres:
+        common = np.argmax(left @ rows)
+        centre[common] = left.any()
+        left[rows[:, common] > 0] = 0
+    rows = rows / np.sqrt(rows.sum(1, keepdims=True))
+    for _ in range(10):
+        near = np.eye(kinds)[np.argmax(rows @ centres.T, 1)]
+        centres = (near * times[mine, None]).T @ rows
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+    out = np.zeros((len(x), kinds), int)
+    out[mine] = near
+    return out
+
+
+def train_chain(labelled: DataFrame, categories: Sequence[str], text: str = "text", kinds: int = 0) -> Chain:
     """A chain over the 0/1 columns `categories` of labelled texts, in this order; the last one picks the features.
 
+    With `kinds`, the texts of the last category are grouped by their telling words into so many kinds, and the chain
+    starts with them as categories kind_1, kind_2 and so on: a way to get categories where labels name only one.
     The rows are gathered on the driver as a few hundred bits each: pass a bounded sample. Rows with a null
     category are left out. Without rows of both kinds every chance is the share of rows that have the category.
     """
@@ -128,10 +153,12 @@ def train_chain(labelled: DataFrame, categories: Sequence[str], text: str = "tex
     same = (labelled.select(labelled[f"`{text}`"].cast("string"), F.array(*(F.col(f"`{c}`").cast("int") for c in categories)))
             .mapInArrow(found, "bits binary, labels array<int>").groupBy("bits", "labels").count().orderBy("bits", "labels").toPandas())
     n = len(same)
+    categories = [*(f"kind_{i + 1}" for i in range(kinds)), *categories]
     if not n:
         return Chain(tuple(categories), features, [np.zeros(1 + VOCABULARY + i) for i in range(len(categories))])
     x = np.unpackbits(np.frombuffer(b"".join(map(bytes, same["bits"])), np.uint8).reshape(n, -1), axis=1)[:, :VOCABULARY].astype(float)
     y, times = np.vstack(same["labels"]), same["count"].to_numpy(float)
+    y = np.column_stack([kinds_of(x, y[:, -1], times, kinds), y]) if kinds else y
     x = np.column_stack([np.ones(n), x])
     fold = np.random.default_rng(4).integers(0, FOLDS, n)
     weights = []

@@ -6,6 +6,7 @@ import pytest
 import sentencepiece
 
 from shopstream.llm import decontamination, page_text, personal_data, pieces, quality, repetition, toxicity
+from shopstream.llm.queries import toxicity_scores
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 ODD = ["", " ", "  two  blanks ", "▁mark", "日本語 テキスト\n\n\t x", "a" * 200, "<s> <0x41>", "é́ 😀😀", "x   \n   y", "don't -- stop ... 3.14", "\x00\x07"]
@@ -123,6 +124,29 @@ def test_toxicity_chain_tells_unseen_texts_apart(spark, documents):
     assert toxicity.train_chain(spark.createDataFrame([], "text string, toxic int"), ["toxic"]).weights[0].any() == False
 
 
+def test_toxic_texts_fall_into_kinds_by_their_words(spark, documents):
+    """Made-up words stand for abuse of two kinds."""
+    rng = random.Random(6)
+    plain = lambda: " ".join(rng.choice(["the", "tree", "grows", "over", "there", "and", "stone", "river"]) for _ in range(30))
+    abuse = [["snarkish", "mulgent", "plovid"], ["grubbling", "tarnous", "weftish"]]
+    said = lambda kind: plain() + " " + " ".join(rng.sample(abuse[kind], 2))
+    rows = [(said(i % 4) if i % 4 < 2 else plain(), int(i % 4 < 2)) for i in range(400)] + [(None, 1), ("", 0), ("x", None)]
+    chain = toxicity.train_chain(spark.createDataFrame(rows, "text string, toxic int"), ["toxic"], kinds=2)
+    assert chain.categories == ("kind_1", "kind_2", "toxic")
+    found = {r["doc_id"]: r for r in toxicity.rate_toxicity(documents([(i, said(i % 2)) for i in range(20)] + [(20, plain()), (21, None)]), chain).collect()}
+    kinds = [(found[i]["p_kind_1"] > 0.5, found[i]["p_kind_2"] > 0.5) for i in range(22)]
+    assert set(kinds[0:20:2]) | set(kinds[1:20:2]) == {(True, False), (False, True)} and len(set(kinds[0:20:2])) == 1
+    assert kinds[20:] == [(False, False)] * 2
+    assert [found[i]["toxic"] for i in range(22)] == [True] * 20 + [False] * 2
+    assert toxicity.train_chain(spark.createDataFrame([], "text string, toxic int"), ["toxic"], kinds=2).categories == chain.categories
+
+
+def test_toxicity_of_labelled_documents(spark, tables_dir):
+    labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{tables_dir}/labels.parquet").collect() if r["toxic"] is not None}
+    found = [(labels[r["doc_id"]], r["toxic"]) for r in toxicity_scores(spark, tables_dir).collect() if r["doc_id"] in labels]
+    assert sum(bool(a) == b for a, b in found) >= 0.98 * len(found) > 0
+
+
 def test_quality_of_held_out_documents(spark, documents):
     from pyspark.sql import functions as F
     rng = random.Random(4)
