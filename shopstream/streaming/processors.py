@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import islice
 
-import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -80,137 +79,3 @@ class OfferTable(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class EagerPayments(StatefulProcessor):
-    """Orders and payments of one order number: every pair within `within` microseconds, and a padded row for each order
-    (with `outer`, each payment too) that no partner of a smaller seq came before.
-
-    Rows are (key, seq, is_order, ts, dated, total_amount, username, payment_method, payment_number), ts in microseconds;
-    `dated` tells whether ts is the row's own time.  Rows leave the state once the watermark is past their window.  Of a
-    micro-batch only one flag a row stays in memory."""
-
-    OUTPUT = ("order_seq long, payment_seq long, key string, online_order_number string, order_date_time timestamp, "
-              "payment_date_time timestamp, payment_method string, payment_number string, total_amount int, username string")
-    SIDES = {"order": ["seq", "ts", "dated", "total_amount", "username"],
-             "payment": ["seq", "ts", "dated", "payment_method", "payment_number"]}
-
-    def __init__(self, outer: bool, within: int):
-        self.outer, self.within = outer, within
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        times = "seq long, ts long, dated boolean, "
-        schemas = {"order": times + "total_amount int, username string", "payment": times + "payment_method string, payment_number string"}
-        self.held = {side: handle.getListState(side, schema) for side, schema in schemas.items()}
-        self.moved = {side: handle.getListState(f"{side}_moved", schema) for side, schema in schemas.items()}
-        #: Numbers of orders and payments held, and the newest time among them.
-        self.extent = handle.getValueState("extent", "orders long, payments long, newest long")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        known = self.extent.get() if self.extent.exists() else None
-        old = dict(zip(self.SIDES, known or (0, 0)))
-        newest = known[2] if known else 0
-        alone = {side: np.empty(0, bool) for side in self.SIDES}
-        for chunk in rows:
-            newest = max(newest, int(chunk["ts"].max()))
-            for side, other in (("order", "payment"), ("payment", "order")):
-                new = chunk.loc[chunk["is_order"] == (side == "order"), self.SIDES[side]].reset_index(drop=True)
-                if new.empty:
-                    continue
-                first = len(alone[side])
-                alone[side] = np.append(alone[side], np.ones(len(new), bool))
-                if old[other] or len(alone[other]):
-                    for start, held in self._slices(self.held[other], other):
-                        for mine, theirs in self._within_reach(new["ts"].to_numpy(), held["ts"].to_numpy()):
-                            one, two = new.iloc[mine], held.iloc[theirs]
-                            later = one["seq"].to_numpy() > two["seq"].to_numpy()
-                            alone[side][first + mine[later]] = False
-                            earlier = one["seq"].to_numpy() < two["seq"].to_numpy()
-                            at = start + theirs[earlier] - old[other]
-                            alone[other][at[at >= 0]] = False
-                            yield self._joined(key[0], **{side: one, other: two})
-                self.held[side].appendList(self._tuples(new))
-        for side in self.SIDES if self.outer else ["order"]:
-            if alone[side].any():
-                for start, held in self._slices(self.held[side], side):
-                    at = start + np.arange(len(held)) - old[side]
-                    padded = held[(at >= 0) & alone[side][np.maximum(at, 0)]]
-                    if len(padded):
-                        yield self._joined(key[0], **{side: padded})
-        self.extent.update((*(old[side] + len(alone[side]) for side in self.SIDES), newest))
-        if known is None:
-            self._wake_after(newest)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        """Drops the rows that no later row can reach; those that came since the timer was set may stay."""
-        newest = self.extent.get()[2]
-        least = timerValues.getCurrentWatermarkInMs() * 1000 - self.within
-        counts = []
-        for side in self.SIDES:
-            count = 0
-            if newest >= least:
-                for _, held in self._slices(self.held[side], side):
-                    left = held[held["ts"] >= least]
-                    if len(left):
-                        self.moved[side].appendList(self._tuples(left))
-                        count += len(left)
-            self.held[side].clear()
-            if count:
-                for _, left in self._slices(self.moved[side], side):
-                    self.held[side].appendList(self._tuples(left))
-                self.moved[side].clear()
-            counts.append(count)
-        if any(counts):
-            self.extent.update((*counts, newest))
-            self._wake_after(newest)
-        else:
-            self.extent.clear()
-        yield from ()
-
-    def _wake_after(self, newest: int) -> None:
-        self.handle.registerTimer((newest + self.within) // 1000 + 1)
-
-    def _slices(self, state, side: str) -> Iterator[tuple[int, pd.DataFrame]]:
-        """The rows of a list, CHUNK at a time, each time with the place of the first."""
-        rows, start = iter(state.get()), 0
-        while some := list(islice(rows, CHUNK)):
-            yield start, pd.DataFrame(some, columns=self.SIDES[side])
-            start += len(some)
-
-    def _tuples(self, rows: pd.DataFrame) -> list[tuple]:
-        if "total_amount" in rows:
-            rows = rows.astype({"total_amount": "Int32"})  # nulls made the amounts floats
-        return list(rows.astype(object).where(rows.notna(), None).itertuples(index=False, name=None))
-
-    def _within_reach(self, new: np.ndarray, held: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places of the pairs in reach of each other, at most 2 * CHUNK at a time."""
-        order = np.argsort(held, kind="stable")
-        low = np.searchsorted(held[order], new - self.within, "left")
-        counts = np.searchsorted(held[order], new + self.within, "right") - low
-        parts = np.cumsum(counts) // CHUNK
-        for part in np.unique(parts[counts > 0]):
-            mine = np.flatnonzero((parts == part) & (counts > 0))
-            n = counts[mine]
-            theirs = np.arange(n.sum()) + np.repeat(low[mine] - np.cumsum(n) + n, n)
-            yield np.repeat(mine, n), order[theirs]
-
-    def _joined(self, key: str, order: pd.DataFrame | None = None, payment: pd.DataFrame | None = None) -> pd.DataFrame:
-        out = pd.DataFrame(index=range(len(payment if order is None else order)), columns=[c.split()[0] for c in self.OUTPUT.split(", ")])
-        out["key"] = key
-        for side, rows in (("order", order), ("payment", payment)):
-            if rows is not None:
-                rows = rows.reset_index(drop=True)
-                out[f"{side}_seq"] = rows["seq"]
-                out[f"{side}_date_time"] = pd.to_datetime(rows["ts"], unit="us", utc=True).where(rows["dated"].astype(bool))
-                for column in self.SIDES[side][3:]:
-                    out[column] = rows[column]
-        if order is None:
-            out["total_amount"] = 0
-        else:
-            out["online_order_number"] = key
-            out["total_amount"] = out["total_amount"].astype("Int32")
-        return out
-
-    def close(self) -> None:
-        pass

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from shopstream.plans import feedback, inventory, order_payment, preferences, promotions, ratings, votes
 from shopstream.sources.tables import stream_table
-from shopstream.streaming import jobs, seen, windows
+from shopstream.streaming import jobs, payments, seen, windows
 from shopstream.streaming.sinks import latest_update, read_batches
 
 NOW = {"availableNow": True}
@@ -309,6 +309,25 @@ def test_eager_join_of_busy_orders_equals_batch(spark, how):
     assert listed(read_batches(spark, out)) == listed(want)
 
 
+@pytest.mark.parametrize("how", ["left"])
+def test_eager_join_carries_only_rows_that_can_still_match(spark, tmp_path, how):
+    """Each order number comes once; a replayed micro-batch writes the same rows again."""
+    t = dt.datetime(2026, 3, 2, 10)
+    schema = ("seq long, side string, online_order_number string, order_date_time timestamp, total_amount int, username string, "
+              "payment_date_time timestamp, payment_method string, payment_number string, event_ts timestamp")
+    write = payments.eager_join_writer(f"{tmp_path}/out", how, "2 hours", 3600)
+    for i in (0, 1, 1, 2, 3, 4):
+        at = t + dt.timedelta(hours=i)
+        write(spark.createDataFrame([(10 * i, "order", f"A{i}", at, 5, "u", None, None, None, at),
+                                     (10 * i + 1, "payment", f"A{i - 1}", None, None, None, at, "CARD", "P", at)], schema), i)
+    found = {(r.batch, r.order_seq, r.payment_seq) for r in read_batches(spark, f"{tmp_path}/out").collect()}
+    orphans = {(0, None, 1)} if how == "outer" else set()
+    assert found == orphans | {(i, 10 * i, None) for i in range(5)} | {(i, 10 * i - 10, 10 * i + 1) for i in range(1, 5)}
+    held = read_batches(spark, f"{tmp_path}/out-held")
+    assert {r.batch for r in held.collect()} == {3, 4}
+    assert sorted(r.seq for r in held.where("batch = 4").collect()) == [10, 11, 20, 21, 30, 31, 40, 41]
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
