@@ -4,6 +4,7 @@ import random
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from shopstream.llm import decontamination, page_text, personal_data, pieces, quality, repetition, toxicity
 from shopstream.llm.queries import toxicity_scores
@@ -99,8 +100,7 @@ def test_personal_data_by_exact_rules_and_trees(documents):
     assert personal_data.redact("to a@b.example now", [(0, 3, 14)]) == "to [email] now"
 
 
-def test_frequent_formats_leave_room_for_rare_kinds(documents, monkeypatch):
-    monkeypatch.setattr(personal_data, "SAMPLE", 1024)
+def test_frequent_formats_leave_room_for_rare_kinds(documents):
     rng = random.Random(5)
     digits = lambda *sizes: " ".join("".join(rng.choice("123456789") for _ in range(n)) for n in sizes)
     # Numbers made up for the test.
@@ -227,6 +227,14 @@ def test_announced_personal_data_is_found_beyond_the_exact_rules(documents):
     assert [(s["kind"], s["start"], s["end"], s["base"]) for s in found["spans"]] == [(3, 12, 24, False)]
 
 
+def test_trees_and_thresholds_count_every_format(spark):
+    rows = [([float(i % 4), float(i)], float(i % 3 == 0)) for i in range(30_000)] * 2
+    formats = personal_data._formats(spark.createDataFrame(rows, "x array<double>, label double"))
+    found = formats.groupBy("kind").agg(F.count("*").alias("n"), F.sum("right").alias("right"), F.sum("wrong").alias("wrong"),
+                                        F.count_if("held_out").alias("held_out")).collect()
+    assert sorted(map(tuple, found)) == [(kind, 7500, 5000, 10_000, 3750) for kind in range(4)]
+
+
 def test_a_log_of_very_many_addresses():
     text = "\n".join(f"10.0.{i // 256 % 256}.{i % 256}\n555 0{i:06d}" for i in range(40_000))
     (found,) = personal_data.find_spans(pa.array([text]), personal_data.Trees([(1.0, 1.0)], (0.0,) * 4))
