@@ -4,9 +4,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shopstream.llm import hot_keys
+from shopstream.llm import hot_keys, near_duplicates
 from shopstream.llm.components import components
 from shopstream.llm.line_duplicates import drop_recurring_lines, line_bitmaps
 from shopstream.llm.near_duplicates import near_duplicate_classes
@@ -129,3 +130,15 @@ def test_boilerplate_lines_of_whole_tables_equal_plain_python(spark, request, mo
         kept = [line for line in lines if held[key(line)] < 10]
         want.add((i, len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()))
     assert {tuple(r) for r in boilerplate_lines(spark, folder).collect()} == want
+
+
+def test_pairs_within_a_crowd_of_similar_texts_do_not_depend_on_leaders(documents, monkeypatch):
+    """Pairs of copies with a changed word; all share a long form, which does not make them near enough."""
+    none = lambda texts: texts.select("text_id", F.array("text_id").alias("leaders")).limit(0)
+    monkeypatch.setattr(near_duplicates, "central_leaders", none)
+    monkeypatch.setattr(near_duplicates, "random_leaders", none)
+    form, rows = prose("form", 300), []
+    for i in range(150):
+        own = prose(i, 50)
+        rows += [(2 * i, " ".join(form + own)), (2 * i + 1, " ".join([*form, *own[:-8], "changed", *own[-7:]]))]
+    assert {i: c for _, i, c, _ in classes(documents(rows))} == {i: i // 2 * 2 for i in range(300)}
