@@ -16,33 +16,6 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 CHUNK = 10_000
 
 
-class PreferenceMaps(StatefulProcessor):
-    """Per customer, the time of each item's last-arriving row, for the wishlist and the cart.
-
-    Rows are (customer_id, side, item_name, seq, item_time); every customer with new rows gives their maps."""
-
-    OUTPUT = "customer_id string, wish_keys array<string>, wish_vals array<string>, cart_keys array<string>, cart_vals array<string>"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.items = handle.getMapState("items", "side string, item string", "seq long, time string")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        for chunk in rows:
-            latest = chunk.sort_values("seq").drop_duplicates(["side", "item_name"], keep="last")
-            for side, item, seq, time in zip(latest["side"], latest["item_name"], latest["seq"], latest["item_time"]):
-                known = self.items.getValue((side, item))
-                if known is None or known[0] < seq:
-                    self.items.updateValue((side, item), (int(seq), time))
-        maps = {"wish": {}, "cart": {}}
-        for (side, item), (_, time) in self.items.iterator():
-            maps[side][item] = time
-        lists = {f"{side}_{part}": [[x[i] for x in sorted(items.items())]] for side, items in maps.items() for i, part in enumerate(("keys", "vals"))}
-        yield pd.DataFrame({"customer_id": [key[0]], **lists})
-
-    def close(self) -> None:
-        pass
-
-
 class OfferTable(StatefulProcessor):
     """Per user, the last-arriving row of a user table, which the user's purchases are looked up in as they come.
 

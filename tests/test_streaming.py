@@ -398,3 +398,27 @@ def test_promotion_streams_equal_batch_for_every_mode(spark):
         got = sorted((tuple(r) for r in read_batches(spark, out).select(*cols).collect()), key=repr)
         assert got == sorted((tuple(r) for r in expected.select(*cols).collect()), key=repr), mode
         assert len(got) == 3, mode
+
+
+def _feed_twice(spark, schema, rows, start):
+    """Output of a job that takes rows in four micro-batches and stops halfway; none may keep state that is called for each key."""
+    feed, out, ckpt = Feed(spark, schema), tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    for first in (0, 2):
+        for i in (first, first + 1):
+            part = rows[i * len(rows) // 4:(i + 1) * len(rows) // 4]
+            feed.add(random.Random(i).sample(part, len(part)))
+        query = start(feed.stream(), out, ckpt, NOW)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    return read_batches(spark, out), spark.createDataFrame(rows, feed.schema)
+
+
+def test_preferences_of_many_customers_are_joined_natively(spark):
+    schema = "seq long, topic string, customer_id string, item_name string, cart_datetime timestamp, wishlist_datetime timestamp"
+    rng, at = random.Random(6), lambda: dt.datetime(2026, 3, rng.randint(1, 28))
+    rows = [(i, rng.choice([preferences.CART, preferences.WISHLIST]), rng.choice(["busy", f"c{rng.randint(0, 50)}"]), rng.choice("abcd"), at(), at())
+            for i in range(200)]
+    out, log = _feed_twice(spark, schema, rows, jobs.start_customer_preferences)
+    found = latest_update(out, ["customer_id"], ["batch"]).select("customer_id", "wish_list_items", "shopping_cart_items")
+    want = preferences.preference_maps(preferences.latest_items(preferences.counted_rows(log)))
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
