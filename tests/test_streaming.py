@@ -422,3 +422,11 @@ def test_preferences_of_many_customers_are_joined_natively(spark):
     found = latest_update(out, ["customer_id"], ["batch"]).select("customer_id", "wish_list_items", "shopping_cart_items")
     want = preferences.preference_maps(preferences.latest_items(preferences.counted_rows(log)))
     assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+
+
+def test_histograms_of_a_busy_location_are_not_gathered(spark):
+    rng = random.Random(7)
+    rows = [(i, f"k{i}", rng.choice(["busy", "busy", "L", None]), rng.randint(-1, 6)) for i in range(200)]
+    out, log = _feed_twice(spark, "seq long, record_key string, location string, rating int", rows, jobs.start_rating_histogram)
+    listed = lambda df: sorted((r.seq, r.key, r.location, r.average_rating, sorted(r.rating_map.items())) for r in df.collect())
+    assert listed(out) == listed(ratings.rating_histograms(log.where("location is not null")))
