@@ -105,15 +105,20 @@ def vote_counts(votes: DataFrame, **ranges) -> DataFrame:
             .agg(F.sum("n").cast("long").alias("user_count")))
 
 
-def vote_updates(votes: DataFrame, **ranges) -> DataFrame:
-    """Every change of a user's joined vote, in the order of ``seq``; ``deleted`` marks users who no longer have one."""
+def vote_changes(votes: DataFrame, **ranges) -> DataFrame:
+    """(seq, username, vote, old): every change of a user's joined vote (color, layout), in the order of ``seq``; null: no vote."""
     states = running(votes.withColumn("_c", _side(COLOR_TOPIC, "color")).withColumn("_l", _side(LAYOUT_TOPIC, "layout")),
                      ["username"], "seq", {"c": Prefix("last", "_c"), "l": Prefix("last", "_l"),
                                            "old_c": Prefix("previous", "_c"), "old_l": Prefix("previous", "_l")}, **ranges)
     joined = lambda c, l: F.when(F.col(f"{c}.v").isNotNull() & F.col(f"{l}.v").isNotNull(),
                                  F.struct(F.col(f"{c}.v").alias("color"), F.col(f"{l}.v").alias("layout")))
     changes = states.select("seq", "username", joined("c", "l").alias("vote"), joined("old_c", "old_l").alias("old"))
-    return changes.where(~F.col("vote").eqNullSafe(F.col("old"))).select(
+    return changes.where(~F.col("vote").eqNullSafe(F.col("old")))
+
+
+def vote_updates(votes: DataFrame, **ranges) -> DataFrame:
+    """The changes of the joined votes as records; ``deleted`` marks users who no longer have one."""
+    return vote_changes(votes, **ranges).select(
         "seq", "username", "vote.color", "vote.layout", F.col("vote").isNull().alias("deleted"))
 
 

@@ -430,3 +430,16 @@ def test_histograms_of_a_busy_location_are_not_gathered(spark):
     out, log = _feed_twice(spark, "seq long, record_key string, location string, rating int", rows, jobs.start_rating_histogram)
     listed = lambda df: sorted((r.seq, r.key, r.location, r.average_rating, sorted(r.rating_map.items())) for r in df.collect())
     assert listed(out) == listed(ratings.rating_histograms(log.where("location is not null")))
+
+
+def _design_votes(seed):
+    rng = random.Random(seed)
+    return [(i, rng.choice([votes.COLOR_TOPIC, votes.LAYOUT_TOPIC, "other"]), rng.choice(["guest", f"u{rng.randint(0, 40)}", None]),
+             rng.choice(["red", "blue", None]), rng.choice(["grid", "list", None])) for i in range(200)]
+
+
+def test_design_votes_of_many_users_are_joined_natively(spark):
+    schema = "seq long, topic string, username string, color string, layout string"
+    out, log = _feed_twice(spark, schema, _design_votes(8), jobs.start_web_design_votes)
+    found = out.where("kind = 'vote'").select("seq", "username", "color", "layout", "deleted")
+    assert sorted(map(str, found.collect())) == sorted(map(str, votes.vote_updates(log.where("username is not null")).collect()))
