@@ -443,3 +443,10 @@ def test_design_votes_of_many_users_are_joined_natively(spark):
     out, log = _feed_twice(spark, schema, _design_votes(8), jobs.start_web_design_votes)
     found = out.where("kind = 'vote'").select("seq", "username", "color", "layout", "deleted")
     assert sorted(map(str, found.collect())) == sorted(map(str, votes.vote_updates(log.where("username is not null")).collect()))
+
+
+def test_design_vote_counts_of_many_users_equal_batch(spark):
+    schema = "seq long, topic string, username string, color string, layout string"
+    out, log = _feed_twice(spark, schema, _design_votes(9), jobs.start_web_design_votes)
+    found = out.where("kind = 'count'").groupBy("dimension", "value").agg(F.sum("delta").alias("user_count"))
+    assert sorted(map(str, found.collect())) == sorted(map(str, votes.vote_counts(log.where("username is not null")).collect()))
