@@ -11,9 +11,11 @@ its measured size is below ``spark.sql.autoBroadcastJoinThreshold``, and
 otherwise keeps the shuffle join (with skew splitting for hot keys).
 
 Interval join: equal key and times within +-``within`` inclusive.  Both
-sides are bucketed by time (bucket = ``within``); one side is copied into
-the neighbouring buckets, so the equi-join is on (key, bucket) and a hot key
-is spread over its time buckets instead of comparing all its pairs.
+sides are bucketed by time (bucket = ``BUCKET`` * ``within``); rows of one side
+that are near a bucket's edge are copied into its neighbour, so the equi-join
+is on (key, bucket) and a hot key is spread over its time buckets instead of
+comparing all its pairs.  A hash of both leads the join keys: rows sort by it
+quickly, while long keys that begin alike are slow to compare.
 """
 
 from __future__ import annotations
@@ -64,8 +66,12 @@ def lookup(events: DataFrame, snapshot: DataFrame, key: str, how: str = "inner",
     return events.join(side, key, how)
 
 
-def _bucket(ts: Column, seconds: int) -> Column:
-    return F.floor(F.unix_seconds(ts) / seconds).cast("long")
+#: Width of a time bucket in units of ``within``; half of the rows are copied at 4.
+BUCKET = 4
+
+
+def _bucket(seconds: Column, within: int) -> Column:
+    return F.floor(seconds / (BUCKET * within)).cast("long")
 
 
 def interval_match(left: DataFrame, right: DataFrame, key: str, lts: str, rts: str,
@@ -75,11 +81,13 @@ def interval_match(left: DataFrame, right: DataFrame, key: str, lts: str, rts: s
     ``how`` is inner, left or left_anti.  ``extra`` adds a condition over the
     two sides (aliases ``l`` and ``r``).
     """
-    l = left.withColumn("_b", _bucket(F.col(lts), within_seconds)).alias("l")
-    r = (right.withColumn("_b0", _bucket(F.col(rts), within_seconds))
-         .withColumn("_b", F.explode(F.array(F.col("_b0") - 1, F.col("_b0"), F.col("_b0") + 1)))
-         .drop("_b0").alias("r"))
-    cond = ((F.col(f"l.{key}") == F.col(f"r.{key}")) & (F.col("l._b") == F.col("r._b"))
+    at = F.unix_seconds(F.col(rts))
+    near = F.sequence(_bucket(at - within_seconds, within_seconds), _bucket(at + within_seconds, within_seconds))
+    l = left.withColumn("_b", _bucket(F.unix_seconds(F.col(lts)), within_seconds))
+    r = right.withColumn("_b", F.explode(near))
+    hashed = f"{key}_hash"
+    l, r = (side.withColumn(hashed, F.xxhash64(key, "_b")).alias(name) for side, name in ((l, "l"), (r, "r")))
+    cond = ((F.col(f"l.{hashed}") == F.col(f"r.{hashed}")) & (F.col(f"l.{key}") == F.col(f"r.{key}")) & (F.col("l._b") == F.col("r._b"))
             & (F.col(f"r.{rts}") >= F.col(f"l.{lts}") - F.expr(f"INTERVAL {within_seconds} SECONDS"))
             & (F.col(f"r.{rts}") <= F.col(f"l.{lts}") + F.expr(f"INTERVAL {within_seconds} SECONDS")))
     if extra is not None:

@@ -1,5 +1,7 @@
 """Plan checks: batch plans stay JVM-side and never pair all rows."""
 
+import re
+
 import pytest
 
 from shopstream.plans import (exports, feedback, ingest, inventory, order_payment, orders, preferences,
@@ -41,3 +43,10 @@ def test_routing_reads_once_without_shuffle(spark, tables_dir):
 def test_interval_join_is_an_equi_join_on_key_and_bucket(spark, tables_dir):
     plan = _plan(order_payment.order_payment_inner(spark, tables_dir))
     assert "Join [k" in plan and "_b" in plan
+
+
+def test_interval_join_sorts_by_a_number_before_the_key(spark, tables_dir):
+    """Order numbers begin alike, so sorting by them first compares them letter by letter."""
+    plan = _plan(order_payment.order_payment_outer_eager(spark, tables_dir))
+    joins = re.findall(r"Join \[([^]]*)\]", plan)
+    assert joins and all(re.sub(r"#\w+", "", keys) == "k_hash, k, _b" for keys in joins)
