@@ -107,6 +107,16 @@ def test_design_votes_delete_when_a_side_is_withdrawn(spark):
     assert counts == {("color", "red"): 0, ("color", "blue"): 0, ("layout", "grid"): 0}
 
 
+def test_a_design_count_changes_once_in_a_micro_batch(spark):
+    feed = Feed(spark, "seq long, topic string, username string, color string, layout string")
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    feed.add([(2 * i + side, topic, f"u{i}", "red" if side == 0 else None, "grid" if side else None)
+              for i in range(20) for side, topic in enumerate((votes.COLOR_TOPIC, votes.LAYOUT_TOPIC))])
+    _run(lambda s, o, c: jobs.start_web_design_votes(s, o, c, NOW), feed, out, ckpt)
+    rows = read_batches(spark, out).where("kind = 'count'").select("dimension", "value", "delta")
+    assert sorted(map(tuple, rows.collect())) == [("color", "red", 20), ("layout", "grid", 20)]
+
+
 def test_purchases_stream_drops_copies_across_increments(spark):
     feed = Feed(spark, "topic string, partition int, offset long, record_ts timestamp, record_key string, value string")
     t = dt.datetime(2026, 3, 2, 10)
