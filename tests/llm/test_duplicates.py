@@ -1,4 +1,5 @@
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter
@@ -136,9 +137,34 @@ def test_pairs_within_a_crowd_of_similar_texts_do_not_depend_on_leaders(document
     """Pairs of copies with a changed word; all share a long form, which does not make them near enough."""
     none = lambda texts: texts.select("text_id", F.array("text_id").alias("leaders")).limit(0)
     monkeypatch.setattr(near_duplicates, "central_leaders", none)
-    monkeypatch.setattr(near_duplicates, "random_leaders", none)
+    monkeypatch.setattr(near_duplicates, "least_altered", lambda texts: texts.select(F.col("text_id").alias("a"), F.col("text_id").alias("b")).limit(0))
     form, rows = prose("form", 300), []
     for i in range(150):
         own = prose(i, 50)
         rows += [(2 * i, " ".join(form + own)), (2 * i + 1, " ".join([*form, *own[:-8], "changed", *own[-7:]]))]
     assert {i: c for _, i, c, _ in classes(documents(rows))} == {i: i // 2 * 2 for i in range(300)}
+
+
+def test_texts_alike_mostly_in_a_form_that_all_share_are_linked(documents):
+    """Pairs with more than 0.8 of their shingles in common, but less of their weight, as the form weighs little."""
+    form, rows = prose("form", 400), []
+    for i in range(30):
+        own = prose(i, 40)
+        rows += [(2 * i + j, " ".join(form + own + prose(f"{i}-{j}", 46))) for j in (0, 1)]
+    assert {i: c for _, i, c, _ in classes(documents(rows))} == {i: i // 2 * 2 for i in range(60)}
+
+
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_no_link_between_documents_of_whole_tables_is_lost(spark, request, folder):
+    docs = spark.read.parquet(f"{request.getfixturevalue(folder)}/documents.parquet").select("doc_id", "text")
+    held, having = {}, {}
+    for i, text in docs.dropna().distinct().collect():
+        words = [re.sub("[A-Z]", lambda c: c[0].lower(), w) for w in re.findall(r"[^\x20\x09-\x0D]+", text)]
+        held[i, text] = {tuple(words[at:at + 5]) for at in range(max(len(words) - 4, min(len(words), 1)))}
+        for shingle in held[i, text]:
+            having.setdefault(shingle, []).append((i, text))
+    common = Counter(pair for those in having.values() for pair in itertools.combinations(those, 2))
+    links = [(a, b) for (a, b), n in common.items() if n >= 0.8 * (len(held[a]) + len(held[b]) - n)]
+    found = {(r["doc_id"], r["text"]): r["class_id"] for r in near_duplicate_classes(docs).join(
+        docs.withColumn("text_id", F.xxhash64("text")), ["doc_id", "text_id"]).collect()}
+    assert links and [(a[0], b[0]) for a, b in links if found[a] != found[b]] == []
