Join flash-sale votes natively with the votes held so far

Symptom: flashsale_tally_stream used 12389 CPU seconds per GB of input, though a tally only needs each voter's latest vote.
Evidence: over 310,000 votes, 11647 of 12783 task seconds per GB were Python CPU, in the two stages that called a pandas function once for each voter of a micro-batch.
Fix: The voters' current votes are a table that one micro-batch hands on to the next; new votes are reduced to one per voter and joined with it, and the changes (-1 for the old item, +1 for the new one) are summed per item.
Effect: at 1 GB of input CPU 1671 -> 240 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 36 -> 70 MB; at 6 GB of input CPU 7318 -> 337 s, shuffle 0.42 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 2.16 GB, longest task 27 -> 4 s, peak JVM execution memory of a task 84 -> 134 MB; with hot keys, at 1 GB of input CPU 1379 -> 241 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.34 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 42 -> 70 MB.

@@ -7,11 +7,11 @@ stream-stream outer join with watermarks and a time-range condition,
 carry the stream time from one micro-batch to the next.  Order-dependent
 keyed state (running averages and net stock, as-of offers) uses ``applyInPandasWithState``: rows of a key arrive
 unordered and possibly in chunks, so each call gathers the key's rows and
-sorts them by ``seq`` before folding them into the state.  State that does
-not depend on the order is folded a chunk of rows at a time: current votes
-here, user tables by the processors of ``streaming.processors``.  Preference
-maps, rating histograms, joined design votes and the eager order-payment join
-hand a table on from one micro-batch to the next and join it natively; see
+sorts them by ``seq`` before folding them into the state.  User tables
+do not depend on the order and are folded a chunk of rows at a time by the
+processors of ``streaming.processors``.  Preference maps, rating histograms,
+flash-sale tallies, joined design votes and the eager order-payment join hand
+a table on from one micro-batch to the next and join it natively; see
 ``streaming.current`` and ``streaming.payments``.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from shopstream.functions.numeric import round_half_up_1, signed_quantity
 from shopstream.operators.windows import event_time
 from shopstream.plans import feedback, ingest, inventory, orders, preferences, promotions, tiers, votes
-from shopstream.streaming.current import design_votes_writer, preference_maps_writer, rating_histogram_writer
+from shopstream.streaming.current import design_votes_writer, preference_maps_writer, rating_histogram_writer, vote_tally_writer
 from shopstream.streaming.payments import eager_join_writer
 from shopstream.streaming.processors import OfferTable
 from shopstream.streaming.seen import first_seen_ids, first_seen_offsets
@@ -237,31 +237,12 @@ def start_rating_histogram(posts: DataFrame, out_dir: str, checkpoint: str, trig
     return start(rows, "rating_histogram", checkpoint, rating_histogram_writer(out_dir), "append", trigger)
 
 
-def _vote_state(key, chunks, state):
-    """Takes one from the item of the voter's earlier vote and gives one to that of the last-arriving vote."""
-    before = latest = state.get if state.exists else (-1, None)
-    deltas = {}
-    for rows in chunks:
-        deltas.update(dict.fromkeys(rows["item"].dropna(), 0))
-        last = rows.loc[rows["seq"].idxmax()]
-        if latest[0] < last["seq"]:
-            latest = (int(last["seq"]), last["item"] if isinstance(last["item"], str) else None)
-    state.update(latest)
-    for (_, item), change in ((before, -1), (latest, 1)):
-        if item is not None:
-            deltas[item] = deltas.get(item, 0) + change
-    yield pd.DataFrame({"item_name": list(deltas), "delta": list(deltas.values())})
-
-
 def start_flashsale_tally(vote_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None, vote_date: str | None = None):
     """Each customer's current vote kept as state; a change emits -1 for the old item and
     +1 for the new one, summed per item (items that lose every voter stay at 0).  With
     ``vote_date`` only votes that arrive in that day's sale period count."""
     rekeyed = votes.user_items(votes.sale_window(vote_stream, vote_date) if vote_date else vote_stream)
-    deltas = rekeyed.groupBy("key").applyInPandasWithState(
-        _vote_state, "item_name string, delta long", "seq long, item string", "append", GroupStateTimeout.NoTimeout)
-    tally = deltas.groupBy("item_name").agg(F.sum("delta").alias("vote_count"))
-    return start(tally, "flashsale_tally", checkpoint, batch_folder_writer(out_dir), "update", trigger)
+    return start(rekeyed, "flashsale_tally", checkpoint, vote_tally_writer(out_dir), "append", trigger)
 
 
 def start_flashsale_user_items(vote_stream: DataFrame, out_dir: str, checkpoint: str, trigger=None,

@@ -49,6 +49,29 @@ def test_flashsale_tally_retracts_across_restart(spark):
     assert got == {"a": 0, "b": 2}
 
 
+def test_flashsale_tally_of_late_repeated_and_withdrawn_votes(spark, capsys):
+    schema = "seq long, record_ts timestamp, customer_id string, item_name string"
+    feed = Feed(spark, schema)
+    out, ckpt = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ckpt-")
+    # u1's vote for "c" comes late, u2 withdraws, "" is an item, and votes without a customer do not count
+    rows = [[(5, None, "u1", "a"), (2, None, "u2", "a"), (2, None, "u2", "a"), (1, None, "u2", "b"), (3, None, None, "d")],
+            [(4, None, "u1", "c"), (6, None, "u2", None), (7, None, "", "")],
+            [(8, None, None, "a")],
+            [(9, None, "u2", "b"), (9, None, "u2", "b"), (10, None, "u1", "a")]]
+    for some in rows:
+        feed.add(some)
+    query = jobs.start_flashsale_tally(feed.stream(), out, ckpt, NOW)
+    query.awaitTermination()
+    query.explain()
+    assert "Pandas" not in capsys.readouterr().out
+    written = {}
+    for r in read_batches(spark, out).collect():
+        written.setdefault(r.batch, {})[r.item_name] = r.vote_count
+    assert written == {0: {"a": 2, "b": 0}, 1: {"a": 1, "c": 0, "": 1}, 3: {"a": 1, "b": 1}}
+    batch = votes.tally(votes.user_items(spark.createDataFrame(sum(rows, []), schema)))
+    assert {r.item_name: r.vote_count for r in batch.collect()} == {"a": 1, "b": 1, "c": 0, "": 1}
+
+
 def test_rating_histogram_stream_equals_batch(spark):
     schema = "seq long, record_ts timestamp, record_key string, feedback string, location string, rating int"
     feed = Feed(spark, schema)
