@@ -41,6 +41,34 @@ def test_rows_without_words_stand_alone_and_repeated_rows_stay(documents):
     assert classes(documents([])) == []
 
 
+def test_near_copies_without_ids_and_repeated_rows_keep_their_class(documents):
+    base = prose(3, 200)
+    edited = " ".join([*base[:100], "new", *base[101:]])
+    rows = [(None, " ".join(base)), (None, " ".join(base)), (7, edited), (7, edited), (8, " ".join(base[:60]))]
+    assert classes(documents(rows)) == [(False, 7, 7, True), (False, 7, 7, True), (False, 8, 8, True), (True, 0, 7, False), (True, 0, 7, False)]
+
+
+def test_pairs_are_compared_once_by_texts_dealt_out_once(documents, monkeypatch):
+    """Each two of three texts share a half, which makes them worth a comparison but not near duplicates."""
+    compared, plans, compare = [], [], near_duplicates.similarities
+
+    def watched(pairs, *settings):
+        compared.extend(tuple(r) for r in pairs.select("a", "b").collect())
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return compare(pairs, *settings)
+    monkeypatch.setattr(near_duplicates, "similarities", watched)
+    x, y, z = (prose(part, 150) for part in "xyz")
+    assert [c for _, _, c, _ in classes(documents([(1, " ".join(x + y)), (2, " ".join(y + z)), (3, " ".join(z + x))]))] == [1, 2, 3]
+    assert len(compared) == len(set(compared)) == 3
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+
+
+def test_texts_too_long_or_short_for_all_others_with_a_shingle_are_left_out(spark):
+    rare = [(1, 5, 10.0, 12.0), (2, 5, 100.0, 90.0), (3, 5, 9.0, 10.0), (3, 5, 9.0, 10.0), (4, 5, 10.0, 8.0), (1, 6, 10.0, 12.0), (1, 6, 10.0, 12.0)]
+    found = near_duplicates.in_several(spark.createDataFrame(rare, "text_id long, shingle long, extent float, reach float"))
+    assert sorted((r["shingle"], r["text_id"]) for r in found.collect()) == [(5, 1), (5, 3)]
+
+
 def test_every_member_of_a_large_group_finds_it(documents):
     base, rng = prose(5, 400), random.Random(5)
     rows = []
